@@ -48,4 +48,4 @@ def stamp_utc(ts: Column) -> Column:
     ``convert_timezone`` gives the UTC wall-clock time whatever the session
     time zone is.
     """
-    return F.date_format(F.convert_timezone(F.lit("UTC"), ts), SCRAPE_STAMP_FORMAT)
+    return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts), SCRAPE_STAMP_FORMAT)

@@ -32,8 +32,16 @@ def with_month(clean: DataFrame) -> DataFrame:
 
 def job_months(clean: DataFrame) -> DataFrame:
     """Clean rows expanded to their active months (``active_month`` as yyyy-MM)."""
-    cols = [c if c != "salary_midpoint" else F.col(c).cast("double").alias(c) for c in clean.columns]
-    return with_month(clean).select(*cols, month_text(F.col("_month")).alias("active_month"))
+    order = [
+        "uuid", "position", "title", "salary_minimum", "salary_maximum", "type", "employmentType",
+        "categories", "updatedAt", "newPostingDate", "skills", "scrape_date", "title_clean",
+    ]
+    return with_month(clean).select(
+        *order,
+        F.col("salary_midpoint").cast("double").alias("salary_midpoint"),
+        "role",
+        month_text(F.col("_month")).alias("active_month"),
+    )
 
 
 def calendar_bounds(as_of) -> dict:
@@ -97,6 +105,26 @@ def timeframe_stats(clean: DataFrame, as_of=params.DEFAULT_AS_OF) -> DataFrame:
     return _stats(timeframe_month_rows(clean, as_of), ["timeframe", "role"])
 
 
+def timeframe_stats_from_months(month_rows: DataFrame, as_of=params.DEFAULT_AS_OF) -> DataFrame:
+    """:func:`timeframe_stats` computed from stored month rows (``active_month``)."""
+    month = F.to_date(F.concat(F.col("active_month"), F.lit("-01")))
+    rows = month_rows.select(
+        F.explode(timeframe_labels(month, as_of)).alias("timeframe"),
+        "role",
+        "uuid",
+        F.col("salary_midpoint").cast("double").alias("salary_midpoint"),
+    )
+    return _stats(rows, ["timeframe", "role"])
+
+
+def monthly_stats_from_months(month_rows: DataFrame) -> DataFrame:
+    """:func:`monthly_stats` computed from stored month rows."""
+    rows = month_rows.select(
+        "active_month", "role", "uuid", F.col("salary_midpoint").cast("double").alias("salary_midpoint")
+    )
+    return _stats(rows, ["active_month", "role"])
+
+
 def monthly_stats(clean: DataFrame) -> DataFrame:
     """Mean, exact median and distinct postings per active month and role."""
     rows = with_month(clean.select("role", "uuid", "salary_midpoint", "newPostingDate", "scrape_date"))

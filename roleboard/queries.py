@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roleboard import params
-from roleboard.operators import cleaning, periods, quality, reports, skills, versions
+from roleboard.operators import cleaning, exports, ingest, periods, quality, reports, skills, versions
 from roleboard.operators.ordering import global_row_number
-from roleboard.sources import tables
+from roleboard.plans import jobs, layers
+from roleboard.session import fresh_run_dir
+from roleboard.sources import csv_text, legacy, pages, tables
 
 AS_OF = params.DEFAULT_AS_OF
 
@@ -222,3 +224,106 @@ def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def skill_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skill pairs asked for together by at least 20 postings."""
     return skills.skill_cooccurrence(clean_rows(spark, data_dir))
+
+
+# ---- landed pages and ingest ------------------------------------------------------------
+
+
+def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse status and result count of every landed page."""
+    return pages.scan_pages(tables.landed_pages(spark, data_dir))
+
+
+def gate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted pages and failure of every landed run."""
+    return pages.gate_pages(tables.landed_pages(spark, data_dir))
+
+
+def flatten_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per posting on accepted pages."""
+    return pages.flatten_accepted(tables.landed_pages(spark, data_dir))
+
+
+def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed run: fetched, parsed, valid and newly added postings."""
+    return ingest.ingest_counts(
+        tables.landed_pages(spark, data_dir), tables.scrape_runs(spark, data_dir), current_master(spark, data_dir)
+    )
+
+
+def run_outcome_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scrape run with its outcome, landed pages and gate result."""
+    return ingest.run_outcome_audit(tables.scrape_runs(spark, data_dir), tables.landed_pages(spark, data_dir))
+
+
+def import_legacy_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed master rows from the master saved as text by the older job."""
+    return legacy.import_legacy(tables.legacy_master(spark, data_dir))
+
+
+# ---- jobs that write -------------------------------------------------------------------
+
+
+def _workspace(spark: SparkSession, job: str) -> jobs.Workspace:
+    return jobs.Workspace(spark, fresh_run_dir(spark, job))
+
+
+def upsert_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the batches into the old master and write it as a new version."""
+    ws = _workspace(spark, "upsert_master")
+    v = jobs.upsert_job(ws, tables.posting_batches(spark, data_dir), seed_master=tables.posting_master(spark, data_dir))
+    return ws.master.read(v)
+
+
+def ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the landed runs on top of the upserted master; returns the new master."""
+    ws = _workspace(spark, "ingest_runs")
+    jobs.upsert_job(ws, tables.posting_batches(spark, data_dir), seed_master=tables.posting_master(spark, data_dir))
+    v = jobs.ingest_job(ws, tables.landed_pages(spark, data_dir), tables.scrape_runs(spark, data_dir))
+    return ws.master.read(v)
+
+
+def clean_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the upserted master, then the clean table from it; returns the clean rows."""
+    ws = _workspace(spark, "clean_jobs")
+    jobs.upsert_job(ws, tables.posting_batches(spark, data_dir), seed_master=tables.posting_master(spark, data_dir))
+    v, _ = jobs.clean_job(ws)
+    return ws.clean.read(v)
+
+
+def build_layers(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Upsert, clean and build the report layers; returns gold.combined_output."""
+    ws = _workspace(spark, "build_layers")
+    jobs.upsert_job(ws, tables.posting_batches(spark, data_dir), seed_master=tables.posting_master(spark, data_dir))
+    jobs.clean_job(ws)
+    v = layers.build_layers_job(ws, ws.clean.read(), as_of)
+    return layers.read_layer(ws, "gold", "combined_output", v)
+
+
+def full_refresh(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """The daily job: upsert and ingest, clean, build layers, export."""
+    ws = _workspace(spark, "full_refresh")
+    jobs.upsert_job(ws, tables.posting_batches(spark, data_dir), seed_master=tables.posting_master(spark, data_dir))
+    jobs.ingest_job(ws, tables.landed_pages(spark, data_dir), tables.scrape_runs(spark, data_dir))
+    jobs.clean_job(ws)
+    v = layers.build_layers_job(ws, ws.clean.read(), as_of)
+    return layers.read_layer(ws, "gold", "combined_output", v)
+
+
+def export_report_csv(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Write the timeframe report as one CSV file; returns its numbered lines."""
+    ws = _workspace(spark, "export_report_csv")
+    clean = clean_rows(spark, data_dir)
+    tf = periods.timeframe_stats(clean, as_of)
+    combined = reports.combined_output(tf, skills.top_skills(skills.role_skill_freq(clean)))
+    lines = exports.report_lines(combined, tf)
+    csv_text.write_single_text(lines, f"{ws.exports_root}/report", "line_no")
+    return lines
+
+
+def export_master_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the master as one CSV file with list text; returns it read back."""
+    ws = _workspace(spark, "export_master_csv")
+    path = f"{ws.exports_root}/master"
+    csv_text.write_single_csv(exports.master_as_text(current_master(spark, data_dir)), path)
+    return csv_text.read_exact_csv(spark, path, list(params.MASTER_COLUMNS))
