@@ -17,6 +17,12 @@ def arrival_seq() -> F.Column:
 
 
 def run_batches(pages: DataFrame, runs: DataFrame, max_pages: int = params.MAX_PAGES) -> DataFrame:
+    """Batch rows of the landed runs (see :func:`batches_from_parsed`)."""
+    parsed = pg.parse_pages(pages)
+    return batches_from_parsed(parsed, pg.gate_parsed(parsed, max_pages), runs)
+
+
+def batches_from_parsed(parsed: DataFrame, gate: DataFrame, runs: DataFrame) -> DataFrame:
     """Batch rows of the landed runs, before validation.
 
     ``batch_id`` is the run id, ``seq`` keeps (page, pos) order, and the
@@ -24,7 +30,7 @@ def run_batches(pages: DataFrame, runs: DataFrame, max_pages: int = params.MAX_P
     recorded). The run table has one row per run, so joining it adds no
     per-posting state.
     """
-    flat = pg.flatten_accepted(pages, max_pages)
+    flat = pg.flatten(pg.accepted_parsed(parsed, gate))
     stamps = runs.select("run_id", stamp_utc(F.col("started_at")).alias("scrape_date"))
     return flat.join(stamps, "run_id", "left").select(
         *params.POSTING_COLUMNS[:-1],
@@ -42,8 +48,13 @@ def ingest_counts(pages: DataFrame, runs: DataFrame, master_before: DataFrame, m
     first run, is what applying the runs in order does, and a replayed run
     adds nothing.
     """
-    gate = pg.gate_pages(pages, max_pages)
-    batch = run_batches(pages, runs, max_pages)
+    parsed = pg.parse_pages(pages)
+    gate = pg.gate_parsed(parsed, max_pages)
+    return counts_from(gate, batches_from_parsed(parsed, gate, runs), master_before)
+
+
+def counts_from(gate: DataFrame, batch: DataFrame, master_before: DataFrame) -> DataFrame:
+    """Ingest counts from the gate result and the (unvalidated) run batches."""
     per_run = batch.groupBy(F.col("batch_id").alias("run_id")).agg(
         F.count(F.lit(1)).alias("fetched"),
         F.count_if(is_valid()).alias("valid"),
@@ -69,11 +80,11 @@ def ingest_counts(pages: DataFrame, runs: DataFrame, master_before: DataFrame, m
 
 def run_outcome_audit(runs: DataFrame, pages: DataFrame, max_pages: int = params.MAX_PAGES) -> DataFrame:
     """Every recorded run with its outcome, landed pages and gate result."""
-    d = pg.distinct_pages(pages)
-    landed = d.groupBy("run_id").agg(F.count(F.lit(1)).cast("int").alias("pages_landed"))
-    gate = pg.gate_pages(pages, max_pages)
-    acc = pg.accepted_pages(pages, gate)
-    postings = acc.select("run_id", F.size(pg.results_of(F.col("body"))).alias("n")).groupBy("run_id").agg(
+    parsed = pg.parse_pages(pages)
+    landed = parsed.groupBy("run_id").agg(F.count(F.lit(1)).cast("int").alias("pages_landed"))
+    gate = pg.gate_parsed(parsed, max_pages)
+    acc = pg.accepted_parsed(parsed, gate)
+    postings = acc.select("run_id", F.size("results").alias("n")).groupBy("run_id").agg(
         F.sum("n").cast("long").alias("postings")
     )
     g = gate.join(postings, "run_id", "left").select(

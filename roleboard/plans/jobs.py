@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roleboard import params, schemas
 from roleboard.operators import cleaning, ingest, versions
+from roleboard.sources import pages as pg
 from roleboard.sources.storage import VersionedTable
 
 
@@ -61,6 +62,16 @@ class Workspace:
     def exports_root(self) -> str:
         return f"{self.root}/exports"
 
+    def staged(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as a new staging version and return it read back.
+
+        Staging cuts the lineage: later steps read the written rows instead
+        of recomputing them, and a lost executor costs a re-read, not a
+        re-parse.
+        """
+        t = VersionedTable(self.spark, f"{self.root}/staging/{name}")
+        return t.read(t.write(df))
+
     def current_master(self, seed: DataFrame | None = None) -> DataFrame:
         """Newest committed master, or ``seed`` when none has been written."""
         m = self.master.read()
@@ -107,14 +118,16 @@ def ingest_job(
     them one after another in run id order, and a repeated run adds nothing.
     """
     base = ws.current_master(seed_master)
-    batch = ingest.run_batches(pages, runs, max_pages)
-    valid = versions.validate(batch)
-    archive_batches(ws, valid)
+    # Parse every body once and keep the parsed pages and the run batches as
+    # staged tables; the archive, the upsert and the counts all read those.
+    parsed = ws.staged("pages", pg.parse_pages(pages))
+    gate = pg.gate_parsed(parsed, max_pages)
+    batch = ws.staged("run_batches", ingest.batches_from_parsed(parsed, gate, runs))
+    archive_batches(ws, versions.validate(batch))
     archived = ws.spark.read.schema(schemas.MASTER).parquet(ws.batches_path)
-    run_ids = batch.select("batch_id").distinct()
-    this_ingest = archived.join(run_ids, "batch_id", "left_semi")
+    this_ingest = archived.join(batch.select("batch_id").distinct(), "batch_id", "left_semi")
     v = ws.master.write(versions.upsert(base, this_ingest))
-    ws.ingest_counts.write(ingest.ingest_counts(pages, runs, base, max_pages))
+    ws.ingest_counts.write(ingest.counts_from(gate, batch, base))
     return v
 
 

@@ -63,28 +63,40 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["run_id", "page"])
 
 
-def scan_pages(pages: DataFrame) -> DataFrame:
-    """What each distinct landed page holds: parse status and result count."""
-    r = results_of(F.col("body"))
-    return distinct_pages(pages).select(
-        "run_id",
-        "page",
-        "status",
-        r.isNotNull().alias("parsed"),
-        F.size(r).cast("int").alias("results_count"),
-    ).withColumn("results_count", F.when(F.col("parsed"), F.col("results_count")))
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Distinct pages with their ``results`` array parsed and walk class set.
 
-
-def page_class() -> Column:
-    """How the walk treats a page: skip, fail, end or accept."""
-    r = results_of(F.col("body"))
-    return (
+    Each body is parsed once, on the map side before the de-duplicating
+    shuffle, so the shuffle carries the compact parsed form and every later
+    step (scan, gate, flatten) reuses it instead of parsing again.
+    """
+    parsed = pages.select("run_id", "page", "status", results_of(F.col("body")).alias("results"))
+    d = parsed.dropDuplicates(["run_id", "page"])
+    r = F.col("results")
+    cls = (
         F.when(F.col("status") == 429, F.lit("skip"))
         .when(F.col("status") != 200, F.lit("fail"))
         .when(r.isNull(), F.lit("fail"))
         .when(F.size(r) == 0, F.lit("end"))
         .otherwise(F.lit("accept"))
     )
+    return d.withColumn("cls", cls)
+
+
+def scan_pages(pages: DataFrame) -> DataFrame:
+    """What each distinct landed page holds: parse status and result count."""
+    return scan_parsed(parse_pages(pages))
+
+
+def scan_parsed(parsed: DataFrame) -> DataFrame:
+    r = F.col("results")
+    return parsed.select(
+        "run_id",
+        "page",
+        "status",
+        r.isNotNull().alias("parsed"),
+        F.when(r.isNotNull(), F.size(r)).cast("int").alias("results_count"),
+    )
 
 
 def gate_pages(pages: DataFrame, max_pages: int = params.MAX_PAGES) -> DataFrame:
@@ -95,8 +107,12 @@ def gate_pages(pages: DataFrame, max_pages: int = params.MAX_PAGES) -> DataFrame
     result page or a missing page number ends the walk, so later pages cannot
     fail the run.
     """
-    d = distinct_pages(pages).select(
-        "run_id", "page", F.when(F.col("page") < max_pages, F.struct("page", page_class().alias("cls"))).alias("p")
+    return gate_parsed(parse_pages(pages), max_pages)
+
+
+def gate_parsed(parsed: DataFrame, max_pages: int = params.MAX_PAGES) -> DataFrame:
+    d = parsed.select(
+        "run_id", F.when(F.col("page") < max_pages, F.struct("page", "cls")).alias("p")
     )
     per_run = d.groupBy("run_id").agg(F.collect_list("p").alias("ps"))
     present = F.transform("ps", lambda p: p["page"])
@@ -122,25 +138,23 @@ def gate_pages(pages: DataFrame, max_pages: int = params.MAX_PAGES) -> DataFrame
     )
 
 
-def accepted_pages(pages: DataFrame, gate: DataFrame) -> DataFrame:
-    """The distinct landed pages that the gate accepted, bodies included."""
+def accepted_parsed(parsed: DataFrame, gate: DataFrame) -> DataFrame:
+    """The parsed pages that the gate accepted."""
     acc = gate.where(~F.col("failed")).select("run_id", F.explode("accepted_pages").alias("page"))
-    return distinct_pages(pages).join(acc, ["run_id", "page"], "left_semi")
+    return parsed.join(acc, ["run_id", "page"], "left_semi")
 
 
 def _field_list(item: Column, array_path: str, field: str) -> Column:
     return F.transform(json_array(item, array_path), lambda x: json_string(x, f"$.{field}"))
 
 
-def flatten(pages: DataFrame) -> DataFrame:
-    """One typed row per element of the ``results`` array of each page.
+def flatten(parsed: DataFrame) -> DataFrame:
+    """One typed row per element of the parsed ``results`` array of each page.
 
     ``pos`` is the element's 0-based index. Level and category come from the
     first list item; employment types and skills keep every item in order.
     """
-    items = pages.select(
-        "run_id", "page", F.posexplode(results_of(F.col("body"))).alias("pos", "it")
-    )
+    items = parsed.select("run_id", "page", F.posexplode("results").alias("pos", "it"))
     it = F.col("it")
     return items.select(
         "run_id",
@@ -162,4 +176,5 @@ def flatten(pages: DataFrame) -> DataFrame:
 
 def flatten_accepted(pages: DataFrame, max_pages: int = params.MAX_PAGES) -> DataFrame:
     """Flattened postings of the accepted pages of runs that did not fail."""
-    return flatten(accepted_pages(pages, gate_pages(pages, max_pages)))
+    parsed = parse_pages(pages)
+    return flatten(accepted_parsed(parsed, gate_parsed(parsed, max_pages)))
