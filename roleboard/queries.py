@@ -12,7 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roleboard import params
-from roleboard.operators import cleaning, exports, ingest, periods, quality, reports, skills, versions
+from roleboard.operators import (
+    approx,
+    cleaning,
+    exports,
+    graphs,
+    ingest,
+    learning,
+    periods,
+    quality,
+    reports,
+    skills,
+    versions,
+)
 from roleboard.operators.ordering import global_row_number
 from roleboard.plans import jobs, layers
 from roleboard.session import fresh_run_dir
@@ -327,3 +339,58 @@ def export_master_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{ws.exports_root}/master"
     csv_text.write_single_csv(exports.master_as_text(current_master(spark, data_dir)), path)
     return csv_text.read_exact_csv(spark, path, list(params.MASTER_COLUMNS))
+
+
+# ---- sketches for very large inputs ----------------------------------------------------------
+
+
+def approx_timeframe_stats(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Timeframe statistics with sketch-based median and posting count."""
+    return approx.approx_timeframe_stats(clean_rows(spark, data_dir), as_of)
+
+
+def approx_monthly_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based distinct postings per active month and role."""
+    return approx.approx_monthly_postings(periods.job_months(clean_rows(spark, data_dir)))
+
+
+def approx_top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each role's top skills from one frequent-items sketch per role."""
+    return approx.approx_top_skills(clean_rows(spark, data_dir))
+
+
+# ---- graphs ------------------------------------------------------------------------------------
+
+
+def role_alias_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Families of role names linked through the same postings."""
+    v = versions.versions(tables.posting_master(spark, data_dir), tables.posting_batches(spark, data_dir))
+    return graphs.role_alias_components(v)
+
+
+def skill_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of skills in the graph of skills asked for together."""
+    return graphs.skill_rank(clean_rows(spark, data_dir))
+
+
+def near_duplicate_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of role names with nearly the same words."""
+    return graphs.near_duplicate_roles(clean_rows(spark, data_dir).select("role"))
+
+
+# ---- learned models ------------------------------------------------------------------------------
+
+
+def salary_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted salary midpoint of every clean posting and role."""
+    return learning.salary_prediction(clean_rows(spark, data_dir))
+
+
+def role_skill_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roles grouped by the mix of skills they ask for."""
+    return learning.role_skill_clusters(skills.role_skill_freq(clean_rows(spark, data_dir)))
+
+
+def title_role_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roles suggested for titles the cleaning rules reject."""
+    return learning.title_role_classifier(cleaning.title_dictionary(current_master(spark, data_dir)))
