@@ -23,7 +23,9 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,12 +38,18 @@ def holdout_flag(key: Column, percent: int = 20) -> Column:
 # ---- salary from role, level, category and skills ---------------------------------------
 
 
-def salary_prediction(clean: DataFrame, min_skill_postings: int = 5) -> DataFrame:
+def salary_prediction(
+    clean: DataFrame,
+    min_skill_postings: int = 5,
+    reg_params=(0.0, 0.001, 0.01, 0.1),
+    seed: int = 7,
+) -> DataFrame:
     """Predicted monthly salary midpoint for every clean (posting, role).
 
     Features: one-hot role, level and category, plus the posting's skills as
-    a bag of words; the model is a ridge-regularised linear regression trained
-    on the non-hold-out postings.
+    a bag of words; the model is a linear regression with the Huber loss (robust to
+    the few extreme salaries) and an L2 penalty chosen on a validation split
+    of the non-hold-out postings.
     """
     rows = clean.select("uuid", "role", "position", "categories", "skills", "salary_midpoint").dropDuplicates(
         ["uuid", "role"]
@@ -61,8 +69,17 @@ def salary_prediction(clean: DataFrame, min_skill_postings: int = 5) -> DataFram
     )
     stages.append(CountVectorizer(inputCol="skills", outputCol="skill_bag", minDF=float(min_skill_postings), binary=True))
     stages.append(VectorAssembler(inputCols=["role_oh", "position_oh", "categories_oh", "skill_bag"], outputCol="features"))
-    stages.append(LinearRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.0))
-    model = Pipeline(stages=stages).fit(rows.where(~F.col("holdout")))
+    lr = LinearRegression(featuresCol="features", labelCol="label", loss="huber", maxIter=200)
+    stages.append(lr)
+    grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).build()
+    tuner = TrainValidationSplit(
+        estimator=Pipeline(stages=stages),
+        estimatorParamMaps=grid,
+        evaluator=RegressionEvaluator(labelCol="label", metricName="mae"),
+        trainRatio=0.8,
+        seed=seed,
+    )
+    model = tuner.fit(rows.where(~F.col("holdout"))).bestModel
     return model.transform(rows).select(
         "uuid", "role", "salary_midpoint", F.col("prediction").alias("predicted_midpoint"), "holdout"
     )
