@@ -29,6 +29,7 @@ from roleboard.operators.ordering import global_row_number
 from roleboard.plans import jobs, layers
 from roleboard.session import fresh_run_dir
 from roleboard.sources import csv_text, legacy, pages, tables
+from roleboard.streaming import master_stream, pages_stream
 
 AS_OF = params.DEFAULT_AS_OF
 
@@ -394,3 +395,52 @@ def role_skill_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_role_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roles suggested for titles the cleaning rules reject."""
     return learning.title_role_classifier(cleaning.title_dictionary(current_master(spark, data_dir)))
+
+
+# ---- streams -----------------------------------------------------------------------------------
+
+
+def _batch_stream(spark: SparkSession, data_dir: str, job: str) -> master_stream.MasterStream:
+    root = fresh_run_dir(spark, job)
+    return master_stream.run_master_stream(
+        spark, f"{data_dir.rstrip('/')}/posting_batches.parquet", root, tables.posting_master(spark, data_dir)
+    )
+
+
+def incremental_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the batch rows into the master; returns the master after the stream."""
+    return _batch_stream(spark, data_dir, "incremental_upsert_stream").current("master")
+
+
+def streaming_role_skill_freq(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Role and skill counts kept current while batch rows stream in."""
+    return master_stream.skill_freq_report(_batch_stream(spark, data_dir, "streaming_role_skill_freq").current("skill_freq"))
+
+
+def streaming_monthly_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold monthly report kept current while batch rows stream in."""
+    ms = _batch_stream(spark, data_dir, "streaming_monthly_output")
+    return master_stream.monthly_output_from_counts(
+        ms.current("skill_freq"), ms.current("month_hist"), ms.current("month_posts")
+    )
+
+
+def _pages_stream(spark: SparkSession, data_dir: str, job: str) -> pages_stream.PagesStream:
+    root = fresh_run_dir(spark, job)
+    return pages_stream.run_pages_stream(
+        spark,
+        f"{data_dir.rstrip('/')}/landed_pages.parquet",
+        root,
+        current_master(spark, data_dir),
+        tables.scrape_runs(spark, data_dir),
+    )
+
+
+def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream landed pages into the master; returns the master after the stream."""
+    return _pages_stream(spark, data_dir, "stream_ingest_pages").current("master")
+
+
+def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-run ingest counts emitted while landed pages stream in."""
+    return _pages_stream(spark, data_dir, "stream_ingest_counts").current("counts")
