@@ -25,10 +25,12 @@ from pyspark.ml.feature import (
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roleboard.session import shared_dir
+
 
 def holdout_flag(key: Column, percent: int = 20) -> Column:
     """Deterministic split: about ``percent``% of keys are held out."""
@@ -41,22 +43,26 @@ def holdout_flag(key: Column, percent: int = 20) -> Column:
 def salary_prediction(
     clean: DataFrame,
     min_skill_postings: int = 5,
-    reg_params=(0.0, 0.001, 0.01, 0.1),
+    reg_params=(0.01, 0.1, 1.0, 10.0, 100.0),
+    clip_quantiles=(0.01, 0.99),
+    folds: int = 3,
     seed: int = 7,
 ) -> DataFrame:
     """Predicted monthly salary midpoint for every clean (posting, role).
 
     Features: one-hot role, level and category, plus the posting's skills as
-    a bag of words; the model is a linear regression with the Huber loss (robust to
-    the few extreme salaries) and an L2 penalty chosen on a validation split
-    of the non-hold-out postings.
+    a bag of words. The feature pipeline is fitted once on the training
+    postings; a linear regression (one pass over the data with the normal
+    equations) is then tuned for its L2 penalty by k-fold cross-validation. Labels
+    are clipped to the 1st-99th percentile of the training salaries and the
+    model is fitted on their logarithm, so that the right-skewed salaries and
+    a few extreme ones cannot drag the fit.
     """
     rows = clean.select("uuid", "role", "position", "categories", "skills", "salary_midpoint").dropDuplicates(
         ["uuid", "role"]
     )
-    rows = rows.withColumn("holdout", holdout_flag(F.col("uuid"))).withColumn(
-        "label", F.col("salary_midpoint").cast("double")
-    )
+    rows = rows.withColumn("holdout", holdout_flag(F.col("uuid")))
+    train = rows.where(~F.col("holdout"))
     stages = []
     for c in ("role", "position", "categories"):
         stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"))
@@ -69,19 +75,24 @@ def salary_prediction(
     )
     stages.append(CountVectorizer(inputCol="skills", outputCol="skill_bag", minDF=float(min_skill_postings), binary=True))
     stages.append(VectorAssembler(inputCols=["role_oh", "position_oh", "categories_oh", "skill_bag"], outputCol="features"))
-    lr = LinearRegression(featuresCol="features", labelCol="label", loss="huber", maxIter=200)
-    stages.append(lr)
+    features = Pipeline(stages=stages).fit(train)
+    lo, hi = train.approxQuantile("salary_midpoint", list(clip_quantiles), 0.001)
+    clipped = F.least(F.greatest(F.col("salary_midpoint").cast("double"), F.lit(float(lo))), F.lit(float(hi)))
+    label = F.log(F.greatest(clipped, F.lit(1.0)))
+    shared_dir(clean.sparkSession)
+    fit_rows = features.transform(train).select("features", label.alias("label")).checkpoint(eager=True)
+    lr = LinearRegression(featuresCol="features", labelCol="label", solver="auto", elasticNetParam=0.0)
     grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).build()
-    tuner = TrainValidationSplit(
-        estimator=Pipeline(stages=stages),
+    tuner = CrossValidator(
+        estimator=lr,
         estimatorParamMaps=grid,
         evaluator=RegressionEvaluator(labelCol="label", metricName="mae"),
-        trainRatio=0.8,
+        numFolds=folds,
         seed=seed,
     )
-    model = tuner.fit(rows.where(~F.col("holdout"))).bestModel
-    return model.transform(rows).select(
-        "uuid", "role", "salary_midpoint", F.col("prediction").alias("predicted_midpoint"), "holdout"
+    model = tuner.fit(fit_rows).bestModel
+    return model.transform(features.transform(rows)).select(
+        "uuid", "role", "salary_midpoint", F.exp("prediction").alias("predicted_midpoint"), "holdout"
     )
 
 

@@ -27,7 +27,7 @@ from roleboard.operators import (
 )
 from roleboard.operators.ordering import global_row_number
 from roleboard.plans import jobs, layers
-from roleboard.session import fresh_run_dir
+from roleboard.session import fresh_run_dir, shared_dir
 from roleboard.sources import csv_text, legacy, pages, tables
 from roleboard.streaming import master_stream, pages_stream
 
@@ -161,8 +161,16 @@ def monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.monthly_stats(clean_rows(spark, data_dir))
 
 
+def shared_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows checkpointed to the shared folder, for reports that read
+    them in more than one branch (statistics and top skills), so the upsert
+    and the title chain run once instead of once per branch."""
+    shared_dir(spark)
+    return clean_rows(spark, data_dir).checkpoint(eager=True)
+
+
 def combined_frames(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    clean = clean_rows(spark, data_dir)
+    clean = shared_clean_rows(spark, data_dir)
     top = skills.top_skills(skills.role_skill_freq(clean))
     return reports.combined_output(periods.timeframe_stats(clean, as_of), top)
 
@@ -174,7 +182,7 @@ def combined_output(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFram
 
 def monthly_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold monthly report."""
-    clean = clean_rows(spark, data_dir)
+    clean = shared_clean_rows(spark, data_dir)
     top = skills.top_skills(skills.role_skill_freq(clean))
     return reports.monthly_output(periods.monthly_stats(clean), top)
 
@@ -326,7 +334,7 @@ def full_refresh(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
 def export_report_csv(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Write the timeframe report as one CSV file; returns its numbered lines."""
     ws = _workspace(spark, "export_report_csv")
-    clean = clean_rows(spark, data_dir)
+    clean = shared_clean_rows(spark, data_dir)
     tf = periods.timeframe_stats(clean, as_of)
     combined = reports.combined_output(tf, skills.top_skills(skills.role_skill_freq(clean)))
     lines = exports.report_lines(combined, tf)
@@ -371,7 +379,7 @@ def role_alias_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of skills in the graph of skills asked for together."""
-    return graphs.skill_rank(clean_rows(spark, data_dir))
+    return graphs.skill_rank(shared_clean_rows(spark, data_dir))
 
 
 def near_duplicate_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,12 +392,12 @@ def near_duplicate_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted salary midpoint of every clean posting and role."""
-    return learning.salary_prediction(clean_rows(spark, data_dir))
+    return learning.salary_prediction(shared_clean_rows(spark, data_dir))
 
 
 def role_skill_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roles grouped by the mix of skills they ask for."""
-    return learning.role_skill_clusters(skills.role_skill_freq(clean_rows(spark, data_dir)))
+    return learning.role_skill_clusters(skills.role_skill_freq(shared_clean_rows(spark, data_dir)))
 
 
 def title_role_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
