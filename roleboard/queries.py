@@ -146,6 +146,12 @@ def top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     return skills.top_skills(skills.role_skill_freq(clean_rows(spark, data_dir)))
 
 
+def rank_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each role's five best-ranked skills as rows, with their counts."""
+    ranked = skills.ranked_skills(skills.role_skill_freq(clean_rows(spark, data_dir)))
+    return ranked.select("role", F.col("rank").cast("int").alias("rank"), "skill", "freq")
+
+
 def job_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows expanded to their active months."""
     return periods.job_months(clean_rows(spark, data_dir))

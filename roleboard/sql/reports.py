@@ -162,6 +162,8 @@ STATEMENTS = {
     "clean_jobs": f"WITH {MASTER_CTE}, {CLEAN_CTE} SELECT {CLEAN_COLS} FROM clean",
     "role_skill_freq": f"WITH {MASTER_CTE}, {CLEAN_CTE}, {SKILLS_CTE} SELECT role, skill, freq FROM freq",
     "top_skills": f"WITH {MASTER_CTE}, {CLEAN_CTE}, {SKILLS_CTE} SELECT role, top_5_skills FROM top",
+    "rank_skills": f"""WITH {MASTER_CTE}, {CLEAN_CTE}, {SKILLS_CTE}
+        SELECT role, CAST(rn AS INTEGER) AS rank, skill, freq FROM ranked WHERE rn <= 5""",
     "job_months": f"""WITH {MASTER_CTE}, {CLEAN_CTE}, {MONTHS_CTE}
         SELECT uuid, position, title, salary_minimum, salary_maximum, type, employmentType, categories, updatedAt,
             newPostingDate, skills, scrape_date, title_clean, CAST(salary_midpoint AS DOUBLE) AS salary_midpoint,
