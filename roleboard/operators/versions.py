@@ -133,7 +133,12 @@ def history(master: DataFrame, batches: DataFrame) -> DataFrame:
     posting (null for the latest) and ``is_current`` marks the latest, so the
     current rows equal :func:`upsert`.
     """
-    v = _neighbours(versions(master, batches), "uuid", [], "next")
+    return history_from_versions(versions(master, batches))
+
+
+def history_from_versions(version_rows: DataFrame) -> DataFrame:
+    """History rows of distinct version rows (see :func:`history`)."""
+    v = _neighbours(version_rows, "uuid", [], "next")
     return v.select(
         *params.MASTER_COLUMNS,
         F.col("next_batch_id").alias("valid_to_batch_id"),
@@ -142,6 +147,21 @@ def history(master: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
+def extend_history(hist: DataFrame, batches: DataFrame) -> DataFrame:
+    """The history table after new batch rows arrive.
+
+    Only postings that the new valid rows touch are re-linked, from their
+    stored versions plus the new ones; every other history row is carried over
+    unchanged. Extending in several steps equals building in one.
+    """
+    cols = list(params.MASTER_COLUMNS)
+    new = validate(batches).select(*cols)
+    touched = new.select("uuid").distinct()
+    stored = hist.join(touched, "uuid", "left_semi").select(*cols)
+    redone = history_from_versions(stored.unionByName(new).dropDuplicates(["uuid", *ARRIVAL]))
+    return hist.join(touched, "uuid", "left_anti").unionByName(redone)
+
+
 def change_log(master: DataFrame, batches: DataFrame) -> DataFrame:
     """Arrivals that created a posting ('new') or changed its content ('updated').
 

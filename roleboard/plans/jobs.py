@@ -50,6 +50,10 @@ class Workspace:
     def ingest_counts(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/ingest_counts")
 
+    @property
+    def history(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/history")
+
     @property
     def batches_path(self) -> str:
         return f"{self.root}/batches"
@@ -131,6 +135,22 @@ def ingest_job(
     return v
 
 
+def history_job(ws: Workspace, batches: DataFrame, seed_master: DataFrame | None = None) -> int:
+    """Extend the version history with new batch rows as a new table version.
+
+    The first run starts the history from ``seed_master`` (every row of it a
+    current version).
+    """
+    hist = ws.history.read()
+    if hist is None:
+        if seed_master is None:
+            raise FileNotFoundError(f"no history version under {ws.root}/history")
+        hist = versions.history_from_versions(
+            seed_master.select(*params.MASTER_COLUMNS).dropDuplicates(["uuid", "batch_id", "seq"])
+        )
+    return ws.history.write(versions.extend_history(hist, batches))
+
+
 def clean_job(ws: Workspace, master: DataFrame | None = None) -> tuple[int, int | None]:
     """Rewrite the clean table from the master.
 

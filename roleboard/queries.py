@@ -58,8 +58,14 @@ def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def master_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every accepted version of each posting with the arrival that replaced it."""
-    return versions.history(tables.posting_master(spark, data_dir), tables.posting_batches(spark, data_dir))
+    """Every accepted version of each posting with the arrival that replaced it.
+
+    Written as a history table started from the old master and extended by
+    the batches; returns the table read back.
+    """
+    ws = _workspace(spark, "master_history")
+    v = jobs.history_job(ws, tables.posting_batches(spark, data_dir), seed_master=tables.posting_master(spark, data_dir))
+    return ws.history.read(v)
 
 
 def master_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,10 +92,12 @@ class PagesStream:
                 "counts": ingest.counts_from(gates, run_rows, base),
             },
             epoch,
+            partition_by={"run_rows": ["batch_id"]},
         )
 
     def current(self, table: str) -> DataFrame:
-        return self.state.read(self.state.latest(), table)
+        df = self.state.read(self.state.latest(), table)
+        return df.select(*params.MASTER_COLUMNS) if table == "run_rows" else df
 
 
 def run_pages_stream(

@@ -59,10 +59,17 @@ class StateVersions:
     def read(self, version: int, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path(version)}/{table}")
 
-    def commit(self, tables: dict[str, DataFrame], epoch: int) -> int:
-        """Write every table into a fresh version, then mark it with ``epoch``."""
+    def commit(self, tables: dict[str, DataFrame], epoch: int, partition_by: dict[str, list[str]] | None = None) -> int:
+        """Write every table into a fresh version, then mark it with ``epoch``.
+
+        ``partition_by`` names partition columns per table (for example one
+        folder per batch in an archive).
+        """
         v = max(self._all(), default=0) + 1
         for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{self.path(v)}/{name}")
+            w = df.write.mode("errorifexists")
+            if partition_by and name in partition_by:
+                w = w.partitionBy(*partition_by[name])
+            w.parquet(f"{self.path(v)}/{name}")
         write_text_file(self.spark, f"{self.path(v)}/_EPOCH", str(epoch))
         return v

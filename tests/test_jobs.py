@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -282,3 +283,24 @@ def test_layers_are_committed_together_and_match_queries(spark, scratch, sf001):
     assert spark.table("gold.combined_output").count() == pairs[("gold", "combined_output")].count()
     bronze = layers.read_layer(ws, "bronze", "clean_jobs")
     assert bronze.columns[-1] == "salary_midpoint" and dict(bronze.dtypes)["salary_midpoint"] == "double"
+
+
+def test_history_extended_in_steps_equals_full_build(spark, scratch, sf001):
+    from roleboard.sources import tables
+
+    batches = tables.posting_batches(spark, sf001)
+    seed = tables.posting_master(spark, sf001)
+    full = versions.history(seed, batches)
+    ws = jobs.Workspace(spark, os.path.join(scratch, "ws"))
+    cut = batches.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
+    jobs.history_job(ws, batches.where(F.col("batch_id") <= cut), seed_master=seed)
+    v = jobs.history_job(ws, batches.where(F.col("batch_id") > cut))
+    got = ws.history.read(v)
+    assert got.columns == full.columns
+
+    def rows(df):
+        return Counter(tuple(tuple(x) if isinstance(x, list) else x for x in r) for r in df.collect())
+
+    assert rows(got) == rows(full)
+    current = got.where("is_current").drop("valid_to_batch_id", "valid_to_seq", "is_current")
+    assert rows(current) == rows(versions.upsert(seed, batches))
