@@ -42,7 +42,7 @@ def strip_title_noise(text: Column, promo_phrases=params.PROMO_PHRASES) -> Colum
     # Shortest (...) and then [...] asides, which may span lines.
     t = F.regexp_replace(t, r"(?s)\(.*?\)", " ")
     t = F.regexp_replace(t, r"(?s)\[.*?\]", " ")
-    # Leading reference codes such as "AB03 - " and then "11/ ".
+    # Leading job codes such as "AB03 - " and then "11/ ".
     t = F.regexp_replace(t, r"^[A-Z]{1,5}[0-9]{1,5}" + WS + "*-" + WS + "*", "")
     t = F.regexp_replace(t, r"^[0-9]+" + WS + "*/" + WS + "*", "")
     # Hashtags.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roleboard import params, schemas
 from roleboard.functions import dates
 from roleboard.functions.numbers import round_half_even, salary_midpoint
-from roleboard.operators import cleaning, exports, periods, reports, skills, versions
+from roleboard.operators import exports, periods, reports, skills, versions
 from roleboard.plans import jobs, layers
 from roleboard.sources import csv_text, legacy, pages
 

@@ -6,7 +6,6 @@ import shutil
 from pyspark.sql import functions as F
 
 from roleboard import params, queries
-from roleboard.operators import periods, reports, skills
 from roleboard.sources import tables
 from roleboard.streaming import master_stream, pages_stream
 
