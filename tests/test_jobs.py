@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -304,3 +305,16 @@ def test_history_extended_in_steps_equals_full_build(spark, scratch, sf001):
     assert rows(got) == rows(full)
     current = got.where("is_current").drop("valid_to_batch_id", "valid_to_seq", "is_current")
     assert rows(current) == rows(versions.upsert(seed, batches))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_drop_reasons_add_up(spark, data_root, folder):
+    from roleboard import queries
+
+    d = os.path.join(data_root, folder)
+    reasons = {r.reason: r.postings for r in queries.clean_drop_reasons(spark, d).collect()}
+    assert sum(reasons.values()) == queries.current_master(spark, d).count()
+    assert reasons["kept"] == queries.clean_rows(spark, d).select("uuid").distinct().count()
+    roles = queries.clean_rows(spark, d).select("role").distinct().collect()
+    assert all("senior" not in r.role.lower() for r in roles)
+    assert all(re.fullmatch(r"[A-Za-z &/+-]+", r.role) for r in roles)
