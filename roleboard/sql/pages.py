@@ -132,3 +132,32 @@ STATEMENTS = {
     "ingest_counts": INGEST_COUNTS,
     "run_outcome_audit": RUN_OUTCOME_AUDIT,
 }
+
+# The master after the landed runs: old master plus batches, then the valid
+# rows of every run's accepted pages (batch_id = run id, seq in (page, pos)
+# order, stamp = run start in UTC), last arrival per posting.
+INGESTED_MASTER_CTE = f"""
+{PAGES_CTE}, {FLAT_CTE}, {MASTER_CTE.replace("master AS (", "master_before AS (")},
+run_rows AS (
+    SELECT f.uuid, f.position, f.title, f.salary_minimum, f.salary_maximum, f.type, f.employmentType,
+        f.categories, f.updatedAt, f.newPostingDate, f.skills,
+        strftime(timezone('UTC', r.started_at), '%Y-%m-%d_%H-%M-%S') AS scrape_date,
+        f.run_id AS batch_id, CAST(f.page AS BIGINT) * 4294967296 + f.pos AS seq
+    FROM flat f LEFT JOIN scrape_runs r USING (run_id)
+),
+master AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY batch_id DESC, seq DESC) AS rn
+        FROM (SELECT * FROM master_before UNION ALL SELECT * FROM run_rows WHERE {IS_VALID})
+    ) WHERE rn = 1
+)"""
+
+INGEST_RUNS = f"WITH {INGESTED_MASTER_CTE}\nSELECT * FROM master"
+
+STATEMENTS.update(
+    {
+        "ingest_runs": INGEST_RUNS,
+        "stream_ingest_pages": INGEST_RUNS,
+        "stream_ingest_counts": INGEST_COUNTS,
+    }
+)

@@ -9,6 +9,7 @@ import re
 
 from roleboard import params
 from roleboard.sql.master import COLS, MASTER_CTE, POSTING_DATE, SCRAPE_DAY
+from roleboard.sql.pages import INGESTED_MASTER_CTE
 
 WS = r"[\t-\r\x1C-\x20]"
 
@@ -246,3 +247,58 @@ STATEMENTS = {
         FROM (SELECT *, list_sort(list_distinct(skills)) AS skill_set FROM titled)
         GROUP BY title_clean, salary_minimum, salary_maximum, categories, skill_set HAVING count(*) >= 2""",
 }
+
+
+def _csv_field(x: str) -> str:
+    v = f"CAST({x} AS VARCHAR)"
+    return (
+        f"(CASE WHEN {v} IS NULL THEN '' "
+        f"WHEN regexp_matches({v}, '[,\"\\r\\n]') OR starts_with({v}, ' ') OR ends_with({v}, ' ') "
+        f"THEN '\"' || replace({v}, '\"', '\"\"') || '\"' ELSE {v} END)"
+    )
+
+
+_REPORT_COLS = ("role", "avg_salary", "median_salary", "top_5_skills", "job_count", "timeframe")
+
+EXPORT_REPORT_CSV = f"""{ALL_CTE},
+    lines AS (
+        SELECT CAST(row_number() OVER (ORDER BY s.avg_salary DESC NULLS LAST, c.timeframe, c.role) + 1 AS INTEGER) AS line_no,
+            {" || ',' || ".join(_csv_field("c." + col) for col in _REPORT_COLS)} AS line
+        FROM combined c LEFT JOIN tf_stats s ON s.timeframe = c.timeframe AND s.role = c.role
+    )
+    SELECT CAST(1 AS INTEGER) AS line_no, '{",".join(_REPORT_COLS)}' AS line
+    UNION ALL SELECT line_no, line FROM lines"""
+
+
+def _list_text(x: str) -> str:
+    quote = ""  # a SQL string literal holding one single quote
+    return (
+        f"(CASE WHEN {x} IS NULL THEN NULL ELSE '[' || array_to_string(list_transform({x}, "
+        f"lambda i: coalesce({quote} || i || {quote}, 'None')), ', ') || ']' END)"
+    )
+
+
+_MASTER_TEXT = ", ".join(
+    (_list_text(c) if c in ("employmentType", "skills") else f"CAST({c} AS VARCHAR)") + f" AS {c}"
+    for c in params.MASTER_COLUMNS
+)
+
+EXPORT_MASTER_CSV = f"WITH {MASTER_CTE} SELECT {_MASTER_TEXT} FROM master"
+
+STATEMENTS.update(
+    {
+        "export_report_csv": EXPORT_REPORT_CSV,
+        "export_master_csv": EXPORT_MASTER_CSV,
+        "incremental_upsert_stream": f"WITH {MASTER_CTE}\nSELECT * FROM master",
+        "streaming_role_skill_freq": STATEMENTS["role_skill_freq"],
+        "streaming_monthly_output": STATEMENTS["monthly_output"],
+    }
+)
+
+# The daily job's report: the gold timeframe report over the master after the
+# landed runs were ingested.
+FULL_REFRESH = (
+    f"WITH {INGESTED_MASTER_CTE}, {CLEAN_CTE}, {MONTHS_CTE}, {SKILLS_CTE}, {_timeframes_cte(AS_OF)}\n"
+    "SELECT * FROM combined"
+)
+STATEMENTS["full_refresh"] = FULL_REFRESH
