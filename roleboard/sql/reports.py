@@ -271,7 +271,7 @@ EXPORT_REPORT_CSV = f"""{ALL_CTE},
 
 
 def _list_text(x: str) -> str:
-    quote = ""  # a SQL string literal holding one single quote
+    quote = "''''"  # a SQL string literal holding one single quote
     return (
         f"(CASE WHEN {x} IS NULL THEN NULL ELSE '[' || array_to_string(list_transform({x}, "
         f"lambda i: coalesce({quote} || i || {quote}, 'None')), ', ') || ']' END)"
