@@ -302,3 +302,35 @@ FULL_REFRESH = (
     "SELECT * FROM combined"
 )
 STATEMENTS["full_refresh"] = FULL_REFRESH
+
+NEAR_DUPLICATE_ROLES = f"""WITH {MASTER_CTE}, {CLEAN_CTE},
+    w AS (
+        SELECT role, list_distinct(list_filter(string_split(lower(role), ' '), lambda x: x <> '')) AS ws
+        FROM (SELECT DISTINCT role FROM clean)
+    ),
+    pairs AS (
+        SELECT a.role AS role_a, b.role AS role_b, len(list_intersect(a.ws, b.ws)) AS i,
+            len(list_distinct(list_concat(a.ws, b.ws))) AS u
+        FROM w a JOIN w b ON a.role < b.role
+    )
+    SELECT role_a, role_b, i / u AS similarity FROM pairs WHERE 5 * i >= 3 * u"""
+
+# Roles of every accepted version, linked when one posting has both; the
+# component of a role is the smallest role it reaches.
+ROLE_ALIAS_COMPONENTS = f"""WITH RECURSIVE {MASTER_CTE},
+    version_roles AS (
+        SELECT DISTINCT uuid, unnest({roles_sql(title_clean_sql("coalesce(title, '')"))}) AS role
+        FROM all_versions
+    ),
+    links AS (
+        SELECT DISTINCT a.role AS a, b.role AS b FROM version_roles a JOIN version_roles b USING (uuid)
+    ),
+    reach(src, dst) AS (
+        SELECT DISTINCT role, role FROM version_roles
+        UNION
+        SELECT r.src, l.b FROM reach r JOIN links l ON r.dst = l.a
+    )
+    SELECT src AS role, min(dst) AS component FROM reach GROUP BY src"""
+
+STATEMENTS["near_duplicate_roles"] = NEAR_DUPLICATE_ROLES
+STATEMENTS["role_alias_components"] = ROLE_ALIAS_COMPONENTS
