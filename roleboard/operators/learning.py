@@ -23,6 +23,7 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -99,39 +100,42 @@ def salary_prediction(
 # ---- roles clustered by skill profile ---------------------------------------------------------
 
 
-def role_skill_clusters(freq: DataFrame, k: int = 8, vocabulary: int = 200, seed: int = 7) -> DataFrame:
-    """Cluster roles by the share of each common skill in their skill lists.
+def _sparse_profile(size: int):
+    """Per-role helper: (skill index, count) pairs -> sparse count vector."""
 
-    A role's profile is its skill frequencies over the ``vocabulary`` most
-    listed skills, scaled to unit length, so roles are compared by the mix of
-    skills they ask for rather than by how many postings they have.
+    def build(pairs):
+        items = sorted((int(p["idx"]), float(p["freq"])) for p in pairs)
+        return Vectors.sparse(size, [i for i, _ in items], [v for _, v in items])
+
+    return F.udf(build, VectorUDT())
+
+
+def role_skill_clusters(freq: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
+    """Cluster roles by the mix of skills they ask for.
+
+    A role's profile is a sparse vector of its skill frequencies over every
+    skill, scaled to unit length, so roles are compared by the share of each
+    skill rather than by how many postings they have. Each role contributes
+    one row of (skill index, count) pairs, bounded by the number of distinct
+    skills, never by the number of postings.
     """
     freq = freq.where(F.col("skill").isNotNull())
-    top = freq.groupBy("skill").agg(F.sum("freq").alias("n")).orderBy(F.desc("n"), F.asc("skill")).limit(vocabulary)
-    vocab = [r.skill for r in top.collect()]
-    if not vocab:
+    indexer = StringIndexer(inputCol="skill", outputCol="idx", stringOrderType="alphabetAsc").fit(freq)
+    size = len(indexer.labels)
+    roles_n = freq.select("role").distinct().count()
+    if not size or not roles_n:
         return freq.select("role", F.lit(0).alias("cluster")).limit(0)
-    index = freq.sparkSession.createDataFrame(list(enumerate(vocab)), "idx int, skill string")
-    # Pivot on the vocabulary index: skill names may differ only in case.
-    wide = (
-        freq.join(index, "skill")
-        .groupBy("role")
-        .pivot("idx", list(range(len(vocab))))
-        .agg(F.sum("freq"))
+    per_role = indexer.transform(freq).groupBy("role").agg(
+        F.collect_list(F.struct(F.col("idx").cast("int").alias("idx"), "freq")).alias("pairs")
     )
-    roles_all = freq.select("role").distinct()
-    wide = roles_all.join(wide, "role", "left").na.fill(0)
-    wide = wide.select("role", *[F.col(f"`{i}`").cast("double").alias(f"s{i}") for i in range(len(vocab))])
-    k_eff = max(1, min(k, roles_all.count()))
+    profiles = per_role.select("role", _sparse_profile(size)(F.col("pairs")).alias("raw"))
     pipe = Pipeline(
         stages=[
-            VectorAssembler(inputCols=[f"s{i}" for i in range(len(vocab))], outputCol="raw"),
             Normalizer(inputCol="raw", outputCol="features", p=2.0),
-            KMeans(featuresCol="features", k=k_eff, seed=seed, maxIter=50),
+            KMeans(featuresCol="features", k=max(1, min(k, roles_n)), seed=seed, maxIter=50),
         ]
     )
-    model = pipe.fit(wide)
-    return model.transform(wide).select("role", F.col("prediction").cast("int").alias("cluster"))
+    return pipe.fit(profiles).transform(profiles).select("role", F.col("prediction").cast("int").alias("cluster"))
 
 
 # ---- roles for titles the rules reject ----------------------------------------------------------

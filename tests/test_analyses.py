@@ -233,3 +233,19 @@ def test_role_skill_clusters_group_similar_roles(spark, d):
     cols, want = duck_rows(d, "WITH x AS (" + SQL["role_skill_freq"] + ") SELECT DISTINCT role FROM x WHERE skill IS NOT NULL")
     assert roles == {r[0] for r in want}
     assert len({r.cluster for r in rows}) > 1
+
+
+def test_role_skill_clusters_separate_distinct_skill_mixes(spark):
+    from roleboard.operators import learning
+
+    rows = []
+    for i in range(5):
+        rows += [(f"Data {i}", "SQL", 10 + i), (f"Data {i}", "Python", 8), (f"Data {i}", "Excel", 1)]
+        rows += [(f"Driver {i}", "Driving", 20 * (i + 1)), (f"Driver {i}", "Forklift", 15 * (i + 1))]
+    # Odd rows: a skill name that differs only in case, and a role with a single skill.
+    rows += [("Data 0", "sql", 2), ("Driver 9", "Driving", 1)]
+    freq = spark.createDataFrame(rows, "role string, skill string, freq long")
+    got = {r.role: r.cluster for r in learning.role_skill_clusters(freq, k=2).collect()}
+    data = {got[f"Data {i}"] for i in range(5)}
+    drivers = {got[f"Driver {i}"] for i in range(5)} | {got["Driver 9"]}
+    assert len(data) == 1 and len(drivers) == 1 and data != drivers
