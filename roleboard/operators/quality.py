@@ -26,20 +26,41 @@ def batch_quality_profile(batches: DataFrame) -> DataFrame:
     )
 
 
-def late_batches(batches: DataFrame) -> DataFrame:
-    """Batches that arrived after a batch stamped later, with days late.
+def prior_max(df: DataFrame, order: str, value: str, buckets: int = 64) -> DataFrame:
+    """Add ``prior_<value>``: the greatest ``value`` over rows with a smaller ``order``.
 
-    The running maximum works on one summary row per batch, whose number grows
-    with the number of scrape runs, not with the number of postings.
+    A distributed prefix maximum: rows are split into ``order`` ranges (bounds
+    from ``approxQuantile``), each range takes a running maximum on its own,
+    and one row per range carries the maximum of all earlier ranges. No window
+    ever holds more than one range.
     """
+    bounds = sorted(set(df.approxQuantile(order, [i / buckets for i in range(1, buckets)], 0.001)))
+    bucket = F.lit(0)
+    for b in bounds:
+        bucket = bucket + F.when(F.col(order) > F.lit(b), 1).otherwise(0)
+    d = df.withColumn("_bucket", bucket)
+    w_in = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("_in", F.max(value).over(w_in))
+    per = d.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
+    w_b = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per = per.select("_bucket", F.max("_bmax").over(w_b).alias("_before"))
+    out = d.join(F.broadcast(per), "_bucket", "left")
+    before = F.col("_before")
+    inside = F.col("_in")
+    prior = F.when(before.isNull(), inside).when(inside.isNull(), before).otherwise(F.greatest(before, inside))
+    return out.withColumn(f"prior_{value}", prior).drop("_bucket", "_in", "_before")
+
+
+def late_batches(batches: DataFrame) -> DataFrame:
+    """Batches that arrived after a batch stamped later, with days late."""
     per = batches.groupBy("batch_id").agg(F.min("scrape_date").alias("stamp"))
-    w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    per = per.withColumn("prior_max_stamp", F.max("stamp").over(w))
+    per = prior_max(per, "batch_id", "stamp").withColumnRenamed("prior_stamp", "prior_max_stamp")
     late = F.coalesce(F.col("stamp") < F.col("prior_max_stamp"), F.lit(False))
+    days = F.datediff(parse_scrape_day(F.col("prior_max_stamp")), parse_scrape_day(F.col("stamp")))
     return per.select(
         "batch_id",
         "stamp",
         "prior_max_stamp",
         late.alias("late"),
-        F.when(late, F.datediff(parse_scrape_day(F.col("prior_max_stamp")), parse_scrape_day(F.col("stamp")))).otherwise(F.lit(0)).cast("int").alias("days_late"),
+        F.when(late, days).otherwise(F.lit(0)).cast("int").alias("days_late"),
     )

@@ -318,3 +318,19 @@ def test_drop_reasons_add_up(spark, data_root, folder):
     roles = queries.clean_rows(spark, d).select("role").distinct().collect()
     assert all("senior" not in r.role.lower() for r in roles)
     assert all(re.fullmatch(r"[A-Za-z &/+-]+", r.role) for r in roles)
+
+
+def test_prior_max_matches_a_running_maximum(spark):
+    import random
+
+    from roleboard.operators.quality import prior_max
+
+    rnd = random.Random(5)
+    rows = [(i, f"s{rnd.randint(0, 999):03d}") for i in rnd.sample(range(10_000), 700)]
+    rows.append((20_000, None))
+    got = {r.k: r.prior_v for r in prior_max(spark.createDataFrame(rows, "k long, v string"), "k", "v", 16).collect()}
+    best = None
+    for k, v in sorted(rows):
+        assert got[k] == best
+        if v is not None and (best is None or v > best):
+            best = v
