@@ -181,6 +181,7 @@ def test_salary_prediction_learns_from_features(spark):
 
     from roleboard.operators import learning
 
+    # Postings made up for the test, with salary driven by role, level and one skill.
     rnd = random.Random(3)
     base = {"Clerk": 2200, "Analyst": 4200, "Engineer": 6200}
     level = {"Fresh/entry level": 0, "Junior Executive": 300, "Executive": 700}
@@ -238,6 +239,7 @@ def test_role_skill_clusters_group_similar_roles(spark, d):
 def test_role_skill_clusters_separate_distinct_skill_mixes(spark):
     from roleboard.operators import learning
 
+    # Skill counts made up for the test: two families of roles with different skill mixes.
     rows = []
     for i in range(5):
         rows += [(f"Data {i}", "SQL", 10 + i), (f"Data {i}", "Python", 8), (f"Data {i}", "Excel", 1)]

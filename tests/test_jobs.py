@@ -19,6 +19,7 @@ from roleboard.sources import csv_text, legacy, pages
 
 # ---- page gating --------------------------------------------------------------------------------
 
+# Page bodies made up for the test.
 FULL = json.dumps({"results": [{"uuid": "x"}], "total": 1})
 EMPTY = json.dumps({"results": [], "total": 0})
 
@@ -90,6 +91,7 @@ def test_flatten_types_and_missing_fields(spark):
 
 
 def _row(uuid, lo, hi, batch_id, seq, title="Clerk"):
+    # A posting row made up for the test.
     return (uuid, "Executive", title, lo, hi, "Monthly", ["Full Time"], "Cat", "u", "2024-01-01", ["SQL"],
             "2024-01-02_09-00-00", batch_id, seq)
 
@@ -116,6 +118,7 @@ def test_upsert_keeps_last_valid_arrival(spark):
 
 
 def test_ingest_counts_added_once_per_posting(spark):
+    # Page bodies made up for the test; run 11 lands twice.
     body1 = json.dumps({"results": [{"uuid": "n1", "salary": {"minimum": 1, "maximum": 2}},
                                     {"uuid": "old", "salary": {"minimum": 1, "maximum": 2}}]})
     body2 = json.dumps({"results": [{"uuid": "n1", "salary": {"minimum": 1, "maximum": 3}},
@@ -138,6 +141,7 @@ def test_ingest_counts_added_once_per_posting(spark):
 
 
 def _clean(spark):
+    # Six clean rows of one role, made up for the test.
     rows = [
         ("a", 3000, "2023-11-10", "2024-03-01", ["SQL", "Excel", "Python"]),
         ("b", 3001, "2024-02-05", "2024-02-20", ["SQL", "Excel"]),

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from roleboard.functions import titles
 from tests.title_rules import clean_title, split_roles
 
-# Worked examples of the title rules: (raw title, clean title, roles).
+# Worked examples of the title rules, made up for the test: (raw title, clean title, roles).
 CASES = [
     ("AB03 - Admin Assistant", "Admin Assistant", ["Admin Assistant"]),
     ("11/ HR NO INTERVIEW", "Hr", ["Hr"]),
