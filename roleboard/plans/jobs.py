@@ -91,9 +91,12 @@ def archive_batches(ws: Workspace, valid_rows: DataFrame) -> None:
 
     Dynamic partition overwrite replaces only the partitions being written,
     so re-running a run replaces its archive and leaves the others alone.
+    A run's batch is bounded by its page limit times the page size, so rows
+    are first gathered per run and each run is written as one file.
     """
     (
         valid_rows.select(*params.MASTER_COLUMNS)
+        .repartition("batch_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
