@@ -41,3 +41,14 @@ def import_legacy(legacy: DataFrame, tokens=params.NULL_TOKENS) -> DataFrame:
             c = parse_list_text(c)
         out.append(c.alias(name))
     return legacy.select(*out)
+
+
+def read_legacy_csv(spark, path: str, tokens=params.NULL_TOKENS) -> DataFrame:
+    """Typed master rows from a master saved as a CSV file with a header.
+
+    The text is read exactly (spaces, quotes and line breaks inside quoted
+    fields kept) and then imported like :func:`import_legacy`.
+    """
+    from roleboard.sources.csv_text import read_exact_csv
+
+    return import_legacy(read_exact_csv(spark, path, list(params.POSTING_COLUMNS)), tokens)

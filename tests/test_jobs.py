@@ -338,3 +338,24 @@ def test_prior_max_matches_a_running_maximum(spark):
         assert got[k] == best
         if v is not None and (best is None or v > best):
             best = v
+
+
+def test_master_csv_reads_back_as_typed_rows(spark, scratch, sf001):
+    from roleboard import queries
+
+    master = queries.current_master(spark, sf001)
+    path = os.path.join(scratch, "m")
+    csv_text.write_single_csv(exports.master_as_text(master).drop("batch_id", "seq"), path)
+    back = legacy.read_legacy_csv(spark, path)
+    # Only rows the old text form can carry exactly: non-empty lists whose items hold no
+    # brackets, quotes or ", ", and no text equal to a missing-value token.
+    def plain_list(c):
+        return (F.size(c) > 0) & F.forall(F.col(c), lambda x: ~x.contains(", ") & ~x.rlike("[\\[\\]']"))
+
+    plain = plain_list("skills") & plain_list("employmentType")
+    for c in ("position", "title", "type", "categories", "updatedAt", "newPostingDate", "scrape_date"):
+        plain = plain & ~F.coalesce(F.col(c).isin(*params.NULL_TOKENS), F.lit(False))
+    want = master.select(*params.POSTING_COLUMNS).where(plain)
+    got = back.join(want.select("uuid"), "uuid", "left_semi")
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
