@@ -35,37 +35,3 @@ LANDED_PAGE = T.StructType(
         T.StructField("body", S),
     ]
 )
-
-LEGACY_MASTER = T.StructType([T.StructField(c, S) for c in MASTER.fieldNames()[:12]])
-
-# The part of a page body the pipeline reads. Fields are kept as loose as the
-# portal's JSON is: numbers that may be fractional are read as text and
-# narrowed later, so one odd value never poisons the whole page.
-POSTING_JSON = T.StructType(
-    [
-        T.StructField("uuid", S),
-        T.StructField("title", S),
-        T.StructField("positionLevels", T.ArrayType(T.StructType([T.StructField("position", S)]))),
-        T.StructField(
-            "salary",
-            T.StructType(
-                [
-                    T.StructField("minimum", S),
-                    T.StructField("maximum", S),
-                    T.StructField("type", T.StructType([T.StructField("salaryType", S)])),
-                ]
-            ),
-        ),
-        T.StructField(
-            "employmentTypes", T.ArrayType(T.StructType([T.StructField("employmentType", S)]))
-        ),
-        T.StructField("categories", T.ArrayType(T.StructType([T.StructField("category", S)]))),
-        T.StructField("skills", T.ArrayType(T.StructType([T.StructField("skill", S)]))),
-        T.StructField(
-            "metadata",
-            T.StructType(
-                [T.StructField("updatedAt", S), T.StructField("newPostingDate", S)]
-            ),
-        ),
-    ]
-)

@@ -9,7 +9,7 @@ for that one column and never poisons the page.
 
 Gating walks each run's pages from 0 upward. The walk state is at most
 ``max_pages`` small (page, class) pairs per run, so grouping by run never
-carries page bodies; bodies are joined back only for accepted pages.
+carries page contents; parsed pages are joined back only where accepted.
 """
 
 from __future__ import annotations
@@ -58,16 +58,12 @@ def results_of(body: Column) -> Column:
     return F.when(_json_type(v).startswith("OBJECT"), json_array(v, "$.results"))
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Landed pages with exact repeats removed; rows equal in (run_id, page) are copies."""
-    return pages.dropDuplicates(["run_id", "page"])
-
-
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Distinct pages with their ``results`` array parsed and walk class set.
 
-    Each body is parsed once, on the map side before the de-duplicating
-    shuffle, so the shuffle carries the compact parsed form and every later
+    Rows equal in (run_id, page) are copies, so they are de-duplicated on
+    those keys. Each body is parsed once, on the map side before the
+    de-duplicating shuffle, so the shuffle carries the compact parsed form and every later
     step (scan, gate, flatten) reuses it instead of parsing again.
     """
     parsed = pages.select("run_id", "page", "status", results_of(F.col("body")).alias("results"))
