@@ -359,3 +359,34 @@ def test_master_csv_reads_back_as_typed_rows(spark, scratch, sf001):
     got = back.join(want.select("uuid"), "uuid", "left_semi")
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_ingest_replay_adds_nothing_and_failed_runs_stay_out(spark, scratch, sf001):
+    from roleboard import queries
+    from roleboard.sources import tables
+
+    pages_df, runs = tables.landed_pages(spark, sf001), tables.scrape_runs(spark, sf001)
+    ws = jobs.Workspace(spark, os.path.join(scratch, "ws"))
+    v1 = jobs.ingest_job(ws, pages_df, runs, seed_master=queries.current_master(spark, sf001))
+    first = ws.master.read(v1)
+    archived = sorted(os.listdir(ws.batches_path))
+    v2 = jobs.ingest_job(ws, pages_df, runs)
+    assert v2 > v1
+    assert ws.master.read(v2).exceptAll(first).count() == 0 and first.exceptAll(ws.master.read(v2)).count() == 0
+    assert sorted(os.listdir(ws.batches_path)) == archived
+    failed = [r.run_id for r in ws.ingest_counts.read().where("failed").collect()]
+    assert first.where(F.col("batch_id").isin(failed)).count() == 0
+    assert all(r.added == 0 for r in ws.ingest_counts.read().collect())
+
+
+def test_failed_layer_build_keeps_previous_version(spark, scratch, sf001):
+    from roleboard import queries
+
+    ws = jobs.Workspace(spark, os.path.join(scratch, "ws"))
+    clean = queries.clean_rows(spark, sf001)
+    v1 = layers.build_layers_job(ws, clean, register=False)
+    with pytest.raises(Exception):
+        # Clean rows without their skills column: bronze is written, then silver fails.
+        layers.build_layers_job(ws, clean.drop("skills"), register=False)
+    assert layers.layer_versions(ws) == [v1]
+    assert layers.read_layer(ws, "gold", "combined_output").count() == queries.combined_output(spark, sf001).count()
