@@ -9,8 +9,8 @@ Skew: a single popular posting can own a large share of all rows. The
 keep-last rule is therefore an aggregate (``max_by`` over the arrival key)
 that Spark pre-aggregates on the map side, so the hot posting is reduced to
 one row per input task before any shuffle. Neighbouring versions are found
-in two levels (inside one batch, then across per-batch summaries), so no task
-ever sorts all versions of a hot posting.
+in two levels (inside one block of a batch, then across per-block summaries),
+so no task ever sorts all versions of a hot posting.
 """
 
 from __future__ import annotations
@@ -91,29 +91,36 @@ def upsert(master: DataFrame, batches: DataFrame) -> DataFrame:
     return latest_per_key(both)
 
 
-def _neighbours(df: DataFrame, key: str, cols: list[str], direction: str) -> DataFrame:
+SEQ_BLOCK = 4096
+
+
+def _neighbours(df: DataFrame, key: str, cols: list[str], direction: str, block: int = SEQ_BLOCK) -> DataFrame:
     """Attach the arrival key and ``cols`` of the next or previous version of
     the same ``key`` as ``<direction>_<col>`` columns.
 
-    Level one looks inside one (key, batch) group. Level two reduces each
-    group to its first (or last) row and walks those summaries per key; their
-    number is bounded by the number of batches, not by the number of rows.
+    Level one looks inside one (key, batch, seq block) group: versions are
+    distinct in (batch_id, seq), so such a group holds at most ``block``
+    rows however hot the key is. Level two reduces each group to its first
+    (or last) row and walks those summaries per key, one row per batch and
+    block the key appears in.
     """
     major, minor = ARRIVAL
     carry = [c for c in cols if c not in ARRIVAL]
     take = [major, minor, *carry]
     step = F.lead if direction == "next" else F.lag
-    w_in = Window.partitionBy(key, major).orderBy(minor)
-    local = df
+    grp = [key, major, "_blk"]
+    d = df.withColumn("_blk", F.floor(F.col(minor) / F.lit(block)))
+    w_in = Window.partitionBy(*grp).orderBy(minor)
+    local = d
     for c in [minor, *carry]:
         local = local.withColumn(f"_in_{c}", step(F.col(c)).over(w_in))
 
     edge = F.min_by if direction == "next" else F.max_by
-    summary = df.groupBy(key, major).agg(edge(F.struct(*[F.col(c) for c in take]), F.col(minor)).alias("_edge"))
-    w_key = Window.partitionBy(key).orderBy(major)
-    summary = summary.select(key, major, step(F.col("_edge")).over(w_key).alias("_other"))
+    summary = d.groupBy(*grp).agg(edge(F.struct(*[F.col(c) for c in take]), F.col(minor)).alias("_edge"))
+    w_key = Window.partitionBy(key).orderBy(major, "_blk")
+    summary = summary.select(*grp, step(F.col("_edge")).over(w_key).alias("_other"))
 
-    joined = local.join(summary, [key, major], "left")
+    joined = local.join(summary, grp, "left")
     inside = F.col(f"_in_{minor}").isNotNull()
     out = joined
     out = out.withColumn(f"{direction}_{major}", F.when(inside, F.col(major)).otherwise(F.col("_other")[major]))
@@ -122,7 +129,7 @@ def _neighbours(df: DataFrame, key: str, cols: list[str], direction: str) -> Dat
     )
     for c in carry:
         out = out.withColumn(f"{direction}_{c}", F.when(inside, F.col(f"_in_{c}")).otherwise(F.col("_other")[c]))
-    drop = [f"_in_{c}" for c in [minor, *carry]] + ["_other"]
+    drop = [f"_in_{c}" for c in [minor, *carry]] + ["_other", "_blk"]
     return out.drop(*drop)
 
 

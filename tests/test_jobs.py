@@ -390,3 +390,16 @@ def test_failed_layer_build_keeps_previous_version(spark, scratch, sf001):
         layers.build_layers_job(ws, clean.drop("skills"), register=False)
     assert layers.layer_versions(ws) == [v1]
     assert layers.read_layer(ws, "gold", "combined_output").count() == queries.combined_output(spark, sf001).count()
+
+
+def test_version_neighbours_across_seq_blocks(spark):
+    # Versions made up for the test: one posting spread over several seq blocks and batches.
+    rows = [_row("h", 1000, 2000 + i, b, s) for i, (b, s) in enumerate(
+        [(1, 1), (1, 5), (1, 9000), (1, 9001), (2, 3), (2, 70000), (3, 4096), (3, 4095)])]
+    rows.append(_row("q", 1000, 2000, 2, 8))
+    hist = versions.history_from_versions(spark.createDataFrame(rows, schemas.MASTER))
+    got = {(r.uuid, r.batch_id, r.seq): (r.valid_to_batch_id, r.valid_to_seq) for r in hist.collect()}
+    order = sorted((b, s) for _, _, _, _, _, _, _, _, _, _, _, _, b, s in rows[:-1])
+    for here, nxt in zip(order, order[1:] + [(None, None)]):
+        assert got[("h",) + here] == nxt
+    assert got[("q", 2, 8)] == (None, None)
