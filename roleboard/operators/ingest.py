@@ -106,3 +106,44 @@ def run_outcome_audit(runs: DataFrame, pages: DataFrame, max_pages: int = params
             "postings",
         )
     )
+
+
+def _seconds_after(later: F.Column, start: F.Column) -> F.Column:
+    return (F.unix_micros(later) - F.unix_micros(start)) / F.lit(1e6)
+
+
+def run_latency(runs: DataFrame, pages: DataFrame, current: DataFrame) -> DataFrame:
+    """Per recorded run: how long it ran, when its pages landed and how many
+    of its postings the master currently holds.
+
+    ``current`` has one row per master posting with the ``batch_id`` its
+    current row came from (the master itself, or its key and arrival columns).
+
+    Times are seconds after the run's start. ``current_postings`` counts the
+    postings whose current master row came from the run (``batch_id`` equals
+    the run id); a run whose rows were all replaced by later runs shows 0.
+    Pages stored twice count once. Both sides are aggregated per run before
+    the joins, so the joins see one row per run.
+    """
+    landed = pages.groupBy("run_id").agg(
+        F.count_distinct("page").alias("pages_landed"),
+        F.min("fetched_at").alias("_first"),
+        F.max("fetched_at").alias("_last"),
+    )
+    held = current.groupBy(F.col("batch_id").alias("run_id")).agg(F.count(F.lit(1)).alias("current_postings"))
+    start = F.col("started_at")
+    return (
+        runs.select("run_id", "outcome", "started_at", "finished_at")
+        .join(landed, "run_id", "left")
+        .join(held, "run_id", "left")
+        .select(
+            "run_id",
+            "outcome",
+            "started_at",
+            _seconds_after(F.col("finished_at"), start).alias("run_seconds"),
+            F.coalesce("pages_landed", F.lit(0).cast("long")).alias("pages_landed"),
+            _seconds_after(F.col("_first"), start).alias("first_page_seconds"),
+            _seconds_after(F.col("_last"), start).alias("last_page_seconds"),
+            F.coalesce("current_postings", F.lit(0).cast("long")).alias("current_postings"),
+        )
+    )

@@ -64,6 +64,18 @@ def latest_per_key(df: DataFrame, key: str = "uuid", order=ARRIVAL) -> DataFrame
     return picked.select(key, *[F.col("_row")[c].alias(c) for c in rest]).select(*df.columns)
 
 
+def current_arrivals(master: DataFrame, *batches: DataFrame) -> DataFrame:
+    """``(uuid, batch_id, seq)`` of each posting's current row after upserting
+    ``batches`` into ``master``, computed from the key, arrival and salary
+    columns only, so the scan skips titles, skills and the other wide columns.
+    """
+    keys = ["uuid", *ARRIVAL]
+    both = master.select(*keys)
+    for b in batches:
+        both = both.unionByName(validate(b).select(*keys))
+    return latest_per_key(both)
+
+
 def dedup_keep_last(batch: DataFrame) -> DataFrame:
     """Last-arriving row per posting id over batch rows, without validation."""
     return latest_per_key(batch.where(F.col("uuid").isNotNull()))

@@ -23,6 +23,7 @@ from roleboard.operators import (
     quality,
     reports,
     skills,
+    trends,
     versions,
 )
 from roleboard.operators.ordering import global_row_number
@@ -254,6 +255,16 @@ def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.salary_outliers(clean_rows(spark, data_dir))
 
 
+def skill_trend_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month change of each skill's share of a role's postings."""
+    return trends.skill_trend_by_role(clean_rows(spark, data_dir))
+
+
+def level_salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary quartiles per position level and active month."""
+    return trends.level_salary_bands(clean_rows(spark, data_dir))
+
+
 def skill_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skill pairs asked for together by at least 20 postings."""
     return skills.skill_cooccurrence(clean_rows(spark, data_dir))
@@ -289,6 +300,16 @@ def run_outcome_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.run_outcome_audit(tables.scrape_runs(spark, data_dir), tables.landed_pages(spark, data_dir))
 
 
+def run_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: run time, page landing times and postings it holds in the master
+    after the batches and the landed runs."""
+    runs, landed = tables.scrape_runs(spark, data_dir), tables.landed_pages(spark, data_dir)
+    held = versions.current_arrivals(
+        tables.posting_master(spark, data_dir), tables.posting_batches(spark, data_dir), ingest.run_batches(landed, runs)
+    )
+    return ingest.run_latency(runs, landed, held)
+
+
 def import_legacy_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed master rows from the master saved as text by the older job."""
     return legacy.import_legacy(tables.legacy_master(spark, data_dir))

@@ -334,3 +334,65 @@ ROLE_ALIAS_COMPONENTS = f"""WITH RECURSIVE {MASTER_CTE},
 
 STATEMENTS["near_duplicate_roles"] = NEAR_DUPLICATE_ROLES
 STATEMENTS["role_alias_components"] = ROLE_ALIAS_COMPONENTS
+
+# Share of a role's postings asking for each skill, this month and the month
+# before; a skill asked for last month but not this month appears with share 0.
+SKILL_TREND_BY_ROLE = f"""WITH {MASTER_CTE}, {CLEAN_CTE}, {MONTHS_CTE},
+    tot AS (SELECT role, m, count(DISTINCT uuid) AS n FROM month_rows GROUP BY role, m),
+    sk AS (
+        SELECT role, m, skill, count(DISTINCT uuid) AS n
+        FROM (SELECT role, m, uuid, unnest(skills) AS skill FROM month_rows)
+        WHERE skill IS NOT NULL GROUP BY role, m, skill
+    ),
+    keys AS (
+        SELECT role, m, skill FROM sk
+        UNION SELECT role, CAST(m + INTERVAL 1 MONTH AS DATE), skill FROM sk
+    ),
+    j AS (
+        SELECT k.role, k.m, k.skill, coalesce(c.n, 0) AS postings, t.n AS role_postings,
+            coalesce(c.n, 0) / t.n AS share,
+            CASE WHEN pt.n IS NOT NULL THEN coalesce(p.n, 0) / pt.n END AS prev_share
+        FROM keys k
+        JOIN tot t ON t.role = k.role AND t.m = k.m
+        LEFT JOIN sk c ON c.role = k.role AND c.m = k.m AND c.skill = k.skill
+        LEFT JOIN sk p ON p.role = k.role AND p.skill = k.skill AND p.m = CAST(k.m - INTERVAL 1 MONTH AS DATE)
+        LEFT JOIN tot pt ON pt.role = k.role AND pt.m = CAST(k.m - INTERVAL 1 MONTH AS DATE)
+    )
+    SELECT role, strftime(m, '%Y-%m') AS active_month, skill, postings, role_postings, share, prev_share,
+        share - prev_share AS share_change
+    FROM j"""
+
+# Quartiles of the salary midpoint over distinct postings per level and month.
+LEVEL_SALARY_BANDS = f"""WITH {MASTER_CTE}, {CLEAN_CTE},
+    p AS (SELECT DISTINCT uuid, position, salary_midpoint, newPostingDate, scrape_date FROM clean),
+    pm AS (
+        SELECT position, CAST(salary_midpoint AS DOUBLE) AS x,
+            unnest(CASE WHEN date_trunc('month', newPostingDate) <= date_trunc('month', scrape_date)
+                THEN generate_series(CAST(date_trunc('month', newPostingDate) AS TIMESTAMP),
+                                     CAST(date_trunc('month', scrape_date) AS TIMESTAMP), INTERVAL 1 MONTH) END) AS m
+        FROM p
+    )
+    SELECT position, strftime(m, '%Y-%m') AS active_month, count(*) AS postings,
+        quantile_cont(x, 0.25) AS salary_p25, quantile_cont(x, 0.5) AS salary_median,
+        quantile_cont(x, 0.75) AS salary_p75
+    FROM pm GROUP BY position, m"""
+
+# Per run: duration, page landing times after the start and postings whose
+# current row (after the batches and the landed runs) came from the run.
+RUN_LATENCY_REPORT = f"""WITH {INGESTED_MASTER_CTE},
+    landed AS (
+        SELECT run_id, count(DISTINCT page) AS pages_landed, min(fetched_at) AS f, max(fetched_at) AS l
+        FROM landed_pages GROUP BY run_id
+    ),
+    held AS (SELECT batch_id, count(*) AS n FROM master GROUP BY batch_id)
+    SELECT r.run_id, r.outcome, CAST(r.started_at AS TIMESTAMP) AS started_at,
+        (epoch_us(r.finished_at) - epoch_us(r.started_at)) / 1e6 AS run_seconds,
+        coalesce(l.pages_landed, 0) AS pages_landed,
+        (epoch_us(l.f) - epoch_us(r.started_at)) / 1e6 AS first_page_seconds,
+        (epoch_us(l.l) - epoch_us(r.started_at)) / 1e6 AS last_page_seconds,
+        coalesce(h.n, 0) AS current_postings
+    FROM scrape_runs r LEFT JOIN landed l USING (run_id) LEFT JOIN held h ON h.batch_id = r.run_id"""
+
+STATEMENTS["skill_trend_by_role"] = SKILL_TREND_BY_ROLE
+STATEMENTS["level_salary_bands"] = LEVEL_SALARY_BANDS
+STATEMENTS["run_latency_report"] = RUN_LATENCY_REPORT
