@@ -6,8 +6,14 @@ folded in by ``foreachBatch``:
 
 1. its valid rows are reduced to the last arrival per posting (partial
    aggregate, so repeats of a hot posting collapse on the map side);
-2. only the postings it touches are re-decided against the master
-   (semi/anti joins on the touched ids), and the new master is written;
+2. only the postings it touches are re-decided against the master (a semi
+   join on the touched ids), and only those re-decided rows are written, as
+   the version's ``master_delta``. The master of a version is its nearest
+   full master plus the deltas after it, resolved by the same keep-last
+   aggregate (the upsert is associative and idempotent, so the order of the
+   pieces does not matter). Every ``compact_every`` micro-batches the full
+   master is written again, so a read never unions more than that many
+   deltas and a micro-batch writes its own rows, not the whole master;
 3. the reports follow the master exactly: the clean rows of each touched
    posting's old version are subtracted and those of its new version added,
    so a replaced posting stops counting. Skill counts and the monthly report
@@ -22,6 +28,8 @@ nothing. No watermark applies: any posting can be updated at any time.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +41,7 @@ from roleboard.sources.storage import is_file
 from roleboard.streaming.state import SEED_EPOCH, StateVersions
 
 TABLES = ("master", "skill_freq", "month_hist", "month_posts")
+COMPACT_EVERY = 8
 
 
 # ---- count tables derived from master rows ---------------------------------------------------
@@ -130,31 +139,58 @@ def monthly_output_from_counts(freq: DataFrame, hist: DataFrame, posts: DataFram
 class MasterStream:
     """State and micro-batch logic of the streaming upsert."""
 
-    def __init__(self, spark: SparkSession, root: str, seed_master: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, seed_master: DataFrame, compact_every: int = COMPACT_EVERY):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
         self.state = StateVersions(spark, f"{self.root}/state")
         if self.state.latest() is None:
             seed = seed_master.select(*params.MASTER_COLUMNS)
             self.state.commit({"master": seed, **full_counts(seed)}, SEED_EPOCH)
 
+    def chain(self, version: int) -> tuple[int, list[int]]:
+        """The newest version at or before ``version`` (through parents) that
+        holds a full master, and the delta versions after it, oldest first."""
+        deltas = []
+        v = version
+        while not self.state.has(v, "master"):
+            deltas.append(v)
+            v = self.state.parent(v)
+        return v, deltas[::-1]
+
+    def master_at(self, version: int, only: DataFrame | None = None) -> DataFrame:
+        """The master of ``version``; with ``only`` (a ``uuid`` column), just
+        those postings, filtered before the pieces are resolved."""
+        base, deltas = self.chain(version)
+        pieces = [self.state.read(base, "master")] + [self.state.read(d, "master_delta") for d in deltas]
+        if only is not None:
+            pieces = [p.join(only, "uuid", "left_semi") for p in pieces]
+        if not deltas:
+            return pieces[0]
+        return versions.latest_per_key(reduce(DataFrame.unionByName, pieces))
+
     def apply(self, batch: DataFrame, epoch: int) -> None:
         base = self.state.base_for(epoch)
-        prev = self.state.read(base, "master")
         latest = versions.latest_per_key(versions.validate(batch.select(*params.MASTER_COLUMNS)))
         touched = latest.select("uuid")
-        old_rows = prev.join(touched, "uuid", "left_semi")
+        old_rows = self.master_at(base, touched)
         new_rows = versions.latest_per_key(old_rows.unionByName(latest))
-        master = prev.join(touched, "uuid", "left_anti").unionByName(new_rows)
+        if len(self.chain(base)[1]) + 1 >= self.compact_every:
+            master = versions.latest_per_key(self.master_at(base).unionByName(new_rows))
+            tables = {"master": master}
+        else:
+            tables = {"master_delta": new_rows}
         minus = contributions(old_rows, -1)
         plus = contributions(new_rows, 1)
-        tables = {"master": master}
         for name, keys in _KEYS.items():
             tables[name] = merge_counts(self.state.read(base, name), minus[name], plus[name], keys=keys)
-        self.state.commit(tables, epoch)
+        self.state.commit(tables, epoch, parent=base)
 
     def current(self, table: str) -> DataFrame:
-        return self.state.read(self.state.latest(), table)
+        latest = self.state.latest()
+        if table == "master":
+            return self.master_at(latest)
+        return self.state.read(latest, table)
 
 
 def file_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

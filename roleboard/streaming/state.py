@@ -8,6 +8,11 @@ with the same rows after a failure, so a replayed epoch ``e`` simply rebuilds
 from the newest version committed *before* ``e`` and commits again: applying a
 micro-batch twice can never double-count, and a half-written version (no
 marker) is never read.
+
+A version may also name the version it was built from in a ``_PARENT``
+marker, for tables kept as a base plus changes (see
+:mod:`roleboard.streaming.master_stream`); replays leave orphan versions
+behind, so the chain is followed through these markers, not by number.
 """
 
 from __future__ import annotations
@@ -56,14 +61,31 @@ class StateVersions:
         c = self.committed()
         return c[-1][0] if c else None
 
+    def has(self, version: int, table: str) -> bool:
+        return path_exists(self.spark, f"{self.path(version)}/{table}")
+
+    def parent(self, version: int) -> int | None:
+        """The version ``version`` was built from, if it recorded one."""
+        marker = f"{self.path(version)}/_PARENT"
+        if not path_exists(self.spark, marker):
+            return None
+        return int(read_text_file(self.spark, marker).strip())
+
     def read(self, version: int, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path(version)}/{table}")
 
-    def commit(self, tables: dict[str, DataFrame], epoch: int, partition_by: dict[str, list[str]] | None = None) -> int:
+    def commit(
+        self,
+        tables: dict[str, DataFrame],
+        epoch: int,
+        partition_by: dict[str, list[str]] | None = None,
+        parent: int | None = None,
+    ) -> int:
         """Write every table into a fresh version, then mark it with ``epoch``.
 
         ``partition_by`` names partition columns per table (for example one
-        folder per batch in an archive).
+        folder per batch in an archive); ``parent`` is recorded before the
+        epoch marker, so a committed version always has it.
         """
         v = max(self._all(), default=0) + 1
         for name, df in tables.items():
@@ -71,5 +93,7 @@ class StateVersions:
             if partition_by and name in partition_by:
                 w = w.partitionBy(*partition_by[name])
             w.parquet(f"{self.path(v)}/{name}")
+        if parent is not None:
+            write_text_file(self.spark, f"{self.path(v)}/_PARENT", str(parent))
         write_text_file(self.spark, f"{self.path(v)}/_EPOCH", str(epoch))
         return v

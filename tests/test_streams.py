@@ -85,3 +85,31 @@ def test_pages_stream_queries(spark, sf001):
     d = sf001
     _same(queries.stream_ingest_pages(spark, d), queries.ingest_runs(spark, d))
     _same(queries.stream_ingest_counts(spark, d), queries.ingest_counts(spark, d))
+
+
+def test_master_stream_deltas_compaction_and_replayed_epoch(spark, sf001, scratch):
+    d = sf001
+    batches = tables.posting_batches(spark, d)
+    pieces = [
+        batches.where(F.pmod(F.xxhash64("batch_id", "seq"), F.lit(5)) == i) for i in range(5)
+    ]
+    ms = master_stream.MasterStream(
+        spark, os.path.join(scratch, "stream"), tables.posting_master(spark, d), compact_every=2
+    )
+    for epoch in range(4):
+        ms.apply(pieces[epoch], epoch)
+    # Epoch 3 is applied again, as after a failure before its progress was
+    # recorded: it rebuilds from epoch 2's version and leaves an orphan.
+    ms.apply(pieces[3], 3)
+    ms.apply(pieces[4], 4)
+    kinds = [ms.state.has(v, "master") for v, _ in ms.state.committed()]
+    assert True in kinds[1:] and False in kinds[1:]
+    base, deltas = ms.chain(ms.state.latest())
+    assert len(deltas) < 2
+
+    _same(ms.current("master").select(*params.MASTER_COLUMNS), queries.current_master(spark, d))
+    _same(master_stream.skill_freq_report(ms.current("skill_freq")), queries.role_skill_freq(spark, d))
+    got_monthly = master_stream.monthly_output_from_counts(
+        ms.current("skill_freq"), ms.current("month_hist"), ms.current("month_posts")
+    )
+    _same(got_monthly, queries.monthly_output(spark, d))
