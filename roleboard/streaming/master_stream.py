@@ -19,7 +19,10 @@ folded in by ``foreachBatch``:
    so a replaced posting stops counting. Skill counts and the monthly report
    are kept as count tables (per role and skill; per month, role and salary;
    per month, role and posting), from which means, exact medians and
-   distinct counts are read.
+   distinct counts are read. Like the master, a micro-batch writes only
+   its signed changes to each count table (``<table>_delta``); a count
+   table is its last full version plus the changes after it, summed, and is
+   written whole again when the master is.
 
 Every micro-batch commits all tables as one epoch-tagged state version (see
 :mod:`roleboard.streaming.state`), so a stop or replay at any point changes
@@ -150,7 +153,7 @@ class MasterStream:
 
     def chain(self, version: int) -> tuple[int, list[int]]:
         """The newest version at or before ``version`` (through parents) that
-        holds a full master, and the delta versions after it, oldest first."""
+        holds full tables, and the change versions after it, oldest first."""
         deltas = []
         v = version
         while not self.state.has(v, "master"):
@@ -158,39 +161,52 @@ class MasterStream:
             v = self.state.parent(v)
         return v, deltas[::-1]
 
+    def _pieces(self, version: int, table: str) -> tuple[list[DataFrame], bool]:
+        base, deltas = self.chain(version)
+        pieces = [self.state.read(base, table)] + [self.state.read(d, f"{table}_delta") for d in deltas]
+        return pieces, bool(deltas)
+
     def master_at(self, version: int, only: DataFrame | None = None) -> DataFrame:
         """The master of ``version``; with ``only`` (a ``uuid`` column), just
         those postings, filtered before the pieces are resolved."""
-        base, deltas = self.chain(version)
-        pieces = [self.state.read(base, "master")] + [self.state.read(d, "master_delta") for d in deltas]
+        pieces, changed = self._pieces(version, "master")
         if only is not None:
             pieces = [p.join(only, "uuid", "left_semi") for p in pieces]
-        if not deltas:
+        if not changed:
             return pieces[0]
         return versions.latest_per_key(reduce(DataFrame.unionByName, pieces))
 
+    def counts_at(self, version: int, table: str) -> DataFrame:
+        """A count table of ``version``: its full rows plus the signed changes after them."""
+        pieces, changed = self._pieces(version, table)
+        if not changed:
+            return pieces[0]
+        return merge_counts(*pieces, keys=_KEYS[table])
+
     def apply(self, batch: DataFrame, epoch: int) -> None:
         base = self.state.base_for(epoch)
         latest = versions.latest_per_key(versions.validate(batch.select(*params.MASTER_COLUMNS)))
         touched = latest.select("uuid")
         old_rows = self.master_at(base, touched)
         new_rows = versions.latest_per_key(old_rows.unionByName(latest))
-        if len(self.chain(base)[1]) + 1 >= self.compact_every:
-            master = versions.latest_per_key(self.master_at(base).unionByName(new_rows))
-            tables = {"master": master}
-        else:
-            tables = {"master_delta": new_rows}
         minus = contributions(old_rows, -1)
         plus = contributions(new_rows, 1)
-        for name, keys in _KEYS.items():
-            tables[name] = merge_counts(self.state.read(base, name), minus[name], plus[name], keys=keys)
+        tables = {}
+        if len(self.chain(base)[1]) + 1 >= self.compact_every:
+            tables["master"] = versions.latest_per_key(self.master_at(base).unionByName(new_rows))
+            for name, keys in _KEYS.items():
+                tables[name] = merge_counts(self.counts_at(base, name), minus[name], plus[name], keys=keys)
+        else:
+            tables["master_delta"] = new_rows
+            for name, keys in _KEYS.items():
+                tables[f"{name}_delta"] = merge_counts(minus[name], plus[name], keys=keys)
         self.state.commit(tables, epoch, parent=base)
 
     def current(self, table: str) -> DataFrame:
         latest = self.state.latest()
         if table == "master":
             return self.master_at(latest)
-        return self.state.read(latest, table)
+        return self.counts_at(latest, table)
 
 
 def file_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
