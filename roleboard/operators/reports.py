@@ -190,3 +190,38 @@ def repost_groups(master_titled: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("postings"), F.array_sort(F.collect_list("uuid")).alias("uuids"))
         .where(F.col("postings") >= 2)
     )
+
+
+def skill_salary_premium(clean: DataFrame, min_postings: int = params.MIN_JOBS) -> DataFrame:
+    """Per role and skill: the median midpoint of the role's postings that
+    list the skill against the role's median over all its postings.
+
+    Each posting counts once per role (a title can name a role twice) and a
+    skill once per posting. Only skills listed by at least ``min_postings`` of
+    the role's postings are reported, so a premium rests on enough postings.
+    ``premium_pct`` is the percentage by which the skill's median exceeds the
+    role's (negative when it pays less). Both medians are exact percentile
+    aggregates, merged map-side, so a role with many postings only grows the
+    per-value counts of its group.
+    """
+    p = clean.select("role", "uuid", F.col("salary_midpoint").cast("double").alias("salary_midpoint"), "skills")
+    p = p.dropDuplicates(["role", "uuid"])
+    per_role = p.groupBy("role").agg(
+        F.count(F.lit(1)).alias("role_postings"), F.median("salary_midpoint").cast("double").alias("role_median")
+    )
+    per_skill = (
+        p.select("role", "salary_midpoint", F.explode(F.array_distinct("skills")).alias("skill"))
+        .where(F.col("skill").isNotNull())
+        .groupBy("role", "skill")
+        .agg(F.count(F.lit(1)).alias("postings"), F.median("salary_midpoint").cast("double").alias("median_salary"))
+        .where(F.col("postings") >= min_postings)
+    )
+    return per_skill.join(per_role, "role").select(
+        "role",
+        "skill",
+        "postings",
+        "median_salary",
+        "role_postings",
+        "role_median",
+        (F.lit(100.0) * (F.col("median_salary") - F.col("role_median")) / F.col("role_median")).alias("premium_pct"),
+    )

@@ -265,6 +265,11 @@ def level_salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.level_salary_bands(clean_rows(spark, data_dir))
 
 
+def skill_salary_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median pay of a role's postings listing each skill against the role's median."""
+    return reports.skill_salary_premium(clean_rows(spark, data_dir))
+
+
 def skill_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skill pairs asked for together by at least 20 postings."""
     return skills.skill_cooccurrence(clean_rows(spark, data_dir))

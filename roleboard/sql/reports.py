@@ -396,3 +396,18 @@ RUN_LATENCY_REPORT = f"""WITH {INGESTED_MASTER_CTE},
 STATEMENTS["skill_trend_by_role"] = SKILL_TREND_BY_ROLE
 STATEMENTS["level_salary_bands"] = LEVEL_SALARY_BANDS
 STATEMENTS["run_latency_report"] = RUN_LATENCY_REPORT
+
+# Median pay of a role's postings listing a skill against the role's median.
+SKILL_SALARY_PREMIUM = f"""WITH {MASTER_CTE}, {CLEAN_CTE},
+    p AS (SELECT DISTINCT role, uuid, CAST(salary_midpoint AS DOUBLE) AS x, skills FROM clean),
+    r AS (SELECT role, count(*) AS role_postings, median(x) AS role_median FROM p GROUP BY role),
+    s AS (
+        SELECT role, skill, count(*) AS postings, median(x) AS median_salary
+        FROM (SELECT DISTINCT role, uuid, x, unnest(skills) AS skill FROM p)
+        WHERE skill IS NOT NULL GROUP BY role, skill HAVING count(*) >= {params.MIN_JOBS}
+    )
+    SELECT s.role, s.skill, s.postings, s.median_salary, r.role_postings, r.role_median,
+        100.0 * (s.median_salary - r.role_median) / r.role_median AS premium_pct
+    FROM s JOIN r USING (role)"""
+
+STATEMENTS["skill_salary_premium"] = SKILL_SALARY_PREMIUM

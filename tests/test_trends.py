@@ -1,10 +1,10 @@
-"""Hand-built rows for the month-by-month skill and pay reports."""
+"""Hand-built rows for the skill and pay reports over clean rows."""
 
 import datetime as dt
 
 from pyspark.sql import types as T
 
-from roleboard.operators import trends
+from roleboard.operators import reports, trends
 
 SCHEMA = T.StructType(
     [
@@ -73,3 +73,28 @@ def test_level_salary_bands_count_each_posting_once(spark):
         ("Executive", "2024-02"): (1, 1000.0, 1000.0, 1000.0),
         ("Fresh/entry level", "2024-02"): (1, 1500.0, 1500.0, 1500.0),
     }
+
+
+def test_skill_salary_premium_against_role_median(spark):
+    rows = [
+        (f"s{i}", "Analyst", "Executive", ["SQL", "SQL"] + (["Excel"] if i < 2 else []), 1000 * (i + 1),
+         _d("2024-01-01"), _d("2024-01-02"))
+        for i in range(5)
+    ]
+    rows += [
+        ("x1", "Analyst", "Executive", [], 10000, _d("2024-01-01"), _d("2024-01-02")),
+        # The same posting listed twice under the role counts once.
+        ("x1", "Analyst", "Executive", [], 10000, _d("2024-01-01"), _d("2024-01-02")),
+    ]
+    got = [r.asDict() for r in reports.skill_salary_premium(_clean(spark, rows)).collect()]
+    assert got == [
+        {
+            "role": "Analyst",
+            "skill": "SQL",
+            "postings": 5,
+            "median_salary": 3000.0,
+            "role_postings": 6,
+            "role_median": 3500.0,
+            "premium_pct": 100.0 * (3000.0 - 3500.0) / 3500.0,
+        }
+    ]
