@@ -154,12 +154,7 @@ class MasterStream:
     def chain(self, version: int) -> tuple[int, list[int]]:
         """The newest version at or before ``version`` (through parents) that
         holds full tables, and the change versions after it, oldest first."""
-        deltas = []
-        v = version
-        while not self.state.has(v, "master"):
-            deltas.append(v)
-            v = self.state.parent(v)
-        return v, deltas[::-1]
+        return self.state.chain(version, "master")
 
     def _pieces(self, version: int, table: str) -> tuple[list[DataFrame], bool]:
         base, deltas = self.chain(version)

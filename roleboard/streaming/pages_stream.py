@@ -9,7 +9,11 @@ fail the run. The stream keeps, per state version:
 * ``gates``: the gate result of every run;
 * ``run_rows``: the flattened rows of each run's accepted pages (the run's
   batch, archived per ``batch_id``);
-* ``master``: the master over the starting master plus all runs;
+* ``master``: the master over the starting master plus all runs. A
+  micro-batch writes only the postings it re-decided (``master_delta``) and
+  the ids it re-decided (``master_touched``; an id without a row was taken
+  back out); the full master is written again every ``compact_every``
+  micro-batches;
 * ``counts``: the ingest counts of every run.
 
 A micro-batch re-gates only the runs it touches, replaces their rows, and
@@ -21,6 +25,8 @@ taken back out exactly. Versions are epoch-tagged (see
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +36,21 @@ from roleboard.sources import pages as pg
 from roleboard.streaming.master_stream import file_stream
 from roleboard.streaming.state import SEED_EPOCH, StateVersions
 
+COMPACT_EVERY = 8
+
 
 class PagesStream:
-    def __init__(self, spark: SparkSession, root: str, seed_master: DataFrame, runs: DataFrame, max_pages: int = params.MAX_PAGES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        seed_master: DataFrame,
+        runs: DataFrame,
+        max_pages: int = params.MAX_PAGES,
+        compact_every: int = COMPACT_EVERY,
+    ):
         self.spark = spark
+        self.compact_every = compact_every
         self.root = root.rstrip("/")
         self.runs = runs
         self.max_pages = max_pages
@@ -82,10 +99,13 @@ class PagesStream:
         decided = versions.upsert(
             base.join(affected, "uuid", "left_semi"), run_rows.join(affected, "uuid", "left_semi")
         )
-        master = read("master").join(affected, "uuid", "left_anti").unionByName(decided)
+        if len(self.state.chain(b, "master")[1]) + 1 >= self.compact_every:
+            master = {"master": self.master_at(b).join(affected, "uuid", "left_anti").unionByName(decided)}
+        else:
+            master = {"master_delta": decided, "master_touched": affected}
         self.state.commit(
             {
-                "master": master,
+                **master,
                 "pages": pages,
                 "gates": gates,
                 "run_rows": run_rows,
@@ -93,9 +113,32 @@ class PagesStream:
             },
             epoch,
             partition_by={"run_rows": ["batch_id"]},
+            parent=b,
+        )
+
+    def master_at(self, version: int) -> DataFrame:
+        """The master of ``version``: its nearest full master, with every
+        posting a later change version re-decided replaced by the newest such
+        decision (which drops it when its only rows were taken back out)."""
+        base, changes = self.state.chain(version, "master")
+        full = self.state.read(base, "master")
+        if not changes:
+            return full
+        touched = reduce(
+            DataFrame.unionByName,
+            [self.state.read(c, "master_touched").select("uuid", F.lit(i).alias("_gen")) for i, c in enumerate(changes)],
+        )
+        last = touched.groupBy("uuid").agg(F.max("_gen").alias("_gen"))
+        decided = reduce(
+            DataFrame.unionByName,
+            [self.state.read(c, "master_delta").withColumn("_gen", F.lit(i)) for i, c in enumerate(changes)],
         )
+        newest = decided.join(last, ["uuid", "_gen"], "left_semi").select(*params.MASTER_COLUMNS)
+        return full.join(last, "uuid", "left_anti").select(*params.MASTER_COLUMNS).unionByName(newest)
 
     def current(self, table: str) -> DataFrame:
+        if table == "master":
+            return self.master_at(self.state.latest())
         df = self.state.read(self.state.latest(), table)
         return df.select(*params.MASTER_COLUMNS) if table == "run_rows" else df
 

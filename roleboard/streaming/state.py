@@ -71,6 +71,17 @@ class StateVersions:
             return None
         return int(read_text_file(self.spark, marker).strip())
 
+    def chain(self, version: int, full_table: str) -> tuple[int, list[int]]:
+        """The newest version at or before ``version``, following parents,
+        that holds ``full_table`` in full, and the versions after it that hold
+        only changes, oldest first."""
+        changes = []
+        v = version
+        while not self.has(v, full_table):
+            changes.append(v)
+            v = self.parent(v)
+        return v, changes[::-1]
+
     def read(self, version: int, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path(version)}/{table}")
 

@@ -113,3 +113,24 @@ def test_master_stream_deltas_compaction_and_replayed_epoch(spark, sf001, scratc
         ms.current("skill_freq"), ms.current("month_hist"), ms.current("month_posts")
     )
     _same(got_monthly, queries.monthly_output(spark, d))
+
+
+def test_pages_stream_changes_compaction_and_replayed_epoch(spark, sf001, scratch):
+    d = sf001
+    pages = tables.landed_pages(spark, d)
+    pieces = [pages.where(F.pmod(F.xxhash64("run_id", "page"), F.lit(5)) == i) for i in range(5)]
+    ps = pages_stream.PagesStream(
+        spark, os.path.join(scratch, "stream"), queries.current_master(spark, d), tables.scrape_runs(spark, d),
+        compact_every=3,
+    )
+    for epoch in range(5):
+        ps.apply(pieces[epoch], epoch)
+    # Epoch 4 again, as after a failure before its progress was recorded,
+    # then a repeat of pages already seen.
+    ps.apply(pieces[4], 4)
+    ps.apply(pieces[0], 5)
+    kinds = [ps.state.has(v, "master") for v, _ in ps.state.committed()]
+    assert True in kinds[1:] and False in kinds[1:]
+
+    _same(ps.current("master").select(*params.MASTER_COLUMNS), queries.ingest_runs(spark, d))
+    _same(ps.current("counts"), queries.ingest_counts(spark, d))
