@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from roleboard import params, schemas
 from roleboard.operators import ingest, versions
+from roleboard.session import shared_dir
 from roleboard.sources import pages as pg
 from roleboard.streaming.master_stream import file_stream
 from roleboard.streaming.state import SEED_EPOCH, StateVersions
@@ -56,7 +57,10 @@ class PagesStream:
         self.max_pages = max_pages
         self.state = StateVersions(spark, f"{self.root}/state")
         if self.state.latest() is None:
-            seed = seed_master.select(*params.MASTER_COLUMNS)
+            # The seed is written twice (as the fixed base and the first
+            # master); checkpoint it so it is computed once.
+            shared_dir(spark)
+            seed = seed_master.select(*params.MASTER_COLUMNS).checkpoint(eager=True)
             empty_pages = pg.parse_pages(spark.createDataFrame([], schemas.LANDED_PAGE))
             empty_rows = spark.createDataFrame([], schemas.MASTER)
             gates = pg.gate_parsed(empty_pages, max_pages)
@@ -80,12 +84,15 @@ class PagesStream:
             return self.state.read(b, table)
 
         base = self.state.read(self.seed_version, "base")
-        new_pages = pg.parse_pages(landed)
+        # Every table below reads the parsed pages and the touched runs' rows;
+        # checkpointing both to the shared folder parses each body once.
+        shared_dir(self.spark)
+        new_pages = pg.parse_pages(landed).checkpoint(eager=True)
         touched = new_pages.select("run_id").distinct()
         pages = read("pages").unionByName(new_pages).dropDuplicates(["run_id", "page"])
         tp = pages.join(touched, "run_id", "left_semi")
         gate_t = pg.gate_parsed(tp, self.max_pages)
-        rows_t = ingest.batches_from_parsed(tp, gate_t, self.runs)
+        rows_t = ingest.batches_from_parsed(tp, gate_t, self.runs).checkpoint(eager=True)
         prev_rows = read("run_rows")
         touched_b = touched.withColumnRenamed("run_id", "batch_id")
         run_rows = prev_rows.join(touched_b, "batch_id", "left_anti").unionByName(rows_t)
