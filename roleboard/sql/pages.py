@@ -7,8 +7,12 @@ PAGES_CTE = """
 pages AS (SELECT DISTINCT ON (run_id, page) run_id, page, status, body FROM landed_pages),
 parsed AS (
     SELECT *,
-        (json_valid(body) AND json_type(body) = 'OBJECT'
-            AND coalesce(json_type(body, '$.results') = 'ARRAY', false)) AS ok
+        -- Nested CASE, not AND: DuckDB may evaluate both sides of an AND, and
+        -- json_type raises on a body that is not JSON.
+        CASE WHEN json_valid(body) THEN
+            CASE WHEN json_type(body) = 'OBJECT' THEN coalesce(json_type(body, '$.results') = 'ARRAY', false)
+                 ELSE false END
+        ELSE false END AS ok
     FROM pages
 ),
 classed AS (
@@ -79,7 +83,8 @@ def _items(path: str, field: str) -> str:
 FLAT_CTE = f"""
 items AS (
     SELECT run_id, page, CAST(i - 1 AS INTEGER) AS pos, CAST(arr[i] AS JSON) AS item
-    FROM (SELECT run_id, page, CAST(json_extract(body, '$.results') AS JSON[]) AS arr FROM accepted) a,
+    FROM (SELECT run_id, page, CAST(CASE WHEN ok THEN json_extract(body, '$.results') END AS JSON[]) AS arr
+          FROM accepted) a,
          range(1, len(arr) + 1) t(i)
 ),
 flat AS (

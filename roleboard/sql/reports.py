@@ -384,7 +384,8 @@ RUN_LATENCY_REPORT = f"""WITH {INGESTED_MASTER_CTE},
         SELECT run_id, count(DISTINCT page) AS pages_landed, min(fetched_at) AS f, max(fetched_at) AS l
         FROM landed_pages GROUP BY run_id
     ),
-    held AS (SELECT batch_id, count(*) AS n FROM master GROUP BY batch_id)
+    whole AS MATERIALIZED (SELECT * FROM master),
+    held AS (SELECT batch_id, count(*) AS n FROM whole GROUP BY batch_id)
     SELECT r.run_id, r.outcome, CAST(r.started_at AS TIMESTAMP) AS started_at,
         (epoch_us(r.finished_at) - epoch_us(r.started_at)) / 1e6 AS run_seconds,
         coalesce(l.pages_landed, 0) AS pages_landed,
