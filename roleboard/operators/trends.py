@@ -38,11 +38,12 @@ def skill_trend_by_role(clean: DataFrame) -> DataFrame:
     )
 
     def this_and_next(df: DataFrame, keys: list[str]) -> DataFrame:
-        # (month, n, 0) and (month + 1, 0, n), summed per key and month.
+        # (month, n, null) and (month + 1, null, n), summed per key and month.
+        none = F.lit(None).cast("long")
         both = F.explode(
             F.array(
-                F.struct(F.col("_month").alias("m"), F.col("n").alias("cur"), F.lit(None).cast("long").alias("prev")),
-                F.struct(F.add_months("_month", 1).alias("m"), F.lit(None).cast("long").alias("cur"), F.col("n").alias("prev")),
+                F.struct(F.col("_month").alias("m"), F.col("n").alias("cur"), none.alias("prev")),
+                F.struct(F.add_months("_month", 1).alias("m"), none.alias("cur"), F.col("n").alias("prev")),
             )
         )
         return (
@@ -53,8 +54,8 @@ def skill_trend_by_role(clean: DataFrame) -> DataFrame:
 
     t = this_and_next(totals, ["role"]).where(F.col("cur").isNotNull())
     s = this_and_next(counts, ["role", "skill"])
-    j = s.join(t.select("role", "_month", F.col("cur").alias("role_postings"), F.col("prev").alias("prev_role_postings")),
-               ["role", "_month"])
+    t = t.select("role", "_month", F.col("cur").alias("role_postings"), F.col("prev").alias("prev_role_postings"))
+    j = s.join(t, ["role", "_month"])
     postings = F.coalesce(F.col("cur"), F.lit(0).cast("long"))
     share = postings / F.col("role_postings")
     prev_share = F.when(
