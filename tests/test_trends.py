@@ -98,3 +98,34 @@ def test_skill_salary_premium_against_role_median(spark):
             "premium_pct": 100.0 * (3000.0 - 3500.0) / 3500.0,
         }
     ]
+
+
+def test_run_latency_counts_each_page_once_and_keeps_runs_without_pages(spark):
+    from roleboard.operators import ingest
+
+    t0 = dt.datetime(2024, 5, 1, 1, 0, 0)
+    runs = spark.createDataFrame(
+        [
+            (1, "landed", t0, t0 + dt.timedelta(seconds=30)),
+            (2, "failed", t0, None),
+            (3, "ok", t0, t0 + dt.timedelta(seconds=5)),
+        ],
+        "run_id long, outcome string, started_at timestamp, finished_at timestamp",
+    )
+    pages = spark.createDataFrame(
+        [
+            (1, 0, t0 + dt.timedelta(seconds=2.5)),
+            # The same page stored twice.
+            (1, 0, t0 + dt.timedelta(seconds=2.5)),
+            (1, 1, t0 + dt.timedelta(seconds=7)),
+        ],
+        "run_id long, page int, fetched_at timestamp",
+    )
+    current = spark.createDataFrame([("u1", 1, 0), ("u2", 1, 1), ("u3", 4, 0)], "uuid string, batch_id long, seq long")
+    got = {r.run_id: r.asDict() for r in ingest.run_latency(runs, pages, current).collect()}
+    assert (got[1]["pages_landed"], got[1]["first_page_seconds"], got[1]["last_page_seconds"]) == (2, 2.5, 7.0)
+    assert (got[1]["run_seconds"], got[1]["current_postings"]) == (30.0, 2)
+    assert (got[2]["run_seconds"], got[2]["pages_landed"], got[2]["first_page_seconds"]) == (None, 0, None)
+    # Run 3's rows were all replaced by later runs.
+    assert (got[3]["run_seconds"], got[3]["current_postings"]) == (5.0, 0)
+    assert set(got) == {1, 2, 3}
