@@ -40,6 +40,7 @@ from roleboard import params, schemas
 from roleboard.functions.dates import month_text
 from roleboard.functions.numbers import round_half_even
 from roleboard.operators import cleaning, periods, skills, versions
+from roleboard.session import shared_dir
 from roleboard.sources.storage import is_file
 from roleboard.streaming.state import SEED_EPOCH, StateVersions
 
@@ -180,10 +181,15 @@ class MasterStream:
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         base = self.state.base_for(epoch)
-        latest = versions.latest_per_key(versions.validate(batch.select(*params.MASTER_COLUMNS)))
+        # The touched postings' rows feed the master change and all three
+        # count tables; checkpointing them (they are bounded by the
+        # micro-batch) scans the master once per micro-batch instead of once
+        # per written table.
+        shared_dir(self.spark)
+        latest = versions.latest_per_key(versions.validate(batch.select(*params.MASTER_COLUMNS))).checkpoint(eager=True)
         touched = latest.select("uuid")
-        old_rows = self.master_at(base, touched)
-        new_rows = versions.latest_per_key(old_rows.unionByName(latest))
+        old_rows = self.master_at(base, touched).checkpoint(eager=True)
+        new_rows = versions.latest_per_key(old_rows.unionByName(latest)).checkpoint(eager=True)
         minus = contributions(old_rows, -1)
         plus = contributions(new_rows, 1)
         tables = {}
