@@ -23,6 +23,7 @@ always link. Repeated doc_ids are kept as rows of their own and share a componen
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -249,7 +250,7 @@ def _across(members: DataFrame) -> DataFrame:
 def link_similar(documents: DataFrame) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): n_shingles and component_id, the smallest linked doc_id."""
     spark = documents.sparkSession
-    bits = sketch_bits(documents, 0.13)
+    bits = sketch_bits(documents, 0.13, most=27)
     levels = spark.sparkContext.broadcast(count_repeats(documents, _all_keys, bits, (2, COMMON)))
     described = keep(_describe(documents, levels), "shingle-sets")
     same = ["n_shingles", "set_xor", "set_sum"]
@@ -257,33 +258,33 @@ def link_similar(documents: DataFrame) -> DataFrame:
     copies = keep(described.select("doc_id", *same).join(classes, same).select("doc_id", "first"), "equal-sets")
     firsts = copies.select(F.col("first").alias("doc_id")).distinct()
     sets = keep(described.where("shingles is not null").join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id", *same]), "distinct-sets")
-    shared = sets.select("doc_id", F.explode("keys").alias("key")).distinct()
-    several = shared.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    offers = keep(shared.join(several, "key"), "shared-blocks")
-
     links = copies.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    groups = sets.select("doc_id", F.col("doc_id").alias("component"))
-    turn = 0
+    offers = sets.select("doc_id", F.explode("keys").alias("key"))
+    groups, turns = None, []
     while True:
-        members = keep(offers.join(groups, "doc_id"), "members")
-        hub = F.xxhash64("doc_id", F.lit(turn)) if turn else F.col("doc_id")
+        # Every set starts as a group of its own. A block whose sets are all in one group is done for good.
+        members = offers.withColumn("component", F.col("doc_id"))
+        hub = F.col("doc_id")
+        if groups is not None:
+            members = keep(offers.join(groups, "doc_id"), "members")
+            hub = F.xxhash64("doc_id", F.lit(len(turns)))
         mixed = members.groupBy("key").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
             F.min_by(F.struct("doc_id", "component"), hub).alias("hub"),
         ).where("low < high").select("key", "hub")
-        members = members.join(mixed, "key")
+        members = keep(members.join(mixed, "key"), "mixed-blocks")
         pairs = members.where("component <> hub.component").select(
             F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct()
         new = keep(_verify(pairs, sets), "verified")
         if new.isEmpty():
             break
-        links = links.union(new)
-        groups = sets.select("doc_id").join(components(new if not turn else links).withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        turns.append(new)
+        groups = sets.select("doc_id").join(components(reduce(DataFrame.union, turns)).withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
             "doc_id", F.coalesce("component", "doc_id").alias("component"))
-        turn += 1
+        offers = members.select("doc_id", "key")
     brief = sets.select("doc_id", "n_shingles", "parity")
-    links = links.union(_verify(_across(members.drop("hub").join(brief, "doc_id")), sets))
-    groups = components(links)
+    last = _verify(_across(members.drop("hub").join(brief, "doc_id")), sets)
+    groups = components(reduce(DataFrame.union, [links, *turns, last]))
     return described.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
