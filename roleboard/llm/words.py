@@ -67,11 +67,14 @@ def column_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def find_words(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the first word number of each text (one more at the end)."""
+def find_words(raw: np.ndarray, at: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the first word number of each text (one more at the end).
+
+    ``between`` marks the byte values that separate words.
+    """
     if not len(raw):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(at), np.int64)
-    inside = ~_SPACE[raw]
+    inside = ~between[raw]
     before = np.empty_like(inside)
     before[0] = False
     before[1:] = inside[:-1]
