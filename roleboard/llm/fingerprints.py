@@ -19,6 +19,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roleboard.llm.store import keep
 from roleboard.sources.tables import read_table
 
 BITS = 64
@@ -113,6 +114,7 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit(0).alias("kind"), F.col("text").alias("text")), F.struct(F.lit(1).alias("kind"), F.col("edited").alias("text")))).alias("t")).select(*about, "t.*")
     prints = fingerprint(both, [*about, "kind"]).groupBy(*about).agg(
         F.max(F.when(F.col("kind") == 0, F.col("fingerprint"))).alias("own"), F.max(F.when(F.col("kind") == 1, F.col("fingerprint"))).alias("changed"))
+    prints = keep(prints, "fingerprints")
     following = prints.select(F.col("doc_id").alias("next_id"), F.col("text_key").alias("next_key"), F.col("own").alias("after")).distinct()
     text = lambda c: F.lpad(F.lower(F.hex(c)), BITS // 4, "0")
     return prints.join(following, ["next_id", "next_key"]).select(
