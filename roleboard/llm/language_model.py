@@ -122,13 +122,15 @@ def vocabulary(counts: DataFrame) -> Vocabulary | None:
     return Vocabulary(words[by_hash], n[by_hash], classes[by_hash], total, distinct, inside)
 
 
-def _log_shares(weights: np.ndarray, bias: np.ndarray, buckets: list[np.ndarray]) -> np.ndarray:
-    """Natural logarithms of the class probabilities of each token."""
-    z = weights[0][buckets[0]] + bias
+def _class_weights(weights: np.ndarray, bias: np.ndarray, buckets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each token the exponentials of its class scores, and their sums."""
+    z = weights[0][buckets[0]]
+    z += bias
     for j in range(1, FEATURES):
         z += weights[j][buckets[j]]
     z -= z.max(axis=1, keepdims=True)
-    return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
+    np.exp(z, out=z)
+    return z, z.sum(axis=1)
 
 
 def train(documents: DataFrame, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -148,7 +150,8 @@ def train(documents: DataFrame, words: Vocabulary) -> tuple[np.ndarray, np.ndarr
             target, buckets = known.value.find(hashes)[1], contexts(hashes, at)
             for i in range(0, len(hashes), BATCH):
                 b = [x[i : i + BATCH] for x in buckets]
-                error = np.exp(_log_shares(w, bias, b))
+                error, total = _class_weights(w, bias, b)
+                error /= total[:, None]
                 error[np.arange(len(error)), target[i : i + BATCH]] -= 1
                 for j in range(FEATURES):
                     order = np.argsort(b[j], kind="stable")
@@ -208,8 +211,9 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
             buckets = contexts(hashes, at)
             share = np.empty(len(hashes))
             for i in range(0, len(hashes), BATCH):
-                logs = _log_shares(weights, bias, [x[i : i + BATCH] for x in buckets])
-                share[i : i + BATCH] = logs[np.arange(len(logs)), cls[i : i + BATCH]]
+                each, total = _class_weights(weights, bias, [x[i : i + BATCH] for x in buckets])
+                chosen = np.maximum(each[np.arange(len(each)), cls[i : i + BATCH]], np.finfo(np.float32).tiny)
+                share[i : i + BATCH] = np.log(chosen / total)
             # A rare word's count follows by join; here it adds the logarithm of one.
             own = np.log10(np.maximum(count, 0) + 1.0)
             rare = np.flatnonzero(count < 0)
