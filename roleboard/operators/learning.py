@@ -38,14 +38,16 @@ def holdout_flag(key: Column, percent: int = 20) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(100)) < percent
 
 
+# Vocabularies keep every term.
+ALL_TERMS = 2**31 - 1
+
+
 # ---- salary from role, level, category and skills ---------------------------------------
 
 
 def salary_prediction(
     clean: DataFrame,
-    min_skill_postings: int = 5,
     reg_params=(0.01, 0.1, 1.0, 10.0, 100.0),
-    clip_quantiles=(0.01, 0.99),
     folds: int = 3,
     seed: int = 7,
 ) -> DataFrame:
@@ -53,11 +55,10 @@ def salary_prediction(
 
     Features: one-hot role, level and category, plus the posting's skills as
     a bag of words. The feature pipeline is fitted once on the training
-    postings; a linear regression (one pass over the data with the normal
-    equations) is then tuned for its L2 penalty by k-fold cross-validation. Labels
-    are clipped to the 1st-99th percentile of the training salaries and the
-    model is fitted on their logarithm, so that the right-skewed salaries and
-    a few extreme ones cannot drag the fit.
+    postings; a linear regression is then tuned for its L2 penalty by k-fold
+    cross-validation. It is fitted on the logarithm of the salaries with a Huber
+    loss, so that the right-skewed salaries and a few extreme ones cannot drag
+    the fit.
     """
     rows = clean.select("uuid", "role", "position", "categories", "skills", "salary_midpoint").dropDuplicates(
         ["uuid", "role"]
@@ -74,15 +75,13 @@ def salary_prediction(
             handleInvalid="keep",
         )
     )
-    stages.append(CountVectorizer(inputCol="skills", outputCol="skill_bag", minDF=float(min_skill_postings), binary=True))
+    stages.append(CountVectorizer(inputCol="skills", outputCol="skill_bag", vocabSize=ALL_TERMS, binary=True))
     stages.append(VectorAssembler(inputCols=["role_oh", "position_oh", "categories_oh", "skill_bag"], outputCol="features"))
     features = Pipeline(stages=stages).fit(train)
-    lo, hi = train.approxQuantile("salary_midpoint", list(clip_quantiles), 0.001)
-    clipped = F.least(F.greatest(F.col("salary_midpoint").cast("double"), F.lit(float(lo))), F.lit(float(hi)))
-    label = F.log(F.greatest(clipped, F.lit(1.0)))
+    label = F.log(F.greatest(F.col("salary_midpoint").cast("double"), F.lit(1.0)))
     shared_dir(clean.sparkSession)
     fit_rows = features.transform(train).select("features", label.alias("label")).checkpoint(eager=True)
-    lr = LinearRegression(featuresCol="features", labelCol="label", solver="auto", elasticNetParam=0.0)
+    lr = LinearRegression(featuresCol="features", labelCol="label", solver="l-bfgs", loss="huber", elasticNetParam=0.0)
     grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).build()
     tuner = CrossValidator(
         estimator=lr,
@@ -161,7 +160,7 @@ def title_role_classifier(dictionary: DataFrame, min_titles_per_role: int = 1) -
     features = Pipeline(
         stages=[
             RegexTokenizer(inputCol="title", outputCol="words", pattern="[^A-Za-z0-9+#&]+", toLowercase=True),
-            CountVectorizer(inputCol="words", outputCol="tf"),
+            CountVectorizer(inputCol="words", outputCol="tf", vocabSize=ALL_TERMS),
             IDF(inputCol="tf", outputCol="features"),
         ]
     ).fit(train)

@@ -24,11 +24,13 @@ def role_skill_freq(clean: DataFrame) -> DataFrame:
 def ranked_skills(freq: DataFrame, k: int = params.TOP_SKILLS) -> DataFrame:
     """The ``k`` best skills per role: frequency descending, then name.
 
+    Items without a name take no rank.
+
     The ranking window works on per-(role, skill) counts, one row per
     distinct skill of a role, and Spark limits each group before the shuffle.
     """
     w = Window.partitionBy("role").orderBy(F.desc("freq"), F.asc("skill"))
-    return freq.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return freq.where(F.col("skill").isNotNull()).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
 def top_skills(freq: DataFrame, k: int = params.TOP_SKILLS) -> DataFrame:

@@ -370,14 +370,15 @@ def full_refresh(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
 
 
 def export_report_csv(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    """Write the timeframe report as one CSV file; returns its numbered lines."""
+    """Write the timeframe report as one CSV file; returns the file's numbered lines."""
     ws = _workspace(spark, "export_report_csv")
     clean = shared_clean_rows(spark, data_dir)
     tf = periods.timeframe_stats(clean, as_of)
     combined = reports.combined_output(tf, skills.top_skills(skills.role_skill_freq(clean)))
     lines = exports.report_lines(combined, tf)
-    csv_text.write_single_text(lines, f"{ws.exports_root}/report", "line_no")
-    return lines
+    path = f"{ws.exports_root}/report"
+    csv_text.write_single_text(lines, path, "line_no")
+    return csv_text.read_text_lines(spark, path)
 
 
 def export_master_csv(spark: SparkSession, data_dir: str) -> DataFrame:

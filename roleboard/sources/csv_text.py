@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roleboard.operators.ordering import global_row_number
+
 EXACT_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -75,3 +77,9 @@ def read_exact_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFr
 def write_single_text(lines: DataFrame, path: str, order_col: str) -> None:
     """Write the ``line`` column as one text file, in ``order_col`` order."""
     lines.repartition(1).sortWithinPartitions(order_col).select("line").write.mode("errorifexists").text(path)
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(line_no, line) of a file written by :func:`write_single_text`."""
+    lines = spark.read.text(path).select(F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line"))
+    return global_row_number(lines, [F.asc("_at")], "_pos").select(F.col("_pos").cast("int").alias("line_no"), "line")

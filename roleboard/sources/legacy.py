@@ -21,7 +21,7 @@ def null_token(c: Column, tokens=params.NULL_TOKENS) -> Column:
 
 def whole_number_text(c: Column) -> Column:
     """Decimal text with an optional all-zero fraction as BIGINT, else null."""
-    return F.when(c.rlike(r"^[+-]?[0-9]+(\.0+)?$"), F.regexp_extract(c, r"^([+-]?[0-9]+)", 1).try_cast("long"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+(\.0+)?\z"), F.regexp_extract(c, r"^([+-]?[0-9]+)", 1).try_cast("long"))
 
 
 def parse_list_text(c: Column) -> Column:

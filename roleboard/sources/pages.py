@@ -66,6 +66,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     de-duplicating shuffle, so the shuffle carries the compact parsed form and every later
     step (scan, gate, flatten) reuses it instead of parsing again.
     """
+    # An object that repeats a key still is an object; its last value counts.
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = pages.select("run_id", "page", "status", results_of(F.col("body")).alias("results"))
     d = parsed.dropDuplicates(["run_id", "page"])
     r = F.col("results")

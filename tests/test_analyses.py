@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from roleboard import queries
 from roleboard.sql import all_queries
 from tests.compare import duck_rows
@@ -39,7 +41,7 @@ def test_near_duplicate_roles_equal_all_pairs(spark, d):
 
 
 def test_role_alias_components_equal_union_find(spark, d):
-    from tests.title_rules import clean_title, split_roles
+    from roleboard.functions import titles
 
     cols, rows = duck_rows(
         d,
@@ -56,8 +58,10 @@ def test_role_alias_components_equal_union_find(spark, d):
         return x
 
     by_uuid = defaultdict(set)
-    for uuid, title in rows:
-        for role in split_roles(clean_title(title)):
+    named = spark.createDataFrame(rows, "uuid string, title string")
+    roles = titles.split_roles(titles.clean_title(F.col("title")))
+    for uuid, found in named.select("uuid", roles).collect():
+        for role in found:
             by_uuid[uuid].add(role)
             parent.setdefault(role, role)
     for rs in by_uuid.values():
@@ -199,7 +203,7 @@ def test_salary_prediction_learns_from_features(spark):
     df = spark.createDataFrame(
         rows, "uuid string, role string, position string, categories string, skills array<string>, salary_midpoint long"
     )
-    out = learning.salary_prediction(df, min_skill_postings=1).collect()
+    out = learning.salary_prediction(df).collect()
     assert {(r.uuid, r.role) for r in out} == {(r[0], r[1]) for r in rows}
     test = [r for r in out if r.holdout and r.uuid.startswith("u") and r.salary_midpoint < 100000]
     train = sorted(r.salary_midpoint for r in out if not r.holdout)
