@@ -17,6 +17,9 @@ from roleboard.llm.store import keep
 from roleboard.llm.toxicity import score_toxicity, train
 from roleboard.sources.tables import read_table
 
+#: Words whose ids a worker keeps: fewer than by default, as workers still hold memory of the stages before.
+CACHED_WORDS = 250_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is under one half; the score is learned from all labels."""
@@ -48,7 +51,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All tokens that are left, in sequences of at most 2048."""
-    return pack(docs.withColumn("prompt_tokens", F.lit(0)), tokenizer_file())
+    return pack(docs.withColumn("prompt_tokens", F.lit(0)), tokenizer_file(), cached_words=CACHED_WORDS)
 
 
 STAGES = [

@@ -55,6 +55,7 @@ class WordIds:
         size = self.tokenizer.get_vocab_size()
         self.last = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
         self.known: dict[str, bytes] = {}
+        self.most = CACHED_WORDS
 
     @classmethod
     def open(cls, path: str) -> WordIds:
@@ -76,7 +77,7 @@ class WordIds:
                 self.known.update(zip(group, self._encode(group), strict=True))
 
     def of(self, words: list[str]) -> list[bytes]:
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > self.most:
             self.known = {}
         new = [w for w in words if w not in self.known]
         letters, split, other = set(), [], []
@@ -159,7 +160,8 @@ class Packer:
 _SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def pack(examples: DataFrame, tokenizer: str, length: int = LENGTH, segments: int = SEGMENTS, loss: int = LENGTH) -> DataFrame:
+def pack(examples: DataFrame, tokenizer: str, length: int = LENGTH, segments: int = SEGMENTS, loss: int = LENGTH,
+         cached_words: int = CACHED_WORDS) -> DataFrame:
     """Pieces of ``examples`` (doc_id, text, prompt_tokens) with their place in a sequence.
 
     ``ids`` holds a piece's ids as little-endian unsigned 32-bit numbers.
@@ -167,6 +169,7 @@ def pack(examples: DataFrame, tokenizer: str, length: int = LENGTH, segments: in
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, packer = WordIds.open(tokenizer), Packer(length, segments, loss)
+        words.most = cached_words
         sequence = TaskContext.get().partitionId() << 32
         held: dict[int, tuple[int | None, np.ndarray]] = {}
         number = 0
