@@ -37,7 +37,7 @@ def job_months(clean: DataFrame) -> DataFrame:
         "categories", "updatedAt", "newPostingDate", "skills", "scrape_date", "title_clean",
     ]
     return with_month(clean).select(
-        *order,
+        *[c for c in order if c in clean.columns],
         F.col("salary_midpoint").cast("double").alias("salary_midpoint"),
         "role",
         month_text(F.col("_month")).alias("active_month"),

@@ -92,15 +92,22 @@ def versions(master: DataFrame, batches: DataFrame) -> DataFrame:
     return both.dropDuplicates(["uuid", *ARRIVAL])
 
 
-def upsert(master: DataFrame, batches: DataFrame) -> DataFrame:
+def upsert(master: DataFrame, batches: DataFrame, columns=params.MASTER_COLUMNS, presence=()) -> DataFrame:
     """New master: per posting the valid version that arrived last.
 
     Idempotent (replaying batches changes nothing), independent of the order
     in which batches are merged, and no posting of the old master disappears.
+
+    A report names the ``columns`` it uses, so that only those and the keys are
+    read and shuffled. Those also in ``presence`` become true, or stay null.
     """
-    cols = list(params.MASTER_COLUMNS)
-    both = master.select(*cols).unionByName(validate(batches).select(*cols))
-    return latest_per_key(both)
+    used = {"uuid", *ARRIVAL, *columns}
+    slim = [
+        F.when(F.col(c).isNotNull(), F.lit(True)).alias(c) if c in presence else F.col(c)
+        for c in params.MASTER_COLUMNS
+        if c in used
+    ]
+    return latest_per_key(master.select(*slim).unionByName(validate(batches).select(*slim)))
 
 
 SEQ_BLOCK = 4096

@@ -71,8 +71,8 @@ def register_catalog(ws: Workspace, version: int) -> None:
 
 
 def build_layers_job(ws: Workspace, clean: DataFrame, as_of=params.DEFAULT_AS_OF, register: bool = True) -> int:
-    """Build the seven report tables from clean rows, commit them together,
-    register them in the catalog and export the timeframe report as CSV."""
+    """Build the seven report tables from clean rows, export the timeframe report
+    as CSV, commit all of them together and register the tables in the catalog."""
     spark = ws.spark
     taken = [int(n.split("=", 1)[1]) for n in list_children(spark, ws.layers_root) if n.startswith("version=")]
     v = max(taken, default=0) + 1
@@ -89,10 +89,10 @@ def build_layers_job(ws: Workspace, clean: DataFrame, as_of=params.DEFAULT_AS_OF
     tf = write(periods.timeframe_stats_from_months(months, as_of), "silver", "timeframe_table")
     combined = write(reports.combined_output(tf, top5), "gold", "combined_output")
     write(reports.monthly_output(periods.monthly_stats_from_months(months), top5), "gold", "monthly_output")
+    export_report(ws, combined, tf, v)
     touch(spark, f"{ws.layers_root}/version={v:06d}/_COMMITTED")
     if register:
         register_catalog(ws, v)
-    export_report(ws, combined, tf, v)
     return v
 
 

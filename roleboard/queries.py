@@ -38,9 +38,11 @@ AS_OF = params.DEFAULT_AS_OF
 # ---- master -----------------------------------------------------------------
 
 
-def current_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_master(spark: SparkSession, data_dir: str, columns=params.MASTER_COLUMNS, presence=()) -> DataFrame:
     """The master after folding all batches into the old master (not written)."""
-    return versions.upsert(tables.posting_master(spark, data_dir), tables.posting_batches(spark, data_dir))
+    return versions.upsert(
+        tables.posting_master(spark, data_dir), tables.posting_batches(spark, data_dir), columns, presence
+    )
 
 
 def validate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,29 +96,38 @@ def late_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- cleaning -----------------------------------------------------------------
 
 
-def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean rows of the current master (not written)."""
-    return cleaning.clean_rows(current_master(spark, data_dir))
+# Columns of clean rows that only some reports use.
+OPTIONAL = ("employmentType", "categories", "updatedAt", "skills")
+
+
+def clean_rows(spark: SparkSession, data_dir: str, used=OPTIONAL) -> DataFrame:
+    """Clean rows of the current master (not written), with the optional columns in ``used``.
+
+    Of the other optional columns the upsert only carries whether they are missing.
+    """
+    unused = [c for c in OPTIONAL if c not in used]
+    master = current_master(spark, data_dir, params.POSTING_COLUMNS, presence=unused)
+    return cleaning.clean_rows(master).drop(*unused)
 
 
 def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean display title of every master posting."""
-    return cleaning.with_titles(current_master(spark, data_dir)).select("uuid", "title", "title_clean")
+    return cleaning.with_titles(current_master(spark, data_dir, ["title"])).select("uuid", "title", "title_clean")
 
 
 def split_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Role names of every master posting."""
-    return cleaning.with_titles(current_master(spark, data_dir)).select("uuid", "title_clean", "roles")
+    return cleaning.with_titles(current_master(spark, data_dir, ["title"])).select("uuid", "title_clean", "roles")
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posting and scrape days and months of every master posting."""
-    return cleaning.parsed_dates(current_master(spark, data_dir))
+    return cleaning.parsed_dates(current_master(spark, data_dir, ["newPostingDate", "scrape_date"]))
 
 
 def entry_level_by_midpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry-level master postings ranked by salary midpoint, highest first."""
-    m = cleaning.entry_level_midpoints(current_master(spark, data_dir))
+    m = cleaning.entry_level_midpoints(current_master(spark, data_dir, ["position", "salary_minimum", "salary_maximum"]))
     return global_row_number(m, [F.desc_nulls_last("salary_midpoint"), F.asc("uuid")], "row_pos")
 
 
@@ -127,17 +138,17 @@ def clean_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_role_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw titles with their clean title, roles and usage."""
-    return cleaning.title_dictionary(current_master(spark, data_dir))
+    return cleaning.title_dictionary(current_master(spark, data_dir, ["title"]))
 
 
 def role_counts_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct postings per position level and role."""
-    return cleaning.role_counts_by_level(current_master(spark, data_dir))
+    return cleaning.role_counts_by_level(current_master(spark, data_dir, ["position", "title"]))
 
 
 def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings that look like the same job posted under different ids."""
-    return reports.repost_groups(cleaning.with_titles(current_master(spark, data_dir)))
+    return reports.repost_groups(cleaning.with_titles(current_master(spark, data_dir, ["title", "salary_minimum", "salary_maximum", "categories", "skills"])))
 
 
 # ---- skills and periods ---------------------------------------------------------------
@@ -145,17 +156,17 @@ def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def role_skill_freq(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each skill is listed per role."""
-    return skills.role_skill_freq(clean_rows(spark, data_dir))
+    return skills.role_skill_freq(clean_rows(spark, data_dir, used=("skills",)))
 
 
 def top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each role's five most listed skills as one text."""
-    return skills.top_skills(skills.role_skill_freq(clean_rows(spark, data_dir)))
+    return skills.top_skills(skills.role_skill_freq(clean_rows(spark, data_dir, used=("skills",))))
 
 
 def rank_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each role's five best-ranked skills as rows, with their counts."""
-    ranked = skills.ranked_skills(skills.role_skill_freq(clean_rows(spark, data_dir)))
+    ranked = skills.ranked_skills(skills.role_skill_freq(clean_rows(spark, data_dir, used=("skills",))))
     return ranked.select("role", F.col("rank").cast("int").alias("rank"), "skill", "freq")
 
 
@@ -166,20 +177,22 @@ def job_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timeframe_stats(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Mean, median and count per timeframe and role."""
-    return periods.timeframe_stats(clean_rows(spark, data_dir), as_of)
+    return periods.timeframe_stats(clean_rows(spark, data_dir, used=()), as_of)
 
 
 def monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and count per active month and role."""
-    return periods.monthly_stats(clean_rows(spark, data_dir))
+    return periods.monthly_stats(clean_rows(spark, data_dir, used=()))
 
 
-def shared_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_clean_rows(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     """Clean rows checkpointed to the shared folder, for reports that read
     them in more than one branch (statistics and top skills), so the upsert
-    and the title chain run once instead of once per branch."""
+    and the title chain run once instead of once per branch. Only what the
+    reports read is stored; a caller names ``more`` columns."""
     shared_dir(spark)
-    return clean_rows(spark, data_dir).checkpoint(eager=True)
+    columns = ["uuid", "role", "salary_midpoint", "newPostingDate", "scrape_date", "skills", *more]
+    return clean_rows(spark, data_dir, used=("skills", *more)).select(*columns).checkpoint(eager=True)
 
 
 def combined_frames(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
@@ -217,62 +230,62 @@ def role_timeframe_pivot(spark: SparkSession, data_dir: str, as_of=AS_OF) -> Dat
 
 def monthly_role_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-over-month change of mean salary per role."""
-    return reports.monthly_role_trend(periods.monthly_stats(clean_rows(spark, data_dir)))
+    return reports.monthly_role_trend(periods.monthly_stats(clean_rows(spark, data_dir, used=())))
 
 
 def skill_demand_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct postings per month asking for each skill."""
-    return reports.skill_demand_by_month(periods.job_months(clean_rows(spark, data_dir)))
+    return reports.skill_demand_by_month(periods.job_months(clean_rows(spark, data_dir, used=("skills",))))
 
 
 def active_postings_as_of(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Postings per role live on a given day."""
-    return reports.active_postings(clean_rows(spark, data_dir), as_of)
+    return reports.active_postings(clean_rows(spark, data_dir, used=()), as_of)
 
 
 def posting_lifetime_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days postings stayed visible, per role."""
-    return reports.posting_lifetime(clean_rows(spark, data_dir))
+    return reports.posting_lifetime(clean_rows(spark, data_dir, used=()))
 
 
 def salary_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary level and postings per job category."""
-    return reports.salary_by_category(clean_rows(spark, data_dir))
+    return reports.salary_by_category(clean_rows(spark, data_dir, used=("categories",)))
 
 
 def category_role_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each role within its category."""
-    return reports.category_role_share(clean_rows(spark, data_dir))
+    return reports.category_role_share(clean_rows(spark, data_dir, used=("categories",)))
 
 
 def employment_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct postings per role and employment type."""
-    return reports.employment_type_mix(clean_rows(spark, data_dir))
+    return reports.employment_type_mix(clean_rows(spark, data_dir, used=("employmentType",)))
 
 
 def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings paid far from their role's median."""
-    return reports.salary_outliers(clean_rows(spark, data_dir))
+    return reports.salary_outliers(clean_rows(spark, data_dir, used=()))
 
 
 def skill_trend_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-over-month change of each skill's share of a role's postings."""
-    return trends.skill_trend_by_role(clean_rows(spark, data_dir))
+    return trends.skill_trend_by_role(clean_rows(spark, data_dir, used=("skills",)))
 
 
 def level_salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary quartiles per position level and active month."""
-    return trends.level_salary_bands(clean_rows(spark, data_dir))
+    return trends.level_salary_bands(clean_rows(spark, data_dir, used=()))
 
 
 def skill_salary_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median pay of a role's postings listing each skill against the role's median."""
-    return reports.skill_salary_premium(clean_rows(spark, data_dir))
+    return reports.skill_salary_premium(clean_rows(spark, data_dir, used=("skills",)))
 
 
 def skill_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skill pairs asked for together by at least 20 postings."""
-    return skills.skill_cooccurrence(clean_rows(spark, data_dir))
+    return skills.skill_cooccurrence(clean_rows(spark, data_dir, used=("skills",)))
 
 
 # ---- landed pages and ingest ------------------------------------------------------------
@@ -394,17 +407,17 @@ def export_master_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_timeframe_stats(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Timeframe statistics with sketch-based median and posting count."""
-    return approx.approx_timeframe_stats(clean_rows(spark, data_dir), as_of)
+    return approx.approx_timeframe_stats(clean_rows(spark, data_dir, used=()), as_of)
 
 
 def approx_monthly_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based distinct postings per active month and role."""
-    return approx.approx_monthly_postings(periods.job_months(clean_rows(spark, data_dir)))
+    return approx.approx_monthly_postings(periods.job_months(clean_rows(spark, data_dir, used=())))
 
 
 def approx_top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each role's top skills from one frequent-items sketch per role."""
-    return approx.approx_top_skills(clean_rows(spark, data_dir))
+    return approx.approx_top_skills(clean_rows(spark, data_dir, used=("skills",)))
 
 
 # ---- graphs ------------------------------------------------------------------------------------
@@ -423,7 +436,7 @@ def skill_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of role names with nearly the same words."""
-    return graphs.near_duplicate_roles(clean_rows(spark, data_dir).select("role"))
+    return graphs.near_duplicate_roles(clean_rows(spark, data_dir, used=()).select("role"))
 
 
 # ---- learned models ------------------------------------------------------------------------------
@@ -431,7 +444,7 @@ def near_duplicate_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted salary midpoint of every clean posting and role."""
-    return learning.salary_prediction(shared_clean_rows(spark, data_dir))
+    return learning.salary_prediction(shared_clean_rows(spark, data_dir, "position", "categories"))
 
 
 def role_skill_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,7 +454,7 @@ def role_skill_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_role_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roles suggested for titles the cleaning rules reject."""
-    return learning.title_role_classifier(cleaning.title_dictionary(current_master(spark, data_dir)))
+    return learning.title_role_classifier(cleaning.title_dictionary(current_master(spark, data_dir, ["title"])))
 
 
 # ---- streams -----------------------------------------------------------------------------------

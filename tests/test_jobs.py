@@ -403,3 +403,27 @@ def test_version_neighbours_across_seq_blocks(spark):
     for here, nxt in zip(order, order[1:] + [(None, None)]):
         assert got[("h",) + here] == nxt
     assert got[("q", 2, 8)] == (None, None)
+
+
+def test_live_reposted_and_stale_postings(spark):
+    # Postings made up for the test.
+    live = {r.role: r.live_postings for r in reports.active_postings(_clean(spark), "2024-02-20").collect()}
+    assert live == {"Analyst": 2}
+    titled = spark.createDataFrame(
+        [("a", "Clerk", 1, 2, "Cat", ["SQL", "Excel"]), ("b", "Clerk", 1, 2, "Cat", ["Excel", "SQL", "SQL"]),
+         ("c", "Clerk", 1, 3, "Cat", ["SQL", "Excel"])],
+        "uuid string, title_clean string, salary_minimum long, salary_maximum long, categories string, skills array<string>")
+    assert [(r.postings, list(r.uuids)) for r in reports.repost_groups(titled).collect()] == [(2, ["a", "b"])]
+    early, late = "2024-01-02_09-00-00", "2024-01-05_09-00-00"
+    rows = [(*_row(u, 1, 2, b, 1)[:11], stamp, b, 1) for u, b, stamp in
+            [("x", 1, late), ("x", 2, early), ("y", 1, early), ("y", 2, late)]]
+    df = spark.createDataFrame(rows, schemas.MASTER)
+    got = versions.stale_overwrites(df.where("batch_id = 1"), df.where("batch_id = 2")).collect()
+    assert [tuple(r) for r in got] == [("x", 2, early, late)]
+
+
+def test_reports_read_only_their_columns(spark, sf001):
+    from roleboard import queries
+
+    plan = queries.parse_dates(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "newPostingDate" in plan and "title" not in plan and "skills" not in plan
