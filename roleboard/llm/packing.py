@@ -33,8 +33,10 @@ LENGTH = 2048
 #: Most segments in a sequence: attention masks of trainers have a fixed number of places.
 SEGMENTS = 256
 END_ID = 1
-#: Words whose ids a worker keeps between batches and tasks.
+#: Words whose ids a worker keeps between the batches of a task.
 CACHED_WORDS = 1_000_000
+#: Text that is tokenised at a time: the arrays of its ids take many times as much memory.
+STEP_BYTES = 2 << 20
 _ENDING = ".,;:!?"
 
 
@@ -188,7 +190,7 @@ def pack(examples: DataFrame, tokenizer: str, length: int = LENGTH, segments: in
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             return pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], k) for i, k in enumerate(kinds)], names=names)
 
-        for batch in slices(batches):
+        for batch in slices(batches, size=STEP_BYTES):
             ids, at = words.of_texts(batch.column("text"))
             sizes, prompts = np.diff(at), batch.column("prompt_tokens").to_numpy()
             doc = number + np.arange(len(sizes))
@@ -197,6 +199,7 @@ def pack(examples: DataFrame, tokenizer: str, length: int = LENGTH, segments: in
             held.update(zip(doc.tolist(), zip(batch.column("doc_id").to_pylist(), np.split(ids, at[1:-1]), strict=True), strict=True))
             yield emit(np.stack([doc, np.zeros_like(doc), sizes, np.minimum(prompts, sizes)], axis=1), last=False)
         yield emit(np.zeros((0, 4), dtype=np.int64), last=True)
+        words.known = {}
 
     return examples.select(F.col("doc_id").cast("long"), "text", F.col("prompt_tokens").cast("long")).mapInArrow(run, _SCHEMA)
 

@@ -120,7 +120,8 @@ def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1
 
 def fit(toxic: list[str], ordinary: list[str], toxic_share: float) -> Detector:
     """``toxic_share``: how common toxic documents are outside this sample."""
-    groups = [[_words(t.encode()) for t in texts] for texts in (toxic, ordinary)]
+    same: dict[bytes, bytes] = {}  # one object for each different word, as the sample repeats most of them
+    groups = [[[same.setdefault(w, w) for w in _words(t.encode())] for t in texts] for texts in (toxic, ordinary)]
     thin = [_thin_copies(g) for g in groups]
     wording = b"".join(reversed(_toxic_wording(*thin)))
     plain, size = [], 0

@@ -7,6 +7,7 @@ hash. Memory follows the slice that is being worked on, not the partition.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -118,12 +119,21 @@ def hash_windows(words: np.ndarray, size: int) -> np.ndarray:
     return mix((sums[size:] - sums[:n]) * inverse[:n])
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about SLICE_BYTES of text, and whole texts."""
+def release_memory() -> None:
+    """Give freed memory back to the system: workers live on after a task, next to those of later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size`` bytes of text, and whole texts."""
     for batch in batches:
         _, at = column_bytes(batch.column(column))
         i = 0
         while i < batch.num_rows:
-            j = max(i + 1, int(np.searchsorted(at, at[i] + SLICE_BYTES, side="right")) - 1)
+            j = max(i + 1, int(np.searchsorted(at, at[i] + size, side="right")) - 1)
             yield batch.slice(i, j - i)
             i = j
+    release_memory()
