@@ -43,6 +43,11 @@ TRAINERS = 32
 ROUNDS = 2
 RATE = 0.2
 BATCH = 1 << 15
+#: Tokens whose class scores are computed together.
+STEP = 1 << 11
+SCORE_LIMIT = 40
+#: Buckets with so many rows in a batch are summed on their own.
+MANY_ROWS = 16
 END = np.uint64(0x656E642D74657874)
 
 
@@ -122,15 +127,45 @@ def vocabulary(counts: DataFrame) -> Vocabulary | None:
     return Vocabulary(words[by_hash], n[by_hash], classes[by_hash], total, distinct, inside)
 
 
-def _class_weights(weights: np.ndarray, bias: np.ndarray, buckets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """For each token the exponentials of its class scores, and their sums."""
-    z = weights[0][buckets[0]]
-    z += bias
-    for j in range(1, FEATURES):
-        z += weights[j][buckets[j]]
-    z -= z.max(axis=1, keepdims=True)
-    np.exp(z, out=z)
-    return z, z.sum(axis=1)
+def _class_weights(weights: np.ndarray, bias: np.ndarray, buckets: list[np.ndarray], out: np.ndarray) -> np.ndarray:
+    """Put the exponentials of each token's class scores into ``out``; returns their sums.
+
+    Few tokens at a time, so that they stay in the processor's cache. Scores are held
+    within SCORE_LIMIT, far beyond what training reaches, so that no exponential overflows.
+    """
+    sums = np.empty(len(out), dtype=np.float32)
+    one = np.ones(CLASSES, dtype=np.float32)
+    for i in range(0, len(out), STEP):
+        z = out[i : i + STEP]
+        np.add(weights[0].take(buckets[0][i : i + STEP], axis=0), bias, out=z)
+        for j in range(1, FEATURES):
+            z += weights[j].take(buckets[j][i : i + STEP], axis=0)
+        np.clip(z, -SCORE_LIMIT, SCORE_LIMIT, out=z)
+        np.exp(z, out=z)
+        np.matmul(z, one, out=sums[i : i + STEP])
+    return sums
+
+
+def _sum_by_bucket(errors: np.ndarray, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that occur, and the sum of the rows of ``errors`` in each.
+
+    The k-th rows of all buckets are added at once; buckets with many rows go one by one.
+    """
+    order = np.argsort(bucket, kind="stable")
+    first = np.flatnonzero(np.diff(bucket[order].astype(np.int64), prepend=-1))
+    size = np.diff(first, append=len(order))
+    largest = np.argsort(-size, kind="stable")
+    first, size = first[largest], size[largest]
+    out = errors.take(order[first], axis=0)
+    many = int(np.searchsorted(-size, -MANY_ROWS, side="right"))
+    for i in range(many):
+        errors.take(order[first[i] : first[i] + size[i]], axis=0).sum(axis=0, out=out[i])
+    for k in range(1, MANY_ROWS):
+        longer = int(np.searchsorted(-size, -k))
+        if longer <= many:
+            break
+        out[many:longer] += errors.take(order[first[many:longer] + k], axis=0)
+    return bucket[order[first]], out
 
 
 def train(documents: DataFrame, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -144,23 +179,25 @@ def train(documents: DataFrame, words: Vocabulary) -> tuple[np.ndarray, np.ndarr
     def descend(batches: Iterator[pa.RecordBatch], start) -> Iterator[pa.RecordBatch]:
         w = start.value.copy()
         squares = np.full_like(w, 1e-2)
+        room = np.empty((BATCH, CLASSES), dtype=np.float32)
         seen = 0
         for batch in slices(batches):
             hashes, at = tokens(batch.column("text"))
             target, buckets = known.value.find(hashes)[1], contexts(hashes, at)
             for i in range(0, len(hashes), BATCH):
                 b = [x[i : i + BATCH] for x in buckets]
-                error, total = _class_weights(w, bias, b)
+                error = room[: len(b[0])]
+                total = _class_weights(w, bias, b, error)
                 error /= total[:, None]
                 error[np.arange(len(error)), target[i : i + BATCH]] -= 1
                 for j in range(FEATURES):
-                    order = np.argsort(b[j], kind="stable")
-                    rows = b[j][order]
-                    first = np.flatnonzero(np.diff(rows, prepend=rows[0] + np.uint16(1)))
-                    gradient = np.add.reduceat(error[order], first, axis=0)
-                    rows = rows[first]
-                    squares[j, rows] += gradient**2
-                    w[j, rows] -= RATE * gradient / np.sqrt(squares[j, rows])
+                    rows, gradient = _sum_by_bucket(error, b[j])
+                    scale = squares[j].take(rows, axis=0)
+                    scale += gradient * gradient
+                    squares[j][rows] = scale
+                    gradient *= RATE
+                    gradient /= np.sqrt(scale, out=scale)
+                    w[j][rows] -= gradient
             seen += len(hashes)
         if seen:
             for k in range(16):
@@ -205,15 +242,16 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, weights, bias = model.value
         inside = np.log10(np.maximum(known.class_sizes, 1))
+        room = np.empty((BATCH, CLASSES), dtype=np.float32)
         for batch in slices(batches):
             hashes, at = tokens(batch.column("text"))
             count, cls = known.find(hashes)
             buckets = contexts(hashes, at)
             share = np.empty(len(hashes))
             for i in range(0, len(hashes), BATCH):
-                each, total = _class_weights(weights, bias, [x[i : i + BATCH] for x in buckets])
-                chosen = np.maximum(each[np.arange(len(each)), cls[i : i + BATCH]], np.finfo(np.float32).tiny)
-                share[i : i + BATCH] = np.log(chosen / total)
+                each = room[: len(hashes) - i]
+                total = _class_weights(weights, bias, [x[i : i + BATCH] for x in buckets], each)
+                share[i : i + BATCH] = np.log(each[np.arange(len(each)), cls[i : i + BATCH]] / total)
             # A rare word's count follows by join; here it adds the logarithm of one.
             own = np.log10(np.maximum(count, 0) + 1.0)
             rare = np.flatnonzero(count < 0)
