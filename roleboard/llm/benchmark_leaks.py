@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roleboard.llm.words import column_bytes, find_words, hash_windows, hash_words, slices
+from roleboard.llm.words import bound_batches, column_bytes, find_words, hash_windows, hash_words, slices
 from roleboard.sources.tables import read_table
 
 WINDOW = 10
@@ -121,6 +121,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 found = _windows(part.column("text"), size)
                 yield _rows(part.column("id"), size, found, np.arange(len(found[0])))
 
+    bound_batches(documents.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").mapInArrow(item_windows, _ROWS)
     places = items.select("size", F.shiftrightunsigned("window", 64 - MAP_BITS).alias("place")).distinct()
     sizes: set[int] = set()

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roleboard.llm.store import keep
-from roleboard.llm.words import column_bytes, find_words, hash_words, mix, slices
+from roleboard.llm.words import bound_batches, column_bytes, find_words, hash_words, mix, slices
 from roleboard.sources.tables import read_table
 
 CLASSES = 64
@@ -227,6 +227,7 @@ _SCORED = "doc_id long, text_key long, n_tokens long, n_known long, base double,
 def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): token counts and both scores, learned where ``training`` holds."""
     spark = documents.sparkSession
+    bound_batches(spark)
     learned = documents.where(training)
     counts = keep(count_words(learned), "word-counts")
     words = vocabulary(counts)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roleboard.llm.words import column_bytes, slices
+from roleboard.llm.words import bound_batches, column_bytes, slices
 from roleboard.sources.tables import read_table
 
 #: Short phrases that name a licence wherever they stand.
@@ -139,6 +139,7 @@ def find_licences(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array([r[i] for r in found], k) for i, k in enumerate(kinds))], names=["doc_id", *names])
 
+    bound_batches(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double")
 

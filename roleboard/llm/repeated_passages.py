@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from roleboard.llm.repeats import count_repeats, sketch_bits
 from roleboard.llm.store import keep
-from roleboard.llm.words import column_bytes, find_words, hash_windows, hash_words, slices
+from roleboard.llm.words import bound_batches, column_bytes, find_words, hash_windows, hash_words, slices
 from roleboard.sources.tables import read_table
 
 WINDOW = 20
@@ -114,6 +114,7 @@ def _suspects(documents: DataFrame, levels) -> DataFrame:
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """``documents`` (doc_id, text and any others) with n_words, n_removed and kept, the words that stay joined by one space."""
     spark = documents.sparkSession
+    bound_batches(spark)
     own = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     texts = documents.select(own.alias("_d")).select("_d.*")
     levels = spark.sparkContext.broadcast(count_repeats(texts, _representatives, sketch_bits(texts, 0.03)))

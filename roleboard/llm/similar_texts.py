@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from roleboard.llm.repeats import Levels, count_repeats, sketch_bits
 from roleboard.llm.store import components, keep
-from roleboard.llm.words import column_bytes, find_words, hash_windows, hash_words, mix, slices
+from roleboard.llm.words import bound_batches, column_bytes, find_words, hash_windows, hash_words, mix, slices
 from roleboard.sources.tables import read_table
 
 SHINGLE = 5
@@ -250,6 +250,7 @@ def _across(members: DataFrame) -> DataFrame:
 def link_similar(documents: DataFrame) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): n_shingles and component_id, the smallest linked doc_id."""
     spark = documents.sparkSession
+    bound_batches(spark)
     bits = sketch_bits(documents, 0.13, most=27)
     levels = spark.sparkContext.broadcast(count_repeats(documents, _all_keys, bits, (2, COMMON)))
     described = keep(_describe(documents, levels), "shingle-sets")

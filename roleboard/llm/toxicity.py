@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roleboard.llm.words import column_bytes, slices
+from roleboard.llm.words import bound_batches, column_bytes, slices
 from roleboard.sources.tables import read_table
 
 TOXIC_SAMPLE, ORDINARY_SAMPLE = 2_000, 8_000
@@ -159,6 +159,7 @@ def score_toxicity(documents: DataFrame, detector: Detector | float) -> DataFram
     """``documents`` with score (0 to 1)."""
     if isinstance(detector, float):
         return documents.withColumn("score", F.lit(detector))
+    bound_batches(documents.sparkSession)
     if "score" in documents.columns:
         documents = documents.drop("score")
 

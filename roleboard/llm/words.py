@@ -12,8 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 8 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 BLOCK_BYTES = 1 << 18
 
 # ASCII white space separates words; every other byte belongs to a word.
@@ -127,6 +129,16 @@ def release_memory() -> None:
         trim(0)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session send tasks' rows to Python in batches of at most SLICE_BYTES, and a row more.
+
+    Spark's own limit is many times as large, and a batch is held both by the executor and by its worker.
+    A limit that the session was given stays.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES))
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``size`` bytes of text, and whole texts."""
     for batch in batches:
