@@ -57,7 +57,7 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
         edge = first - d
         inside[edge[(edge >= 0) & (edge < len(inside))]] = False
     doubled = np.zeros(len(grams), dtype=bool)
-    for d in range(1, _SPREAD):
+    for d in range(1, _SPREAD + 1):
         doubled[:-d] |= grams[:-d] == grams[d:]
     window = np.flatnonzero(inside)
     return words, first, window, low[window], grams[doubled]
@@ -66,8 +66,9 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 def _representatives(batch: pa.RecordBatch) -> np.ndarray:
     """One key for each stretch of windows with the same representative.
 
-    A gram that recurs within a window's reach could stand for two equal windows
-    of one stretch, so it is counted as repeated at once.
+    Two equal windows of one stretch have a gram that recurs at most _SPREAD words
+    later, as every window between them holds it; so such a gram is counted as
+    repeated at once.
     """
     _, _, window, low, doubled = _windows(batch.column("text"))
     new = np.ones(len(low), dtype=bool)

@@ -76,8 +76,8 @@ def test_similar_texts_equal_all_pairs(documents, empty):
     assert similar_texts.link_similar(empty).count() == 0
 
 
-def test_repeated_passages_equal_a_plain_search(documents, empty):
-    words = [(-1 if i is None else i, (t or "").split()) for i, t, _ in ROWS]
+def _without_repeats(rows):
+    words = [(-1 if i is None else i, (t or "").split()) for i, t, _ in rows]
     first = {}
     for i, w in sorted(words):
         for j in range(len(w) - 19):
@@ -86,12 +86,22 @@ def test_repeated_passages_equal_a_plain_search(documents, empty):
     for i, w in words:
         gone = {k for j in range(len(w) - 19) if first[tuple(w[j : j + 20])] < (i, j) for k in range(j, j + 20)}
         want.add((i, len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone)))
+    return want
+
+
+def test_repeated_passages_equal_a_plain_search(documents, empty):
     got = repeated_passages.remove_repeats(documents)
     assert got.columns == ["doc_id", "text", "size", "n_words", "n_removed", "kept"]
-    assert {(-1 if r.doc_id is None else r.doc_id, r.n_words, r.n_removed, r.kept) for r in got.collect()} == want
+    assert {(-1 if r.doc_id is None else r.doc_id, r.n_words, r.n_removed, r.kept) for r in got.collect()} == _without_repeats(ROWS)
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_lines_repeated_within_one_document_are_cut(spark):
+    rows = [(100 * n + times, " ".join([f"w{n}x{times}x{k}" for k in range(n)] * times), "") for n in range(1, 21) for times in (2, 3, 4, 25)]
+    got = repeated_passages.remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.doc_id, r.n_words, r.n_removed, r.kept) for r in got} == _without_repeats(rows)
+
+
 def test_shards_are_even_and_numbered_without_gaps(documents, empty):
     got = shards.shard_documents(documents.drop("size"), 4).collect()
     assert len(got) == len(ROWS)
