@@ -5,7 +5,11 @@ after a number turn into typed placeholders; other words stay, without case and
 punctuation. Windows of ten template words are matched by hash. A match counts if
 its slots are consistent over the whole passage: wherever the question repeats a
 value, the document repeats its own. Windows that are mostly placeholders prove
-nothing and are left out on both sides.
+nothing with other values.
+
+Every window with placeholders is also matched by its literal words. So a copy that
+is word for word is found even if it is all numbers, names or capitals, or if the
+text around it makes other words of it count as names.
 
 Documents are only read by one pass: a bit map of the benchmark's windows, of
 fixed size, drops nearly all windows before the join.
@@ -82,19 +86,25 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
 
 def _windows(texts: pa.Array, size: int) -> tuple[np.ndarray, ...]:
-    """Hash, text and start of each window with enough plain words; then all words, placeholders and first words."""
+    """Hash, text, start and placeholders' use of each window; then all words, placeholders and first words.
+
+    Windows with enough plain words are hashed as templates, and windows with placeholders by their literal words.
+    """
     template, words, slot, first = templates(texts)
     hashes = hash_windows(template, size)
     row = np.searchsorted(first, np.arange(len(hashes)), side="right") - 1
     filled = np.concatenate([[0], np.cumsum(slot)])
-    good = (np.arange(len(hashes)) + size <= first[row + 1]) & (2 * (filled[size:] - filled[: len(hashes)]) <= size)
-    use = np.flatnonzero(good)
-    return hashes[use], row[use], use, words, slot, first
+    slots = filled[size:] - filled[: len(hashes)]
+    inside = np.arange(len(hashes)) + size <= first[row + 1]
+    general, literal = np.flatnonzero(inside & (2 * slots <= size)), np.flatnonzero(inside & (slots > 0))
+    use = np.concatenate([general, literal])
+    hashes = np.concatenate([hashes[general], hash_windows(words, size)[literal]])
+    return hashes, row[use], use, np.arange(len(use)) < len(general), words, slot, first
 
 
 def _rows(ids: pa.Array, size: int, found: tuple, pick: np.ndarray) -> pa.RecordBatch:
-    hashes, row, at, words, slot, first = found
-    values = [words[i : i + size][slot[i : i + size]].view(np.int64) for i in at[pick]]
+    hashes, row, at, general, words, slot, first = found
+    values = [words[i : i + size][slot[i : i + size] & g].view(np.int64) for i, g in zip(at[pick], general[pick], strict=True)]
     return pa.RecordBatch.from_arrays(
         [
             ids.take(pa.array(row[pick])),

@@ -142,6 +142,16 @@ def test_leaks_are_found_with_other_values_only_if_consistent(spark):
     assert {(r.doc_id, r.item_id, r.same_values) for r in got} == {(1, 7, True), (2, 7, False)}
 
 
+def test_verbatim_copies_of_names_numbers_and_capitals_are_found(spark):
+    items = ["WHICH OF THESE RIVERS IS THE LONGEST ONE IN ALL OF EUROPE", "continue the series 1 1 2 3 5 8 13 21 34 55 89 144",
+             "who was first: Anna Bell, Carl Dorn, Emil Falk, Gina Holm or Ivan Jung", "Add 17 and 25 and 31", "Name the longest river of Europe"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = [*((i, f"and so they asked {item} before lunch") for i, item in enumerate(items)),
+            (10, "continue the series 2 4 6 8 10 12 14 16 18 20 22 24"), (11, "who was first: Otto Pohl, Rosa Seil, Toni Ulm, Vera Wolf or Xaver Yo")]
+    got = benchmark_leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.same_values) for r in got} == {(i, i, True) for i in range(len(items))}
+
+
 def test_licence_templates(spark):
     docs = [(1, "Released under the terms of the MIT License."), (2, "licensed under the Apache License, Version 2.0"),
             (3, "Licensed under the GNU General Public License, version 3"), (4, "under the GNU public house"), (5, None), (6, ""),
