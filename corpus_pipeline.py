@@ -44,8 +44,12 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark question."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    """Documents that hold no benchmark question.
+
+    Ten words of a question as they stand are enough. With other numbers, names or units, a
+    passage must have most of the question, as common phrases also fit a part of one.
+    """
+    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).where("literal or share > 0.5")
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 

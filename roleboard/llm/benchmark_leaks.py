@@ -112,16 +112,20 @@ def _rows(ids: pa.Array, size: int, found: tuple, pick: np.ndarray) -> pa.Record
             pa.array(hashes[pick].view(np.int64)),
             pa.array(at[pick] - first[row[pick]]),
             pa.array(values, pa.list_(pa.int64())),
+            pa.array(np.diff(first)[row[pick]]),
         ],
-        names=["id", "size", "window", "at", "slots"],
+        names=["id", "size", "window", "at", "slots", "n_words"],
     )
 
 
-_ROWS = "id long, size long, window long, at long, slots array<long>"
+_ROWS = "id long, size long, window long, at long, slots array<long>, n_words long"
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Pairs (doc_id, item_id) with n_windows matched and same_values: no number, name or unit was changed."""
+    """Pairs (doc_id, item_id) with n_windows matched and same_values: no number, name or unit was changed.
+
+    Also literal: a window is there word for word; and share: how much of the question one aligned passage has.
+    """
 
     def item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -150,21 +154,25 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 yield _rows(batch.column("id"), size, found, np.flatnonzero(hit))
 
     near = documents.select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(matching, _ROWS)
-    item = items.select(F.col("id").alias("item_id"), "size", "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
+    item = items.select(F.col("id").alias("item_id"), "size", "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"), F.col("n_words").alias("item_words"))
     both = near.join(item, ["size", "window"]).select(
-        F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "item_at",
+        F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "size", "item_words",
         F.arrays_zip(F.col("item_slots").alias("asked"), F.col("slots").alias("found")).alias("pairs"))
     # Within one aligned passage each of the question's values must stand for one value of the document.
+    places = F.transform(F.collect_set("item_at"), lambda i: F.sequence(i, i + F.max("size") - 1))
     passages = both.groupBy("doc_id", "item_id", "shift").agg(
-        F.countDistinct("item_at").alias("n"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
+        F.size(F.collect_set("item_at")).alias("n"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"),
+        F.max(F.size("pairs") == 0).alias("literal"), (F.size(F.array_distinct(F.flatten(places))) / F.max("item_words")).alias("share"))
     asked = F.transform("pairs", lambda p: p["asked"])
     return (
         passages.where(F.size(F.array_distinct(asked)) == F.size("pairs"))
         .groupBy("doc_id", "item_id")
-        .agg(F.sum("n").alias("n_windows"), F.max(F.forall("pairs", lambda p: p["asked"] == p["found"])).alias("same_values"))
+        .agg(F.sum("n").alias("n_windows"), F.max(F.forall("pairs", lambda p: p["asked"] == p["found"])).alias("same_values"),
+             F.max("literal").alias("literal"), F.max("share").alias("share"))
     )
 
 
 def leaked_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark question, with the question."""
-    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")).select(
+        "doc_id", "item_id", "n_windows", "same_values")

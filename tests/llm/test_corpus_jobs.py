@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from roleboard.llm import (
     benchmark_leaks,
     fingerprints,
@@ -152,6 +153,15 @@ def test_verbatim_copies_of_names_numbers_and_capitals_are_found(spark):
     assert {(r.doc_id, r.item_id, r.same_values) for r in got} == {(i, i, True) for i in range(len(items))}
 
 
+def test_documents_that_only_share_a_phrase_with_a_question_stay(spark, scratch):
+    item = "from 2001 to 2005 he was the president of Brazil and signed a treaty on rivers; which neighbour refused to join it at first"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = [(1, "from 1990 to 1994 he was the president of Chile and then he taught law"), (2, item.replace("2001", "1990").replace("Brazil", "Chile")),
+            (3, "nobody knows which neighbour refused to join it at first"), (4, "he signed a treaty on rivers; which neighbour refused to join it"), (None, "no id")]
+    kept = corpus_pipeline.drop_leaks(spark, spark.createDataFrame(docs, "doc_id long, text string"), scratch)
+    assert {r.doc_id for r in kept.collect()} == {1, 3, None}
+
+
 def test_licence_templates(spark):
     docs = [(1, "Released under the terms of the MIT License."), (2, "licensed under the Apache License, Version 2.0"),
             (3, "Licensed under the GNU General Public License, version 3"), (4, "under the GNU public house"), (5, None), (6, ""),
