@@ -172,6 +172,17 @@ def test_licence_templates(spark):
     assert (got[5].n_words, got[5].first_word, got[5].score) == (0, None, 0.0)
 
 
+def test_licences_need_their_whole_wording(spark):
+    whole = {label: re.sub(r"~ |\[[^]]*\] |\|\w+", "", t).replace("{6}", "this software").replace("{12}", "the authors").replace("{20}", "the owner")
+             for label, t in reversed(licences.TEMPLATES) if label in ("mit", "bsd-2", "bsd-3", "isc") and len(t) > 300}
+    texts = [(f"Copyright 2020 {t} and more", label) for label, t in whole.items()]
+    texts += [(" ".join(t.split()[:40]) + " but never for commercial purposes", "") for t in whole.values()]
+    texts += [("Licensed under a Creative Commons Attribution-NonCommercial License", "cc-by-nc"), ("Licensed under a Creative Commons Attribution-ShareAlike License", ""),
+              ("Licensed under a Creative Commons Attribution 4.0 International License", "cc-by"), ("dedicated to the public domain under Creative Commons Zero", "cc0")]
+    got = licences.find_licences(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")).collect()
+    assert len(whole) == 4 and {r.doc_id: r.labels for r in got} == {i: label for i, (_, label) in enumerate(texts)}
+
+
 def test_block_tables_find_all_near_fingerprints(spark):
     rnd = random.Random(1)
     values = [rnd.getrandbits(63) for _ in range(50)]
