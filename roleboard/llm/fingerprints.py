@@ -33,7 +33,9 @@ _KEY = ["doc_id", "text_key"]
 
 
 def with_next(documents: DataFrame) -> DataFrame:
-    """(doc_id, text_key, text) and next: the document that follows by doc_id, after the last the first.
+    """(doc_id, text_key, text), next and row: the document that follows by doc_id, after the last the first.
+
+    With doc_id and text_key, row names a single row, also if equal ones are stored.
 
     Documents are dealt into ranges of doc_id. Each range also gets a copy of the
     first document of the next one, so no window spans the table.
@@ -56,7 +58,7 @@ def with_next(documents: DataFrame) -> DataFrame:
     line = Window.partitionBy("bucket").orderBy("copy", *_KEY)
     return (
         own.select(*_KEY, "text", "bucket", F.lit(0).alias("copy")).union(copies)
-        .withColumn("next", F.lead(F.struct(*_KEY, "text")).over(line))
+        .withColumns({"next": F.lead(F.struct(*_KEY, "text")).over(line), "row": F.row_number().over(line)})
         .where("copy = 0").drop("copy", "bucket")
     )
 
@@ -107,9 +109,9 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     part = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), n - part), F.substring(F.col("next.text"), F.lit(1), part))
     rows = with_next(documents).select(
-        *_KEY, "text", edited.alias("edited"), n.cast("long").alias("n_chars"),
+        *_KEY, "row", "text", edited.alias("edited"), n.cast("long").alias("n_chars"),
         F.col("next.doc_id").alias("next_id"), F.col("next.text_key").alias("next_key"))
-    about = ["doc_id", "text_key", "next_id", "next_key", "n_chars", "edited_sha256"]
+    about = ["doc_id", "text_key", "row", "next_id", "next_key", "n_chars", "edited_sha256"]
     both = rows.withColumn("edited_sha256", F.sha2("edited", 256)).select(*about, F.explode(F.array(
         F.struct(F.lit(0).alias("kind"), F.col("text").alias("text")), F.struct(F.lit(1).alias("kind"), F.col("edited").alias("text")))).alias("t")).select(*about, "t.*")
     prints = fingerprint(both, [*about, "kind"]).groupBy(*about).agg(

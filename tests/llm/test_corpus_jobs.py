@@ -198,6 +198,15 @@ def test_followers_by_doc_id(documents):
     assert got == {i: (i + 1) % len(got) for i in got}
 
 
+def test_equal_rows_each_keep_their_fingerprint(spark, scratch):
+    long = " ".join(str(i % 977 * i) for i in range(30_000))
+    rows = [(1, long)] * 3 + [(2, "one two three four five six seven eight")] * 4 + [(3, long)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = fingerprints.edited_fingerprints(spark, scratch).collect()
+    assert sorted(r.doc_id for r in got) == [i for i, _ in rows]
+    assert len({r.fingerprint for r in got if r.doc_id != 2}) == 1
+
+
 def test_language_model_beats_single_words_and_counts_exactly(spark):
     rnd = random.Random(2)
     rows = [(i, " ".join(["red Apple", "green pear", "blue plum"][rnd.randrange(3)] for _ in range(60))) for i in range(60)] + [(98, ""), (99, None)]
