@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SCRAPE_STAMP_FORMAT = "yyyy-MM-dd_HH-mm-ss"
+#: The portal's local time, in which scrape stamps are written.
+PORTAL_ZONE = "+08:00"
 
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
@@ -42,10 +44,11 @@ def month_text(day: Column) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
-def stamp_utc(ts: Column) -> Column:
-    """Render an instant as a ``yyyy-MM-dd_HH-mm-ss`` stamp in UTC.
+def portal_time(ts: Column) -> Column:
+    """The portal's wall-clock time of an instant, whatever the session time zone is."""
+    return F.convert_timezone(None, F.lit(PORTAL_ZONE), ts)
 
-    ``convert_timezone`` gives the UTC wall-clock time whatever the session
-    time zone is.
-    """
-    return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts), SCRAPE_STAMP_FORMAT)
+
+def scrape_stamp(ts: Column) -> Column:
+    """Render an instant as a ``yyyy-MM-dd_HH-mm-ss`` stamp in the portal's local time."""
+    return F.date_format(portal_time(ts), SCRAPE_STAMP_FORMAT)

@@ -39,9 +39,9 @@ def strip_title_noise(text: Column, promo_phrases=params.PROMO_PHRASES) -> Colum
     t = text
     # Runs of non-ASCII characters (emoji, accents) become one space.
     t = F.regexp_replace(t, r"[^\x00-\x7F]+", " ")
-    # Shortest (...) and then [...] asides, which may span lines.
-    t = F.regexp_replace(t, r"(?s)\(.*?\)", " ")
-    t = F.regexp_replace(t, r"(?s)\[.*?\]", " ")
+    # Shortest (...) and then [...] asides within a line.
+    t = F.regexp_replace(t, r"\([^\n]*?\)", " ")
+    t = F.regexp_replace(t, r"\[[^\n]*?\]", " ")
     # Leading job codes such as "AB03 - " and then "11/ ".
     t = F.regexp_replace(t, r"^[A-Z]{1,5}[0-9]{1,5}" + WS + "*-" + WS + "*", "")
     t = F.regexp_replace(t, r"^[0-9]+" + WS + "*/" + WS + "*", "")

@@ -152,3 +152,29 @@ def parsed_dates(master: DataFrame) -> DataFrame:
         dates.month_text(F.col("posting_date")).alias("posting_month"),
         dates.month_text(F.col("scrape_day")).alias("scrape_month"),
     )
+
+
+#: Columns whose change makes a clean row count as changed.
+COMPARED = ("position", "title", "salary_minimum", "salary_maximum", "employmentType", "categories", "newPostingDate", "skills")
+
+
+def compare_clean(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """What became of each posting and role between two versions of the clean table.
+
+    Returns (uuid, role, change, old_midpoint, new_midpoint) for pairs that were
+    ``added``, ``removed`` or ``changed``; others are left out. Repeated rows count once.
+    """
+
+    def pairs(clean: DataFrame, side: str) -> DataFrame:
+        row = F.struct("salary_midpoint", F.struct(*COMPARED).alias("content")).alias(side)
+        return clean.select("uuid", "role", row).dropDuplicates(["uuid", "role"])
+
+    both = pairs(previous, "old").join(pairs(current, "new"), ["uuid", "role"], "full")
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "removed")
+        .when(~F.col("old.content").eqNullSafe(F.col("new.content")), "changed")
+    )
+    return both.withColumn("change", change).where("change is not null").select(
+        "uuid", "role", "change", F.col("old.salary_midpoint").alias("old_midpoint"),
+        F.col("new.salary_midpoint").alias("new_midpoint"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roleboard import params
-from roleboard.functions.dates import stamp_utc
+from roleboard.functions.dates import scrape_stamp
 from roleboard.operators.versions import is_valid
 from roleboard.sources import pages as pg
 
@@ -26,12 +26,12 @@ def batches_from_parsed(parsed: DataFrame, gate: DataFrame, runs: DataFrame) ->
     """Batch rows of the landed runs, before validation.
 
     ``batch_id`` is the run id, ``seq`` keeps (page, pos) order, and the
-    scrape stamp is the run's start time in UTC (null when the run is not
+    scrape stamp is the run's start in local time (null when the run is not
     recorded). The run table has one row per run, so joining it adds no
     per-posting state.
     """
     flat = pg.flatten(pg.accepted_parsed(parsed, gate))
-    stamps = runs.select("run_id", stamp_utc(F.col("started_at")).alias("scrape_date"))
+    stamps = runs.select("run_id", scrape_stamp(F.col("started_at")).alias("scrape_date"))
     return flat.join(stamps, "run_id", "left").select(
         *params.POSTING_COLUMNS[:-1],
         "scrape_date",

@@ -110,6 +110,18 @@ def upsert(master: DataFrame, batches: DataFrame, columns=params.MASTER_COLUMNS,
     return latest_per_key(master.select(*slim).unionByName(validate(batches).select(*slim)))
 
 
+def take_back(master: DataFrame, lost: DataFrame, kept: DataFrame) -> DataFrame:
+    """The master without the batches in ``lost`` (``batch_id``).
+
+    Only postings whose current row came from one of them change: each returns
+    to its newest row in ``kept``, which holds the rows that still count, or
+    disappears if it has none there.
+    """
+    touched = master.join(lost, "batch_id", "left_semi").select("uuid")
+    older = latest_per_key(kept.join(touched, "uuid", "left_semi").select(*params.MASTER_COLUMNS))
+    return master.join(lost, "batch_id", "left_anti").unionByName(older)
+
+
 SEQ_BLOCK = 4096
 
 

@@ -29,6 +29,10 @@ TOP_ROLES = 10
 DEFAULT_TIMEFRAME = "YTD"
 DEFAULT_AS_OF = _dt.date(2024, 4, 15)
 MAX_PAGES = 5
+#: The days on which the daily job runs when none are given.
+REFRESH_DAYS = (_dt.date(2024, 5, 24), _dt.date(2024, 6, 23))
+#: The source whose runs are withdrawn when none are named.
+FAULTY_SOURCE = "portal-main-retry"
 
 # Timeframe labels of the calendar report, in report order.
 TIMEFRAMES = ("YTD", "Last Month", "Last 6 Months", "Last Year")

@@ -8,6 +8,8 @@ layer jobs, exports and streams) write into a fresh folder under the shared
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -328,6 +330,11 @@ def run_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.run_latency(runs, landed, held)
 
 
+def payload_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed postings that lack a field which the ingest relies on."""
+    return pages.payload_violations(tables.landed_pages(spark, data_dir))
+
+
 def import_legacy_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed master rows from the master saved as text by the older job."""
     return legacy.import_legacy(tables.legacy_master(spark, data_dir))
@@ -382,6 +389,47 @@ def full_refresh(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     return layers.read_layer(ws, "gold", "combined_output", v)
 
 
+def daily_refresh(spark: SparkSession, data_dir: str, days=params.REFRESH_DAYS) -> DataFrame:
+    """The daily job on successive days of one workspace; returns each day's gold.combined_output."""
+    ws = _workspace(spark, "daily_refresh")
+    jobs.upsert_job(
+        ws, tables.posting_batches(spark, data_dir), tables.posting_master(spark, data_dir), archive=True)
+    landed, runs = tables.landed_pages(spark, data_dir), tables.scrape_runs(spark, data_dir)
+    made = [(day, layers.refresh_job(ws, landed, runs, day)) for day in days]
+    reports_of = [
+        layers.read_layer(ws, "gold", "combined_output", v).select(F.lit(day).alias("refreshed_on"), "*") for day, v in made
+    ]
+    return reduce(DataFrame.unionByName, reports_of)
+
+
+def withdraw_runs(spark: SparkSession, data_dir: str, run_ids=None) -> DataFrame:
+    """Ingest everything, take faulty runs back out and rebuild the reports; returns the corrected master.
+
+    ``run_ids`` lists the runs; by default they are all retries of the portal's main source.
+    """
+    ws = _workspace(spark, "withdraw_runs")
+    jobs.upsert_job(
+        ws, tables.posting_batches(spark, data_dir), tables.posting_master(spark, data_dir), archive=True)
+    runs = tables.scrape_runs(spark, data_dir)
+    jobs.ingest_job(ws, tables.landed_pages(spark, data_dir), runs)
+    faulty = runs.where(F.col("source") == params.FAULTY_SOURCE) if run_ids is None else spark.createDataFrame(
+        [(i,) for i in run_ids], "run_id long")
+    v = jobs.withdraw_job(ws, faulty)
+    jobs.clean_job(ws)
+    layers.build_layers_job(ws, ws.clean.read())
+    return ws.master.read(v)
+
+
+def clean_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed in the clean table when the batches were folded into the old master."""
+    ws = _workspace(spark, "clean_snapshot_diff")
+    old = tables.posting_master(spark, data_dir)
+    jobs.clean_job(ws, old)
+    jobs.upsert_job(ws, tables.posting_batches(spark, data_dir), seed_master=old)
+    v, snapshot = jobs.clean_job(ws)
+    return cleaning.compare_clean(ws.clean.read(snapshot), ws.clean.read(v))
+
+
 def export_report_csv(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Write the timeframe report as one CSV file; returns the file's numbered lines."""
     ws = _workspace(spark, "export_report_csv")

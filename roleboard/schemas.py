@@ -26,6 +26,20 @@ MASTER = T.StructType(
     ]
 )
 
+#: Batch rows as archived: apart for each time that a run was loaded.
+ARCHIVED_BATCH = T.StructType([*MASTER.fields, T.StructField("load", S)])
+
+#: One row per run and source of its rows (``batch`` or ``pages``).
+RUN_LEDGER = T.StructType(
+    [
+        T.StructField("run_id", L),
+        T.StructField("source", S),
+        T.StructField("outcome", S),
+        T.StructField("load", S),
+        T.StructField("pages_hash", L),
+    ]
+)
+
 LANDED_PAGE = T.StructType(
     [
         T.StructField("run_id", L),

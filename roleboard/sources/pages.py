@@ -81,6 +81,12 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return d.withColumn("cls", cls)
 
 
+def run_hashes(pages: DataFrame) -> DataFrame:
+    """(run_id, pages_hash): a hash that changes when a run lands with other pages."""
+    one = pages.groupBy("run_id", "page").agg(F.min(F.xxhash64("page", "status", "body")).alias("h"))
+    return one.groupBy("run_id").agg(F.bit_xor("h").alias("pages_hash"))
+
+
 def scan_pages(pages: DataFrame) -> DataFrame:
     """What each distinct landed page holds: parse status and result count."""
     return scan_parsed(parse_pages(pages))
@@ -142,10 +148,32 @@ def accepted_parsed(parsed: DataFrame, gate: DataFrame) -> DataFrame:
     return parsed.join(acc, ["run_id", "page"], "left_semi")
 
 
+#: Where a posting has each column's value.
+FIELD_PATHS = {
+    "uuid": "$.uuid",
+    "position": "$.positionLevels[0].position",
+    "title": "$.title",
+    "salary_minimum": "$.salary.minimum",
+    "salary_maximum": "$.salary.maximum",
+    "type": "$.salary.type.salaryType",
+    "categories": "$.categories[0].category",
+    "updatedAt": "$.metadata.updatedAt",
+    "newPostingDate": "$.metadata.newPostingDate",
+}
+LIST_PATHS = {"employmentType": ("$.employmentTypes", "employmentType"), "skills": ("$.skills", "skill")}
+
+
 def _field_list(item: Column, array_path: str, field: str) -> Column:
     return F.transform(json_array(item, array_path), lambda x: json_string(x, f"$.{field}"))
 
 
+def _column(item: Column, name: str) -> Column:
+    if name in LIST_PATHS:
+        return _field_list(item, *LIST_PATHS[name])
+    read = json_whole_number if name.startswith("salary_") else json_string
+    return read(item, FIELD_PATHS[name])
+
+
 def flatten(parsed: DataFrame) -> DataFrame:
     """One typed row per element of the parsed ``results`` array of each page.
 
@@ -158,20 +186,35 @@ def flatten(parsed: DataFrame) -> DataFrame:
         "run_id",
         "page",
         F.col("pos").cast("int").alias("pos"),
-        json_string(it, "$.uuid").alias("uuid"),
-        json_string(it, "$.positionLevels[0].position").alias("position"),
-        json_string(it, "$.title").alias("title"),
-        json_whole_number(it, "$.salary.minimum").alias("salary_minimum"),
-        json_whole_number(it, "$.salary.maximum").alias("salary_maximum"),
-        json_string(it, "$.salary.type.salaryType").alias("type"),
-        _field_list(it, "$.employmentTypes", "employmentType").alias("employmentType"),
-        json_string(it, "$.categories[0].category").alias("categories"),
-        json_string(it, "$.metadata.updatedAt").alias("updatedAt"),
-        json_string(it, "$.metadata.newPostingDate").alias("newPostingDate"),
-        _field_list(it, "$.skills", "skill").alias("skills"),
+        *[_column(it, name).alias(name) for name in params.POSTING_COLUMNS[:-1]],
     )
 
 
+def _lacking_list(item: Column, array_path: str, field: str) -> Column:
+    """Whether a list is missing or one of its items lacks the field; an empty list is fine."""
+    items = json_array(item, array_path)
+    return items.isNull() | F.exists(items, lambda x: _sub(x, f"$.{field}").isNull())
+
+
+def violations(parsed: DataFrame) -> DataFrame:
+    """Each posting on the pages with each column of :func:`flatten` that it has no value for.
+
+    The value itself may be null or of any type; what counts is that the way to it is there.
+    """
+    item = F.col("item")
+    lacking = {name: _sub(item, path).isNull() for name, path in FIELD_PATHS.items()}
+    lacking |= {name: _lacking_list(item, path, field) for name, (path, field) in LIST_PATHS.items()}
+    missing = F.array_compact(F.array(*[F.when(is_missing, F.lit(name)) for name, is_missing in lacking.items()]))
+    postings = parsed.select("run_id", "page", F.posexplode("results").alias("pos", "item"))
+    return postings.select("run_id", "page", F.col("pos").cast("int").alias("pos"), F.explode(missing).alias("missing_column"))
+
+
+def payload_violations(pages: DataFrame, max_pages: int = params.MAX_PAGES) -> DataFrame:
+    """The fields that postings on accepted pages lack (see :func:`violations`)."""
+    parsed = parse_pages(pages)
+    return violations(accepted_parsed(parsed, gate_parsed(parsed, max_pages)))
+
+
 def flatten_accepted(pages: DataFrame, max_pages: int = params.MAX_PAGES) -> DataFrame:
     """Flattened postings of the accepted pages of runs that did not fail."""
     parsed = parse_pages(pages)

@@ -43,12 +43,6 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
-
-
 def read_text_file(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     stream = fs.open(p)

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from roleboard.sql import master as _master
 from roleboard.sql import pages as _pages
+from roleboard.sql import refresh as _refresh
 from roleboard.sql import reports as _reports
 
 
 def all_queries() -> dict[str, str]:
     out: dict[str, str] = {}
-    for mod in (_master, _pages, _reports):
+    for mod in (_master, _pages, _reports, _refresh):
         out.update(mod.STATEMENTS)
     return out

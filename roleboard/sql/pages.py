@@ -146,7 +146,7 @@ INGESTED_MASTER_CTE = f"""
 run_rows AS (
     SELECT f.uuid, f.position, f.title, f.salary_minimum, f.salary_maximum, f.type, f.employmentType,
         f.categories, f.updatedAt, f.newPostingDate, f.skills,
-        strftime(timezone('UTC', r.started_at), '%Y-%m-%d_%H-%M-%S') AS scrape_date,
+        strftime(timezone('UTC', r.started_at) + INTERVAL 8 HOUR, '%Y-%m-%d_%H-%M-%S') AS scrape_date,
         f.run_id AS batch_id, CAST(f.page AS BIGINT) * 4294967296 + f.pos AS seq
     FROM flat f LEFT JOIN scrape_runs r USING (run_id)
 ),

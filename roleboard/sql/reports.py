@@ -21,8 +21,8 @@ def _rr(expr: str, pattern: str, repl: str) -> str:
 def title_clean_sql(col: str) -> str:
     t = col
     t = _rr(t, r"[^\x00-\x7F]+", " ")
-    t = _rr(t, r"(?s)\(.*?\)", " ")
-    t = _rr(t, r"(?s)\[.*?\]", " ")
+    t = _rr(t, r"\([^\n]*?\)", " ")
+    t = _rr(t, r"\[[^\n]*?\]", " ")
     t = _rr(t, r"^[A-Z]{1,5}[0-9]{1,5}" + WS + "*-" + WS + "*", "")
     t = _rr(t, r"^[0-9]+" + WS + "*/" + WS + "*", "")
     t = _rr(t, r"#\w+", " ")
@@ -297,11 +297,14 @@ STATEMENTS.update(
 
 # The daily job's report: the gold timeframe report over the master after the
 # landed runs were ingested.
-FULL_REFRESH = (
-    f"WITH {INGESTED_MASTER_CTE}, {CLEAN_CTE}, {MONTHS_CTE}, {SKILLS_CTE}, {_timeframes_cte(AS_OF)}\n"
-    "SELECT * FROM combined"
-)
-STATEMENTS["full_refresh"] = FULL_REFRESH
+def full_refresh(as_of: _dt.date) -> str:
+    return (
+        f"WITH {INGESTED_MASTER_CTE}, {CLEAN_CTE}, {MONTHS_CTE}, {SKILLS_CTE}, {_timeframes_cte(as_of)}\n"
+        "SELECT * FROM combined"
+    )
+
+
+STATEMENTS["full_refresh"] = full_refresh(AS_OF)
 
 NEAR_DUPLICATE_ROLES = f"""WITH {MASTER_CTE}, {CLEAN_CTE},
     w AS (

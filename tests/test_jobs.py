@@ -134,7 +134,7 @@ def test_ingest_counts_added_once_per_posting(spark):
     got = {r.run_id: tuple(r)[1:] for r in ingest.ingest_counts(landed, runs, master).collect()}
     assert got == {10: (False, 2, 2, 2, 1), 11: (False, 2, 2, 1, 0)}
     stamps = {r.batch_id: r.scrape_date for r in ingest.run_batches(landed, runs).collect()}
-    assert stamps == {10: "2024-01-01_00-00-00", 11: None}
+    assert stamps == {10: "2024-01-01_08-00-00", 11: None}
 
 
 # ---- reports on a worked example ------------------------------------------------------------
@@ -427,3 +427,152 @@ def test_reports_read_only_their_columns(spark, sf001):
 
     plan = queries.parse_dates(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "newPostingDate" in plan and "title" not in plan and "skills" not in plan
+
+
+# ---- runs taken back, the daily job ------------------------------------------------------------------
+
+
+def _landing(spark, *runs):
+    """Landed pages made up for the test: (run, {posting: lowest salary}); None is an error page."""
+    rows = []
+    for run, postings in runs:
+        full = [{"uuid": u, "salary": {"minimum": lo, "maximum": lo + 1000}} for u, lo in (postings or {}).items()]
+        status, body = (500, "<html>") if postings is None else (200, json.dumps({"results": full}))
+        rows.append((run, 0, status, dt.datetime(2024, 1, 1), body))
+    return spark.createDataFrame(rows, schemas.LANDED_PAGE)
+
+
+def _runs(spark, *started):
+    return spark.createDataFrame(list(started), "run_id long, started_at timestamp")
+
+
+def _salaries(ws, version=None):
+    return {r.uuid: r.salary_minimum for r in ws.master.read(version).collect()}
+
+
+@pytest.fixture()
+def ingested(spark, scratch):
+    """A workspace whose master has a, b and c; run 10 brought new versions of a and b, run 11 one of b, and d."""
+    ws = jobs.Workspace(spark, os.path.join(scratch, "ws"))
+    seed = spark.createDataFrame([_row("a", 1000, 3000, 1, 1), _row("b", 1000, 3000, 10, 0)], schemas.MASTER)
+    jobs.upsert_job(ws, spark.createDataFrame([_row("a", 2000, 3000, 2, 1), _row("c", 2000, 3000, 2, 2)], schemas.MASTER), seed, archive=True)
+    jobs.ingest_job(ws, _landing(spark, (10, {"a": 10000, "b": 10000}), (11, {"b": 11000, "d": 11000})), _runs(spark))
+    assert _salaries(ws) == {"a": 10000, "b": 11000, "c": 2000, "d": 11000}
+    return ws
+
+
+@pytest.mark.parametrize(
+    "again, want",
+    [
+        ({"a": 10001}, {"a": 10001, "b": 11000, "c": 2000, "d": 11000}),
+        ({"b": 10001}, {"a": 2000, "b": 11000, "c": 2000, "d": 11000}),
+        ({}, {"a": 2000, "b": 11000, "c": 2000, "d": 11000}),
+        (None, {"a": 2000, "b": 11000, "c": 2000, "d": 11000}),
+    ],
+)
+def test_run_that_lands_again_is_replaced(spark, ingested, again, want):
+    ws = ingested
+    jobs.ingest_job(ws, _landing(spark, (10, again)), _runs(spark))
+    assert _salaries(ws) == want
+    # A third landing gives the first result again, and postings return from the older versions.
+    jobs.ingest_job(ws, _landing(spark, (10, {"a": 10000, "b": 10000})), _runs(spark))
+    assert _salaries(ws) == {"a": 10000, "b": 11000, "c": 2000, "d": 11000}
+    jobs.ingest_job(ws, _landing(spark, (11, {})), _runs(spark))
+    assert _salaries(ws) == {"a": 10000, "b": 10000, "c": 2000}
+
+
+def test_withdrawn_runs_stay_out_until_they_land_with_other_pages(spark, ingested):
+    ws, lost = ingested, spark.createDataFrame([(10,), (2,)], "run_id long")
+    before = ws.master.latest()
+    v = jobs.withdraw_job(ws, lost)
+    # b has a row of run 10 in the master that the workspace started from; that one stays.
+    want = {"a": 1000, "b": 11000, "d": 11000}
+    assert v > before and _salaries(ws) == want and _salaries(ws, before)["a"] == 10000
+    jobs.withdraw_job(ws, lost)
+    assert _salaries(ws) == want
+    jobs.ingest_job(ws, _landing(spark, (10, {"a": 10000, "b": 10000})), _runs(spark))
+    jobs.upsert_job(ws, spark.createDataFrame([_row("c", 2000, 3000, 2, 2)], schemas.MASTER), archive=True)
+    assert _salaries(ws) == want
+    jobs.ingest_job(ws, _landing(spark, (10, {"c": 10002})), _runs(spark))
+    assert _salaries(ws) == {**want, "c": 10002}
+    jobs.withdraw_job(ws, spark.createDataFrame([(11,)], "run_id long"))
+    assert _salaries(ws) == {"a": 1000, "b": 1000, "c": 10002}
+
+
+def test_strict_ingest_changes_nothing_at_a_violation(spark, ingested):
+    ws = ingested
+    master, archived = ws.master.latest(), os.listdir(ws.batches_path)
+    with pytest.raises(jobs.PayloadError, match="run 12 has no"):
+        jobs.ingest_job(ws, _landing(spark, (12, {"e": 5000})), _runs(spark), strict=True)
+    assert ws.master.latest() == master and os.listdir(ws.batches_path) == archived
+
+
+def test_payload_violations_by_path(spark):
+    # Postings made up for the test: one complete, the others each with something missing on the way to a value.
+    whole = {"uuid": "a", "title": None, "positionLevels": [{"position": 1}], "categories": [{"category": None}],
+             "salary": {"minimum": 1, "maximum": 2, "type": {"salaryType": "M"}}, "employmentTypes": [],
+             "skills": [{"skill": "x"}], "metadata": {"updatedAt": "u", "newPostingDate": "n"}}
+    cases = [
+        ({}, []),
+        ({"salary": None}, ["salary_maximum", "salary_minimum", "type"]),
+        ({"salary": {"minimum": None, "maximum": 1, "type": None}}, ["type"]),
+        ({"skills": [{"skill": 1}, {}]}, ["skills"]),
+        ({"skills": {"skill": 1}, "employmentTypes": [3]}, ["employmentType", "skills"]),
+        ({"categories": [], "positionLevels": ["x"]}, ["categories", "position"]),
+        ({"metadata": "x"}, ["newPostingDate", "updatedAt"]),
+    ]
+    body = json.dumps({"results": [{**whole, **change} for change, _ in cases] + [5]})
+    df = spark.createDataFrame([(1, 0, 200, dt.datetime(2024, 1, 1), body)], schemas.LANDED_PAGE)
+    got = {i: [] for i in range(len(cases) + 1)}
+    for r in pages.payload_violations(df).collect():
+        got[r.pos].append(r.missing_column)
+    assert [sorted(got[i]) for i in range(len(cases))] == [want for _, want in cases]
+    assert sorted(got[len(cases)]) == sorted(params.POSTING_COLUMNS[:-1])
+
+
+def test_daily_job_takes_up_due_runs_once(spark, ingested):
+    ws = ingested
+    # Run 12 starts on the 2nd in UTC, and on the 3rd in local time.
+    runs = _runs(spark, (12, dt.datetime(2024, 1, 2, 20)), (13, dt.datetime(2024, 1, 2, 10)))
+    landed = _landing(spark, (12, {"e": 12000}), (13, {"f": 13000}))
+    v1 = layers.refresh_job(ws, landed, runs, "2024-01-02", report="monthly")
+    assert set(_salaries(ws)) == {"a", "b", "c", "d", "f"}
+    lines = csv_text.read_text_lines(spark, layers.report_path(ws, v1)).collect()
+    assert lines[0].line == "role,avg_salary,median_salary,top_5_skills,job_count,active_month"
+    master, clean = ws.master.latest(), ws.clean.latest()
+    v2 = layers.refresh_job(ws, landed, runs, "2024-01-02")
+    assert v2 > v1 and (ws.master.latest(), ws.clean.latest()) == (master, clean)
+    layers.refresh_job(ws, landed, runs, "2024-01-03")
+    assert _salaries(ws)["e"] == 12000 and ws.clean.latest() > clean
+
+
+def test_catalog_moves_to_a_new_version_at_once(spark, scratch, monkeypatch):
+    ws = jobs.Workspace(spark, os.path.join(scratch, "ws"))
+    names = [f"{layer}.{table}" for layer, table in layers.LAYER_TABLES]
+    clean = spark.createDataFrame([_row(f"u{i}", 2000, 3000, 1, i) for i in range(6)], schemas.MASTER)
+
+    def build(n):
+        jobs.clean_job(ws, clean.limit(n))
+        layers.build_layers_job(ws, ws.clean.read(), "2024-01-15")
+
+    def counts():
+        return [spark.table(name).count() for name in names]
+
+    build(5)
+    first = counts()
+    assert first[0] == 5 and all(first[1:3])
+    for layer, table in layers.LAYER_TABLES:
+        read = layers.layer_path
+
+        def broken(ws, version, at, name, here=(layer, table)):
+            if (at, name) == here:
+                raise OSError("disk full")
+            return read(ws, version, at, name)
+
+        with monkeypatch.context() as m:
+            m.setattr(layers, "layer_path", broken)
+            with pytest.raises(OSError):
+                build(6)
+        assert counts() == first
+    build(6)
+    assert counts()[0] == 6

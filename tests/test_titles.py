@@ -33,7 +33,7 @@ CASES = [
     ("Immediate Hiring Cook", "Cook", ["Cook"]),
     ("Waiter hiring now", "Waiter", ["Waiter"]),
     ("Fresh Grad Welcome Analyst", "Welcome Analyst", ["Welcome Analyst"]),
-    ("Cashier (Mon-\nFri)", "Cashier", ["Cashier"]),
+    ("Cashier (Mon-\nFri)", "Cashier (Mon- Fri)", []),
     ("  Packer\t-\n", "Packer", ["Packer"]),
     ("Urgently needed", "Urgently Needed", ["Urgently Needed"]),
     ("Baker 1 Day", "Baker", ["Baker"]),
