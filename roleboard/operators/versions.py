@@ -119,7 +119,7 @@ def take_back(master: DataFrame, lost: DataFrame, kept: DataFrame) -> DataFrame:
     """
     touched = master.join(lost, "batch_id", "left_semi").select("uuid")
     older = latest_per_key(kept.join(touched, "uuid", "left_semi").select(*params.MASTER_COLUMNS))
-    return master.join(lost, "batch_id", "left_anti").unionByName(older)
+    return master.join(lost, "batch_id", "left_anti").unionByName(older).select(*params.MASTER_COLUMNS)
 
 
 SEQ_BLOCK = 4096
