@@ -8,11 +8,14 @@ null, so a value read back equals the value written.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roleboard.operators.ordering import global_row_number
+from roleboard.sources.storage import join_parts
 
 EXACT_OPTIONS = {
     "header": "true",
@@ -50,15 +53,17 @@ def csv_line(cols: list[Column]) -> Column:
 
 
 def write_single_csv(df: DataFrame, path: str, order: list[Column] | None = None) -> None:
-    """Write ``df`` as one CSV file with a header.
+    """Write ``df`` as one CSV file with a header, in ``order`` if given.
 
-    Upstream work stays parallel; only the final write is one task, which a
-    single output file requires. An empty frame still gets its header.
+    All rows are turned into text in parallel, as parts without a header. The
+    file system then appends the parts' bytes to one file, so no task ever
+    holds more than its part. An empty frame still gets its header.
     """
-    one = df.repartition(1)
-    if order:
-        one = one.sortWithinPartitions(*order)
-    one.write.options(**EXACT_OPTIONS).mode("errorifexists").csv(path)
+    parts = f"{path.rstrip('/')}-parts-{uuid.uuid4().hex}"
+    rows = df.orderBy(*order) if order else df
+    rows.write.options(**{**EXACT_OPTIONS, "header": "false"}).mode("errorifexists").csv(parts)
+    header = ",".join(df.columns) + "\n"
+    join_parts(df.sparkSession, parts, f"{path.rstrip('/')}/part-00000.csv", header)
 
 
 def read_exact_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

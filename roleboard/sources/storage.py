@@ -5,7 +5,7 @@ writes a new version next to the old ones and the committer's ``_SUCCESS``
 marker makes it visible; readers always take the newest version that has
 one. The previous version therefore stays readable while the next one is
 being written, a failed write is never seen, and the previous version doubles
-as the snapshot of the table before the run. Nothing is ever deleted.
+as the snapshot of the table before the run. No version is ever deleted.
 
 This assumes one writer per table at a time, which holds for a daily job.
 """
@@ -64,6 +64,27 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def join_parts(spark: SparkSession, parts: str, target: str, header: str) -> None:
+    """Make one new file of a header and the part files of a folder, in the order of their names.
+
+    ``parts`` is a folder that the caller has just written; it goes once the file is complete.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    fs, p = _fs(spark, target)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(header.encode("utf-8")))
+        for name in sorted(n for n in list_children(spark, parts) if n.startswith("part-")):
+            source = fs.open(jvm.org.apache.hadoop.fs.Path(f"{parts}/{name}"))
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, conf, False)
+            finally:
+                source.close()
+    finally:
+        out.close()
+    fs.delete(jvm.org.apache.hadoop.fs.Path(parts), True)
+
+
 class VersionedTable:
     """A Parquet table kept as immutable numbered versions under ``root``."""
 

@@ -6,8 +6,9 @@ folded in by ``foreachBatch``:
 
 1. its valid rows are reduced to the last arrival per posting (partial
    aggregate, so repeats of a hot posting collapse on the map side);
-2. only the postings it touches are re-decided against the master (a semi
-   join on the touched ids), and only those re-decided rows are written, as
+2. only the postings it touches are re-decided against the master, and only
+   the buckets that hold them are read: the master and its changes are stored
+   in buckets by posting id. Only those re-decided rows are written, as
    the version's ``master_delta``. The master of a version is its nearest
    full master plus the deltas after it, resolved by the same keep-last
    aggregate (the upsert is associative and idempotent, so the order of the
@@ -33,7 +34,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roleboard import params, schemas
@@ -41,11 +42,13 @@ from roleboard.functions.dates import month_text
 from roleboard.functions.numbers import round_half_even
 from roleboard.operators import cleaning, periods, skills, versions
 from roleboard.session import shared_dir
-from roleboard.sources.storage import is_file
+from roleboard.sources.storage import is_file, path_exists, read_text_file, write_text_file
 from roleboard.streaming.state import SEED_EPOCH, StateVersions
 
 TABLES = ("master", "skill_freq", "month_hist", "month_posts")
 COMPACT_EVERY = 8
+#: Buckets of a new stream's master. An existing stream keeps its own number.
+BUCKETS = 64
 
 
 # ---- count tables derived from master rows ---------------------------------------------------
@@ -143,14 +146,35 @@ def monthly_output_from_counts(freq: DataFrame, hist: DataFrame, posts: DataFram
 class MasterStream:
     """State and micro-batch logic of the streaming upsert."""
 
-    def __init__(self, spark: SparkSession, root: str, seed_master: DataFrame, compact_every: int = COMPACT_EVERY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        seed_master: DataFrame,
+        compact_every: int = COMPACT_EVERY,
+        buckets: int = BUCKETS,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
+        marker = f"{self.root}/_BUCKETS"
+        if not path_exists(spark, marker):
+            write_text_file(spark, marker, str(buckets))
+        self.buckets = int(read_text_file(spark, marker))
         self.compact_every = compact_every
         self.state = StateVersions(spark, f"{self.root}/state")
         if self.state.latest() is None:
             seed = seed_master.select(*params.MASTER_COLUMNS)
-            self.state.commit({"master": seed, **full_counts(seed)}, SEED_EPOCH)
+            self._commit({"master": seed, **full_counts(seed)}, SEED_EPOCH)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("uuid"), F.lit(self.buckets)).cast("int")
+
+    def _commit(self, tables: dict[str, DataFrame], epoch: int, parent: int | None = None) -> None:
+        """Write a state version, the master and its changes in buckets."""
+        in_buckets = [name for name in ("master", "master_delta") if name in tables]
+        for name in in_buckets:
+            tables[name] = tables[name].withColumn("bucket", self._bucket()).repartition("bucket")
+        self.state.commit(tables, epoch, {name: ["bucket"] for name in in_buckets}, parent)
 
     def chain(self, version: int) -> tuple[int, list[int]]:
         """The newest version at or before ``version`` (through parents) that
@@ -164,10 +188,12 @@ class MasterStream:
 
     def master_at(self, version: int, only: DataFrame | None = None) -> DataFrame:
         """The master of ``version``; with ``only`` (a ``uuid`` column), just
-        those postings, filtered before the pieces are resolved."""
+        those postings, read from their buckets alone."""
         pieces, changed = self._pieces(version, "master")
         if only is not None:
-            pieces = [p.join(only, "uuid", "left_semi") for p in pieces]
+            held = [r.bucket for r in only.select(self._bucket().alias("bucket")).distinct().collect()]
+            pieces = [p.where(F.col("bucket").isin(held)).join(only, "uuid", "left_semi") for p in pieces]
+        pieces = [p.select(*params.MASTER_COLUMNS) for p in pieces]
         if not changed:
             return pieces[0]
         return versions.latest_per_key(reduce(DataFrame.unionByName, pieces))
@@ -201,7 +227,7 @@ class MasterStream:
             tables["master_delta"] = new_rows
             for name, keys in _KEYS.items():
                 tables[f"{name}_delta"] = merge_counts(minus[name], plus[name], keys=keys)
-        self.state.commit(tables, epoch, parent=base)
+        self._commit(tables, epoch, parent=base)
 
     def current(self, table: str) -> DataFrame:
         latest = self.state.latest()

@@ -236,6 +236,17 @@ def test_csv_round_trip_keeps_odd_text(spark, scratch):
     assert back["a"].skills == "['SQL']" and back["a"].salary_minimum == "1"
 
 
+def test_csv_of_many_parts_is_one_ordered_file(spark, scratch):
+    path = os.path.join(scratch, "m")
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("id"), F.lit("a\nb").alias("text")).repartition(7)
+    csv_text.write_single_csv(rows, path, [F.col("id").cast("int").desc()])
+    assert [f for f in os.listdir(path) if not f.startswith(".")] == ["part-00000.csv"] and os.listdir(scratch) == ["m"]
+    back = [r.id for r in csv_text.read_exact_csv(spark, path, ["id", "text"]).collect()]
+    assert back == [str(i) for i in range(999, -1, -1)]
+    csv_text.write_single_csv(rows.limit(0), os.path.join(scratch, "none"))
+    assert open(os.path.join(scratch, "none", "part-00000.csv")).read() == "id,text\n"
+
+
 def test_report_csv_lines_and_empty_report(spark):
     combined = spark.createDataFrame(
         [("Admin, Clerk", 3000, 2900, 'SQL, "Excel"', 7, "YTD"), ("Nurse", 5000, 5000, None, 5, "YTD")],

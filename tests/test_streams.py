@@ -1,6 +1,7 @@
 """Streams must end in the same tables as the batch jobs, across stops and replays."""
 
 import os
+import re
 import shutil
 
 from pyspark.sql import functions as F
@@ -134,3 +135,17 @@ def test_pages_stream_changes_compaction_and_replayed_epoch(spark, sf001, scratc
 
     _same(ps.current("master").select(*params.MASTER_COLUMNS), queries.ingest_runs(spark, d))
     _same(ps.current("counts"), queries.ingest_counts(spark, d))
+
+
+def test_master_stream_reads_only_the_buckets_it_touches(spark, sf001, scratch):
+    seed = tables.posting_master(spark, sf001)
+    ms = master_stream.MasterStream(spark, os.path.join(scratch, "stream"), seed, buckets=16)
+    some = seed.limit(3).select("uuid").checkpoint()
+    held = {r[0] for r in some.select(ms._bucket()).collect()}
+    rows = ms.master_at(ms.state.latest(), some)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    filters = re.search(r"PartitionFilters: \[(.*?)\], PushedFilters", plan)[1]
+    assert {int(n) for n in re.findall(r"(?<![#\w])\d+", filters)} == held and len(held) < 16
+    assert rows.count() == 3
+    # A stream that goes on keeps its number of buckets.
+    assert master_stream.MasterStream(spark, os.path.join(scratch, "stream"), seed, buckets=5).buckets == 16
