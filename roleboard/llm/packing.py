@@ -33,7 +33,7 @@ LENGTH = 2048
 #: Most segments in a sequence: attention masks of trainers have a fixed number of places.
 SEGMENTS = 256
 END_ID = 1
-#: Words whose ids a worker keeps between the batches of a task.
+#: Words whose ids a worker keeps.
 CACHED_WORDS = 1_000_000
 #: Text that is tokenised at a time: the arrays of its ids take many times as much memory.
 STEP_BYTES = 2 << 20
@@ -163,10 +163,11 @@ _SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, se
 
 
 def pack(examples: DataFrame, tokenizer: str, length: int = LENGTH, segments: int = SEGMENTS, loss: int = LENGTH,
-         cached_words: int = CACHED_WORDS) -> DataFrame:
+         cached_words: int = CACHED_WORDS, keep_words: bool = True) -> DataFrame:
     """Pieces of ``examples`` (doc_id, text, prompt_tokens) with their place in a sequence.
 
-    ``ids`` holds a piece's ids as little-endian unsigned 32-bit numbers.
+    ``ids`` holds a piece's ids as little-endian unsigned 32-bit numbers. Workers keep the ids
+    of up to ``cached_words`` words for their next task, unless ``keep_words`` is off.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +200,8 @@ def pack(examples: DataFrame, tokenizer: str, length: int = LENGTH, segments: in
             held.update(zip(doc.tolist(), zip(batch.column("doc_id").to_pylist(), np.split(ids, at[1:-1]), strict=True), strict=True))
             yield emit(np.stack([doc, np.zeros_like(doc), sizes, np.minimum(prompts, sizes)], axis=1), last=False)
         yield emit(np.zeros((0, 4), dtype=np.int64), last=True)
-        words.known = {}
+        if not keep_words:
+            words.known = {}
 
     bound_batches(examples.sparkSession)
     return examples.select(F.col("doc_id").cast("long"), "text", F.col("prompt_tokens").cast("long")).mapInArrow(run, _SCHEMA)
