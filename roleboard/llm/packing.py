@@ -115,48 +115,66 @@ class WordIds:
 
 
 class Packer:
-    """Turns pieces (tokens, loss tokens) into sequences. Pieces are rows of [doc, start, length, prompt left]."""
+    """Turns pieces [doc, start, length, prompt left] into sequences.
+
+    Pieces with equal needs are kept together, so that a choice looks at each need once, however many pieces have it.
+    """
 
     def __init__(self, length: int, segments: int, loss: int):
         self.limit = np.array([length, segments, loss], dtype=np.float64)
-        self.rest = np.zeros((0, 4), dtype=np.int64)
+        self.needs, self.counts = np.zeros((0, 3)), np.zeros(0, dtype=np.int64)
+        self.pieces: list[list[list[int]]] = []
+        self.kinds: dict[tuple[int, int], int] = {}
+
+    def docs(self) -> set[int]:
+        """The documents of the pieces that are left."""
+        return {piece[0] for alike in self.pieces for piece in alike}
+
+    def _put(self, pieces: list[list[int]]) -> None:
+        new = []
+        for piece in pieces:
+            need = piece[2], max(0, piece[2] - piece[3])
+            if need not in self.kinds:
+                self.kinds[need] = len(self.pieces)
+                self.pieces.append([])
+                new.append([need[0], 1, need[1]])
+            self.pieces[self.kinds[need]].append(piece)
+        if new:
+            self.needs = np.concatenate([self.needs, np.array(new, dtype=np.float64)])
+        self.counts = np.array([len(alike) for alike in self.pieces])
 
     def add(self, pieces: np.ndarray, last: bool) -> Iterator[np.ndarray]:
         """Sequences of pieces; what cannot fill one stays for the next call unless it is the last."""
-        length = int(self.limit[0])
-        pool = np.concatenate([self.rest, pieces])
-        free = np.ones(len(pool), dtype=bool)
-        while free.any():
-            if not last and pool[free, 2].sum() < 2 * length:
-                break
+        left = [piece for alike in self.pieces for piece in alike]
+        self.needs, self.pieces, self.kinds = np.zeros((0, 3)), [], {}
+        self._put(left + pieces.tolist())
+        while self.counts.any() and (last or self.counts @ self.needs[:, 0] >= 2 * self.limit[0]):
             room, chosen = self.limit.copy(), []
-            while room[0] > 0 and room[1] > 0:
-                open_ = np.flatnonzero(free)
-                if not len(open_):
-                    break
-                need = np.empty((len(open_), 3))
-                need[:, 0] = pool[open_, 2]
-                need[:, 1] = 1
-                need[:, 2] = np.maximum(0, pool[open_, 2] - pool[open_, 3])
-                fits = (need <= room).all(axis=1)
+            while room[0] > 0 and room[1] > 0 and self.counts.any():
+                there = self.counts > 0
+                fits = there & (self.needs <= room).all(axis=1)
                 if fits.any():
-                    value = np.where(fits, (need / self.limit) @ (room / self.limit), -1)
-                    k = int(value.argmax())
-                    free[open_[k]] = False
-                    chosen.append(pool[open_[k]])
-                    room -= need[k]
+                    k = int(np.where(fits, (self.needs / self.limit) @ (room / self.limit), -1).argmax())
+                    need = self.needs[k]
+                    # Half of the equal pieces that would fit go in before the others are looked at again.
+                    n = min(int(self.counts[k]), max(1, int((room[need > 0] / need[need > 0]).min()) // 2))
+                    chosen += self.pieces[k][-n:]
+                    del self.pieces[k][-n:]
+                    self.counts[k] -= n
+                    room -= n * need
                     continue
-                k = open_[int(need[:, 0].argmax())]
-                doc, start, size, prompt = pool[k]
+                k = int(np.where(there, self.needs[:, 0], -1).argmax())
+                doc, start, size, prompt = self.pieces[k][-1]
                 cut = int(min(room[0], size, prompt + room[2]))
                 if cut <= 0:
                     break
-                chosen.append(np.array([doc, start, cut, min(prompt, cut)]))
+                self.pieces[k].pop()
+                self.counts[k] -= 1
+                chosen.append([doc, start, cut, min(prompt, cut)])
                 room -= [cut, 1, max(0, cut - prompt)]
-                pool[k] = doc, start + cut, size - cut, max(0, prompt - cut)
-                free[k] = size > cut
+                if size > cut:
+                    self._put([[doc, start + cut, size - cut, max(0, prompt - cut)]])
             yield np.array(chosen)
-        self.rest = pool[free]
 
 
 _SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -196,7 +214,7 @@ def pack(examples: DataFrame, tokenizer: str, length: int = LENGTH, segments: in
             sizes, prompts = np.diff(at), batch.column("prompt_tokens").to_numpy()
             doc = number + np.arange(len(sizes))
             number += len(sizes)
-            held = {d: held[d] for d in set(packer.rest[:, 0].tolist())}
+            held = {d: held[d] for d in packer.docs()}
             held.update(zip(doc.tolist(), zip(batch.column("doc_id").to_pylist(), np.split(ids, at[1:-1]), strict=True), strict=True))
             yield emit(np.stack([doc, np.zeros_like(doc), sizes, np.minimum(prompts, sizes)], axis=1), last=False)
         yield emit(np.zeros((0, 4), dtype=np.int64), last=True)
@@ -212,7 +230,7 @@ def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in sequences of at most 2048 tokens; every token bears loss."""
+    """All documents in sequences of at most 2048 tokens; every token bears loss, and short texts fill a sequence too."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", F.lit(0).alias("prompt_tokens"))
-    return pack(documents, tokenizer_file()).select(
+    return pack(documents, tokenizer_file(), segments=LENGTH).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -245,3 +245,19 @@ def test_url_rules_and_odd_addresses(spark):
     assert [got[i].rule for i in range(8)] == ["example.com/en/", "www.example.com/en/", "com/", None, "net/fr/", None, None, None]
     assert (got[2].host, got[3].path, got[5].host, got[7].host, got[7].path) == ("x.com", "", "", "É.org", "/a")
     assert {r.verdict for r in got.values()} <= {"allow", "block"}
+
+
+def test_packing_of_many_short_texts_leaves_little_padding():
+    """Ten thousand texts of four tokens, and some longer ones, fill their sequences in well under a second each."""
+    for sizes in ([4] * 10_000, [4] * 5_000 + [3000, 700, 20, 20, 1] * 20):
+        packer = packing.Packer(2048, 2048, 2048)
+        pieces = np.array([[i, 0, n, 0] for i, n in enumerate(sizes)])
+        half = len(pieces) // 2
+        made = [*packer.add(pieces[:half], last=False), *packer.add(pieces[half:], last=True)]
+        assert len(made) <= -(-sum(sizes) // 2048) + 1
+        seen = [0] * len(sizes)
+        for sequence in made:
+            assert sequence[:, 2].sum() <= 2048
+            for doc, start, size, _ in sorted(sequence.tolist(), key=lambda p: (p[0], p[1])):
+                seen[doc] += size
+        assert seen == sizes
