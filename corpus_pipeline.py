@@ -55,7 +55,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All tokens that are left, in sequences of at most 2048."""
-    return pack(docs.withColumn("prompt_tokens", F.lit(0)), tokenizer_file(), cached_words=CACHED_WORDS)
+    return pack(docs.withColumn("prompt_tokens", F.lit(0)), tokenizer_file(), cached_words=CACHED_WORDS, keep_words=False)
 
 
 STAGES = [
