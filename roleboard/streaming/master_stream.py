@@ -47,8 +47,6 @@ from roleboard.streaming.state import SEED_EPOCH, StateVersions
 
 TABLES = ("master", "skill_freq", "month_hist", "month_posts")
 COMPACT_EVERY = 8
-#: Buckets of a new stream's master. An existing stream keeps its own number.
-BUCKETS = 64
 
 
 # ---- count tables derived from master rows ---------------------------------------------------
@@ -152,10 +150,12 @@ class MasterStream:
         root: str,
         seed_master: DataFrame,
         compact_every: int = COMPACT_EVERY,
-        buckets: int = BUCKETS,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
+        # A new stream has as many buckets as the session has shuffle partitions, which follow the size of the data.
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         marker = f"{self.root}/_BUCKETS"
         if not path_exists(spark, marker):
             write_text_file(spark, marker, str(buckets))
