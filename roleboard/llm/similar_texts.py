@@ -41,6 +41,8 @@ SIMILAR = 75
 #: A block seen this often is offered last.
 COMMON = 32
 PARITY_BITS = 1024
+#: Text that is worked on at a time: its sets, blocks and keys take many times as much memory.
+STEP_BYTES = 2 << 20
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +115,8 @@ def block_keys(sets: np.ndarray, at: np.ndarray) -> list[tuple[np.ndarray, np.nd
 
 
 def _all_keys(batch: pa.RecordBatch) -> np.ndarray:
-    return np.concatenate([keys for _, keys, _, _ in block_keys(*shingle_sets(batch.column("text")))])
+    steps = (block_keys(*shingle_sets(part.column("text"))) for part in slices([batch], size=STEP_BYTES))
+    return np.concatenate([np.zeros(0, np.uint64), *[keys for step in steps for _, keys, _, _ in step]])
 
 
 def _offered(sets: np.ndarray, at: np.ndarray, levels: Levels) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +141,7 @@ _SET_SCHEMA = "doc_id long, n_shingles long, set_xor long, set_sum long, keys ar
 
 def _describe(documents: DataFrame, levels) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=STEP_BYTES):
             sets, at = shingle_sets(batch.column("text"))
             owner, keys = _offered(sets, at, levels.value)
             order = np.argsort(owner, kind="stable")
