@@ -16,6 +16,7 @@ Folder layout of a workspace::
     <root>/master/version=N/        posting master, one row per uuid
     <root>/batches/batch_id=B/load=L/  valid rows of each run, apart for each time it was loaded
     <root>/runs/version=N/          ledger: each run, its outcome and the load that counts
+    <root>/rejected/version=N/      invalid rows of an adopted older master, with reasons
     <root>/ingest_counts/version=N/ per-run counts of the latest ingest
     <root>/clean/version=N/         clean rows; version N-1 is the snapshot
     <root>/layers/<layer>/<table>/version=N/   bronze, silver and gold tables
@@ -67,6 +68,10 @@ class Workspace:
     def history(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/history")
 
+    @property
+    def rejected(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/rejected")
+
     @property
     def runs(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/runs")
@@ -247,6 +252,24 @@ def withdraw_job(ws: Workspace, lost: DataFrame) -> int:
     return version
 
 
+def adopt_job(ws: Workspace, legacy: DataFrame) -> int:
+    """Add the valid rows of an older job's master whose postings the master lacks, as a new version.
+
+    They count as older than every other row, so any batch can replace them. The invalid
+    rows are kept apart in the workspace's ``rejected`` table, each with its reason.
+    """
+    _first_version(ws, None)
+    master, ledger = ws.master.read(), ws.ledger()
+    ws.rejected.write(versions.reject(legacy))
+    oldest = (master.agg(F.min("batch_id")).first()[0] or 0) - 1
+    new = versions.validate(legacy).join(master.select("uuid"), "uuid", "left_anti")
+    load = archive_batches(ws, new.withColumns({"batch_id": F.lit(oldest).cast("long"), "seq": F.lit(0).cast("long")}))
+    version = ws.master.write(master.unionByName(_archived(ws).where(F.col("load") == load).drop("load")))
+    adopted = ws.spark.createDataFrame([(oldest,)], "run_id long")
+    ws.runs.write(ledger.unionByName(_entries(adopted, "legacy", F.lit("adopted"), F.lit(load))))
+    return version
+
+
 def history_job(ws: Workspace, batches: DataFrame, seed_master: DataFrame | None = None) -> int:
     """Extend the version history with new batch rows as a new table version.
 

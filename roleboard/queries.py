@@ -420,6 +420,13 @@ def withdraw_runs(spark: SparkSession, data_dir: str, run_ids=None) -> DataFrame
     return ws.master.read(v)
 
 
+def adopt_legacy_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upserted master with the postings that only the older job's master has."""
+    ws = _workspace(spark, "adopt_legacy_master")
+    jobs.upsert_job(ws, tables.posting_batches(spark, data_dir), seed_master=tables.posting_master(spark, data_dir))
+    return ws.master.read(jobs.adopt_job(ws, import_legacy_master(spark, data_dir)))
+
+
 def clean_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed in the clean table when the batches were folded into the old master."""
     ws = _workspace(spark, "clean_snapshot_diff")

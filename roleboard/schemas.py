@@ -29,7 +29,7 @@ MASTER = T.StructType(
 #: Batch rows as archived: apart for each time that a run was loaded.
 ARCHIVED_BATCH = T.StructType([*MASTER.fields, T.StructField("load", S)])
 
-#: One row per run and source of its rows (``batch`` or ``pages``).
+#: One row per run and source of its rows (``batch``, ``pages`` or ``legacy``).
 RUN_LEDGER = T.StructType(
     [
         T.StructField("run_id", L),

@@ -1,7 +1,7 @@
 """DuckDB statements for the daily job on successive days, withdrawn runs and table comparisons."""
 
 from roleboard import params
-from roleboard.sql.master import COLS, MASTER_CTE
+from roleboard.sql.master import COLS, IMPORT_LEGACY_MASTER, IS_VALID, MASTER_CTE
 from roleboard.sql.pages import FLAT_CTE, INGEST_RUNS, PAGES_CTE
 from roleboard.sql.reports import CLEAN_CTE, full_refresh
 
@@ -26,6 +26,12 @@ landed_pages AS (SELECT * FROM main.landed_pages WHERE run_id NOT IN {FAULTY}),
 left_over AS ({INGEST_RUNS})
 SELECT * FROM left_over"""
 
+ADOPT_LEGACY_MASTER = f"""
+WITH {MASTER_CTE}, old AS ({IMPORT_LEGACY_MASTER})
+SELECT {COLS} FROM master
+UNION ALL
+SELECT *, (SELECT min(batch_id) - 1 FROM master), 0 FROM old WHERE {IS_VALID} AND uuid NOT IN (SELECT uuid FROM master)"""
+
 CLEAN_SNAPSHOT_DIFF = f"""
 WITH old AS (
     SELECT DISTINCT ON (uuid, role) * FROM (
@@ -77,6 +83,7 @@ PAYLOAD_VIOLATIONS = f"WITH {PAGES_CTE}, {FLAT_CTE} " + " UNION ALL ".join(
 STATEMENTS = {
     "daily_refresh": DAILY_REFRESH,
     "withdraw_runs": WITHDRAW_RUNS,
+    "adopt_legacy_master": ADOPT_LEGACY_MASTER,
     "clean_snapshot_diff": CLEAN_SNAPSHOT_DIFF,
     "payload_violations": PAYLOAD_VIOLATIONS,
 }

@@ -587,3 +587,19 @@ def test_catalog_moves_to_a_new_version_at_once(spark, scratch, monkeypatch):
         assert counts() == first
     build(6)
     assert counts()[0] == 6
+
+
+def test_adopted_postings_are_the_oldest(spark, ingested):
+    # An older master made up for the test: a is known, x is new and y has no salary.
+    ws = ingested
+    old = [_row("a", 500, 600, 0, 0), _row("x", 500, 600, 0, 0), _row("y", None, 600, 0, 0)]
+    legacy_rows = spark.createDataFrame(old, schemas.MASTER).select(*params.POSTING_COLUMNS)
+    before = _salaries(ws)
+    for _ in range(2):
+        jobs.adopt_job(ws, legacy_rows)
+        assert _salaries(ws) == {**before, "x": 500}
+        assert [(r.uuid, r.reason) for r in ws.rejected.read().collect()] == [("y", "null_salary")]
+    jobs.ingest_job(ws, _landing(spark, (20, {"x": 20000})), _runs(spark))
+    assert _salaries(ws)["x"] == 20000
+    jobs.withdraw_job(ws, spark.createDataFrame([(20,)], "run_id long"))
+    assert _salaries(ws)["x"] == 500
