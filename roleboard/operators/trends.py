@@ -1,15 +1,17 @@
-"""Month-by-month views of skill demand and pay over clean rows.
+"""How skill demand, hiring and pay move over time.
 
-Both reports count a posting in every month it was active (see
+Reports by month count a posting in every month it was active (see
 :mod:`roleboard.operators.periods`), so they line up with the monthly report.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roleboard import params
 from roleboard.functions.dates import month_text
+from roleboard.functions.numbers import salary_midpoint
 from roleboard.operators.periods import with_month
 
 
@@ -99,3 +101,42 @@ def level_salary_bands(clean: DataFrame) -> DataFrame:
             F.col("q")[2].alias("salary_p75"),
         )
     )
+
+
+def company_name(display: Column) -> Column:
+    """A company's display name without differences of case and spacing; null when nothing is left."""
+    name = F.trim(F.regexp_replace(F.lower(display), r"[\t-\r ]+", " "))
+    return F.when(name != "", name)
+
+
+def hiring_company_activity(clean: DataFrame, companies: DataFrame) -> DataFrame:
+    """Postings and exact median salary midpoint per hiring company and active month.
+
+    A posting counts once a month, however many roles it has; one without a known
+    company counts under a null company.
+    """
+    postings = clean.select("uuid", "salary_midpoint", "newPostingDate", "scrape_date").distinct()
+    named = postings.join(companies.select("uuid", company_name(F.col("company")).alias("company")), "uuid", "left")
+    return (
+        with_month(named)
+        .groupBy(month_text(F.col("_month")).alias("active_month"), "company")
+        .agg(F.count(F.lit(1)).alias("postings"), F.percentile("salary_midpoint", F.lit(0.5)).alias("median_salary"))
+    )
+
+
+def pay_revisions(clean: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per role, how many postings ended above or below the pay they first offered, and by how much.
+
+    ``versions`` holds every accepted row of each posting. Only the first and the last
+    monthly one count, so each posting is reduced to two numbers before it meets its roles.
+    """
+    arrival, offer = F.struct("batch_id", "seq"), salary_midpoint(F.col("salary_minimum"), F.col("salary_maximum"))
+    ends = versions.where(F.col("type") == params.PAY_PERIOD).groupBy("uuid").agg(
+        F.min_by(offer, arrival).alias("first"), F.max_by(offer, arrival).alias("last"))
+    change = F.when((F.col("first") != F.col("last")) & (F.col("first") > 0), 100 * (F.col("last") - F.col("first")) / F.col("first"))
+    return clean.select("uuid", "role").distinct().join(ends, "uuid").groupBy("role").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.count_if(F.col("last") > F.col("first")).alias("raised"),
+        F.count_if(F.col("last") < F.col("first")).alias("lowered"),
+        F.percentile(change, F.lit(0.5)).alias("median_change_pct"),
+    )

@@ -280,6 +280,17 @@ def level_salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.level_salary_bands(clean_rows(spark, data_dir, used=()))
 
 
+def hiring_company_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings and median pay per hiring company and month."""
+    return trends.hiring_company_activity(clean_rows(spark, data_dir, used=()), tables.read_table(spark, data_dir, "posting_companies"))
+
+
+def pay_revisions_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and by how much, the pay of open postings was raised or lowered, per role."""
+    offers = tables.posting_master(spark, data_dir).unionByName(versions.validate(tables.posting_batches(spark, data_dir)))
+    return trends.pay_revisions(clean_rows(spark, data_dir, used=()), offers)
+
+
 def skill_salary_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median pay of a role's postings listing each skill against the role's median."""
     return reports.skill_salary_premium(clean_rows(spark, data_dir, used=("skills",)))

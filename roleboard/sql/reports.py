@@ -415,3 +415,27 @@ SKILL_SALARY_PREMIUM = f"""WITH {MASTER_CTE}, {CLEAN_CTE},
     FROM s JOIN r USING (role)"""
 
 STATEMENTS["skill_salary_premium"] = SKILL_SALARY_PREMIUM
+
+# Distinct postings per month under their company's name without differences of case and spacing.
+HIRING_COMPANY_ACTIVITY = f"""WITH {MASTER_CTE}, {CLEAN_CTE}, {MONTHS_CTE},
+    named AS (SELECT uuid, trim(regexp_replace(lower(company), '[\\t-\\r ]+', ' ', 'g')) AS company FROM posting_companies),
+    p AS (SELECT DISTINCT uuid, strftime(m, '%Y-%m') AS active_month, salary_midpoint FROM month_rows)
+    SELECT active_month, nullif(company, '') AS company, count(*) AS postings,
+        median(CAST(salary_midpoint AS DOUBLE)) AS median_salary
+    FROM p LEFT JOIN named USING (uuid) GROUP BY ALL"""
+
+# First and last monthly offer of each posting among all its accepted versions.
+PAY_REVISIONS_BY_ROLE = f"""WITH {MASTER_CTE}, {CLEAN_CTE},
+    offers AS (
+        SELECT uuid, floor((salary_minimum + salary_maximum) / 2) AS x,
+            row_number() OVER (PARTITION BY uuid ORDER BY batch_id, seq) AS up,
+            row_number() OVER (PARTITION BY uuid ORDER BY batch_id DESC, seq DESC) AS down
+        FROM all_versions WHERE type = 'Monthly'
+    ),
+    ends AS (SELECT uuid, max(x) FILTER (WHERE up = 1) AS a, max(x) FILTER (WHERE down = 1) AS b FROM offers GROUP BY uuid)
+    SELECT role, count(*) AS postings, count(*) FILTER (WHERE b > a) AS raised, count(*) FILTER (WHERE b < a) AS lowered,
+        median(CASE WHEN a <> b AND a > 0 THEN 100 * (b - a) / a END) AS median_change_pct
+    FROM (SELECT DISTINCT uuid, role FROM clean) JOIN ends USING (uuid) GROUP BY role"""
+
+STATEMENTS["hiring_company_activity"] = HIRING_COMPANY_ACTIVITY
+STATEMENTS["pay_revisions_by_role"] = PAY_REVISIONS_BY_ROLE

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("posting_master", "posting_batches", "landed_pages", "scrape_runs", "legacy_master")
+TABLES = ("posting_master", "posting_batches", "landed_pages", "scrape_runs", "legacy_master", "posting_companies")
 
 
 def _norm(v):
