@@ -8,14 +8,12 @@ null, so a value read back equals the value written.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roleboard.operators.ordering import global_row_number
-from roleboard.sources.storage import join_parts
+from roleboard.sources.storage import write_one_csv
 
 EXACT_OPTIONS = {
     "header": "true",
@@ -59,11 +57,7 @@ def write_single_csv(df: DataFrame, path: str, order: list[Column] | None = None
     file system then appends the parts' bytes to one file, so no task ever
     holds more than its part. An empty frame still gets its header.
     """
-    parts = f"{path.rstrip('/')}-parts-{uuid.uuid4().hex}"
-    rows = df.orderBy(*order) if order else df
-    rows.write.options(**{**EXACT_OPTIONS, "header": "false"}).mode("errorifexists").csv(parts)
-    header = ",".join(df.columns) + "\n"
-    join_parts(df.sparkSession, parts, f"{path.rstrip('/')}/part-00000.csv", header)
+    write_one_csv(df.orderBy(*order) if order else df, f"{path.rstrip('/')}/part-00000.csv", EXACT_OPTIONS)
 
 
 def read_exact_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

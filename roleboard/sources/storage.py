@@ -13,6 +13,7 @@ This assumes one writer per table at a time, which holds for a daily job.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,16 +65,20 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def join_parts(spark: SparkSession, parts: str, target: str, header: str) -> None:
-    """Make one new file of a header and the part files of a folder, in the order of their names.
+def write_one_csv(df: DataFrame, target: str, options: dict[str, str]) -> None:
+    """Write ``df`` as the new CSV file ``target`` with a header, in the order of its partitions.
 
-    ``parts`` is a folder that the caller has just written; it goes once the file is complete.
+    The rows are written in parallel into a folder of this call's own. The bytes of
+    its parts are then appended to the file one after the other, and the folder goes.
     """
+    spark = df.sparkSession
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    parts = f"{target}-parts-{uuid.uuid4().hex}"
+    df.write.options(**{**options, "header": "false"}).mode("errorifexists").csv(parts)
     fs, p = _fs(spark, target)
     out = fs.create(p, False)
     try:
-        out.write(bytearray(header.encode("utf-8")))
+        out.write(bytearray((",".join(df.columns) + "\n").encode("utf-8")))
         for name in sorted(n for n in list_children(spark, parts) if n.startswith("part-")):
             source = fs.open(jvm.org.apache.hadoop.fs.Path(f"{parts}/{name}"))
             try:
