@@ -13,8 +13,9 @@ text with more than D of them has no partner and sends no rows at all. Wording
 that very many texts share comes last and is hardly ever needed.
 
 Candidates are checked exactly on their full sets. Groups are not expanded into
-pairs: candidates of a block are compared with one hub until that joins nothing
-more, and then only pairs between different groups are left to compare.
+pairs: of blocks with the same sets one is kept, and its sets are compared with one
+hub while that still joins many. What is left between different groups is compared
+by bit sketches, large blocks in parts, and only pairs that may link are sent on.
 
 Texts: null and blank texts have no shingles and link with nothing. Equal sets
 always link. Repeated doc_ids are kept as rows of their own and share a component.
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roleboard.llm.repeats import Levels, count_repeats, sketch_bits
-from roleboard.llm.store import components, keep
+from roleboard.llm.store import components, keep, keep_for_now, look_up
 from roleboard.llm.words import bound_batches, column_bytes, find_words, hash_windows, hash_words, mix, slices
 from roleboard.sources.tables import read_table
 
@@ -43,6 +44,10 @@ COMMON = 32
 PARITY_BITS = 1024
 #: Text that is worked on at a time: its sets, blocks and keys take many times as much memory.
 STEP_BYTES = 2 << 20
+#: Sets of a block that are compared in one go; larger blocks are dealt into parts of about this size.
+PART = 512
+#: Hubs are tried again while they link more than one in so many members of the blocks that are left.
+FEW = 100
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -209,20 +214,26 @@ def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _across(members: DataFrame) -> DataFrame:
-    """Pairs of a block's members that lie in different groups and whose sketches allow a link."""
+    """Pairs of a block's members that lie in different groups and whose sketches allow a link.
+
+    A large block is dealt into parts, and each two parts are compared on their own.
+    """
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
-        """All rows of some blocks, sorted by block: compare each row with its 1st, 2nd, ... follower."""
-        key, ids, comp, n = (rows[c].to_numpy() for c in ("key", "doc_id", "component", "n_shingles"))
+        """All rows of some cells, sorted by cell: compare each row with its 1st, 2nd, ... follower."""
+        cell, ids, comp, n, part, own = (rows[c].to_numpy() for c in ("cell", "doc_id", "component", "n_shingles", "part", "own"))
         bits = np.frombuffer(b"".join(rows["parity"].to_pylist()), np.uint64).reshape(len(ids), -1)
         left, right, i, step = [], [], np.arange(len(ids)), 1
         while True:
             i = i[: np.searchsorted(i, len(ids) - step)]
-            i = i[key[i] == key[i + step]]
+            i = i[cell[i] == cell[i + step]]
             if not len(i):
                 break
-            a = i[comp[i] != comp[i + step]]
+            a = i[(comp[i] != comp[i + step]) & (own[i] | (part[i] != part[i + step]))]
             b = a + step
+            small, large = np.minimum(n[a], n[b]), np.maximum(n[a], n[b])
+            sized = 100 * small >= SIMILAR * large
+            a, b = a[sized], b[sized]
             near = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1) <= _most_different(n[a], n[b])
             left.append(ids[a[near]])
             right.append(ids[b[near]])
@@ -235,61 +246,79 @@ def _across(members: DataFrame) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            keys = batch.column("key").to_numpy()
-            cut = int(np.searchsorted(keys, keys[-1]))
-            if cut or held and held[-1].column("key")[-1].as_py() != keys[0]:
+            cells = batch.column("cell").to_numpy()
+            cut = int(np.searchsorted(cells, cells[-1]))
+            if cut or held and held[-1].column("cell")[-1].as_py() != cells[0]:
                 yield compare(pa.Table.from_batches([*held, batch.slice(0, cut)]))
                 held = []
             held.append(batch.slice(cut))
         if held:
             yield compare(pa.Table.from_batches(held))
 
+    parts = F.ceil(F.col("n_members") / PART)
+    cells = members.withColumn("part", F.pmod(F.xxhash64("doc_id"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
     return (
-        members.select("key", "doc_id", "component", "n_shingles", "parity")
-        .repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long").distinct()
+        cells.select(
+            F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("cell"),
+            "doc_id", "component", "n_shingles", "parity", "part", (F.col("part") == F.col("other")).alias("own"))
+        .repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long").distinct()
     )
 
 
+def _different_blocks(sets: DataFrame) -> DataFrame:
+    """(doc_id, key) of blocks that several sets offer; of blocks with the same sets, one is enough."""
+    offers = sets.select("doc_id", F.xxhash64("doc_id", "set_xor", "set_sum").alias("x"), F.xxhash64("set_sum", "doc_id").alias("y"), F.explode("keys").alias("key"))
+    shared = offers.groupBy("key").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"), F.bit_xor("x").alias("x"), F.bit_xor("y").alias("y"))
+    one = shared.where("low < high").groupBy("low", "high", "n", "x", "y").agg(F.min("key").alias("key")).select("key")
+    return offers.select("doc_id", "key").join(one, "key")
+
+
 def link_similar(documents: DataFrame) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): n_shingles and component_id, the smallest linked doc_id."""
     spark = documents.sparkSession
     bound_batches(spark)
     bits = sketch_bits(documents, 0.13, most=27)
     levels = spark.sparkContext.broadcast(count_repeats(documents, _all_keys, bits, (2, COMMON)))
-    described = keep(_describe(documents, levels), "shingle-sets")
+    described, forget = keep_for_now(_describe(documents, levels), "shingle-sets")
     same = ["n_shingles", "set_xor", "set_sum"]
     classes = described.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first"))
-    copies = keep(described.select("doc_id", *same).join(classes, same).select("doc_id", "first"), "equal-sets")
+    rows = keep(look_up(described.select("doc_id", *same), classes, same).select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("first")).alias("first")), "equal-sets")
+    copies = rows.where("first is not null")
+    # A doc_id with several texts links their classes; any other row just takes the label of its class.
+    lowest = copies.groupBy("doc_id").agg(F.min("first").alias("low"), F.max("first").alias("high"))
+    links = copies.join(lowest.where("low < high"), "doc_id").where("first > low").select(F.col("first").alias("a"), F.col("low").alias("b"))
     firsts = copies.select(F.col("first").alias("doc_id")).distinct()
     sets = keep(described.where("shingles is not null").join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id", *same]), "distinct-sets")
-    links = copies.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    offers = sets.select("doc_id", F.explode("keys").alias("key"))
-    groups, turns = None, []
+    forget()
+    brief = sets.select("doc_id", "n_shingles", "parity")
+    members = keep(_different_blocks(sets), "shared-blocks").withColumn("component", F.col("doc_id"))
+    turns = []
     while True:
         # Every set starts as a group of its own. A block whose sets are all in one group is done for good.
-        members = offers.withColumn("component", F.col("doc_id"))
-        hub = F.col("doc_id")
-        if groups is not None:
-            members = keep(offers.join(groups, "doc_id"), "members")
-            hub = F.xxhash64("doc_id", F.lit(len(turns)))
+        hub = F.xxhash64("doc_id", F.lit(len(turns))) if turns else F.col("doc_id")
         mixed = members.groupBy("key").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
+            F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n_members"),
             F.min_by(F.struct("doc_id", "component"), hub).alias("hub"),
-        ).where("low < high").select("key", "hub")
+        ).where("low < high").select("key", "n_members", "hub")
         members = keep(members.join(mixed, "key"), "mixed-blocks")
         pairs = members.where("component <> hub.component").select(
             F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct()
         new = keep(_verify(pairs, sets), "verified")
-        if new.isEmpty():
+        found = new.count()
+        if found:
+            turns.append(new)
+            groups = components(reduce(DataFrame.union, turns)).withColumnRenamed("id", "doc_id")
+            members = members.select("doc_id", "key", "n_members").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        # Hubs save work while they join many sets; the comparison below finds what they leave.
+        if found * FEW <= members.count():
             break
-        turns.append(new)
-        groups = sets.select("doc_id").join(components(reduce(DataFrame.union, turns)).withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-            "doc_id", F.coalesce("component", "doc_id").alias("component"))
-        offers = members.select("doc_id", "key")
-    brief = sets.select("doc_id", "n_shingles", "parity")
-    last = _verify(_across(members.drop("hub").join(brief, "doc_id")), sets)
-    groups = components(reduce(DataFrame.union, [links, *turns, last]))
-    return described.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        members = members.drop("n_members", "hub")
+    last = _verify(_across(members.join(brief, "doc_id")), sets)
+    groups = components(reduce(DataFrame.union, [links, *turns, last])).withColumnRenamed("id", "low")
+    labels = look_up(lowest.select("doc_id", "low"), groups, ["low"]).select("doc_id", F.coalesce("component", "low").alias("component"))
+    return rows.select("doc_id", "n_shingles").join(labels, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 

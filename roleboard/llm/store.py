@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +16,33 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     The copy is there for every executor, so losing one never repeats the work
     behind it, and each later reader reads only the columns it needs.
     """
+    return keep_for_now(df, name)[0]
+
+
+def keep_for_now(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], None]]:
+    """As ``keep``, with a function that removes the copy once all that reads it is written."""
     spark = df.sparkSession
     path = fresh_run_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+
+    def forget() -> None:
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+    return spark.read.schema(df.schema).parquet(path), forget
+
+
+def look_up(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+    """Left join of ``rows`` with ``table``, which has one row per key.
+
+    Fewer than a thousand keys can each hold over a thousandth of all rows. Those are
+    broadcast, so that no task gets all rows of such a key.
+    """
+    often = rows.groupBy(*on).count().where(F.col("count") * 1000 > rows.count()).select(*on)
+    hot = table.join(F.broadcast(often), on).withColumn("_hot", F.lit(True))
+    known = rows.join(F.broadcast(hot), on, "left")
+    return known.where("_hot").drop("_hot").unionByName(
+        known.where("_hot is null").select(*rows.columns).join(table, on, "left"))
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -77,6 +77,25 @@ def test_similar_texts_equal_all_pairs(documents, empty):
     assert similar_texts.link_similar(empty).count() == 0
 
 
+def test_large_blocks_are_compared_in_parts(spark, monkeypatch):
+    """All texts share a passage, but link only within nine groups; blocks are cut to parts of four."""
+    monkeypatch.setattr(similar_texts, "PART", 4)
+    shared = " ".join(f"s{k}" for k in range(60))
+    other = [" ".join(f"t{i % 8}x{k}" for k in range(18)) + f" u{i}" for i in range(40)]
+    rows = [(i, f"{shared} {other[i]}" if i < 30 else f"{shared} v{i}", "") for i in range(40)]
+    rows += [(50, rows[3][1], ""), (3, rows[12][1], ""), (50, "only here", "")]
+    sets = [(i, _shingles(t)) for i, t, _ in rows]
+    label = {i: i for i, _ in sets}
+    for _ in sets:
+        for a, x in sets:
+            for b, y in sets:
+                if 100 * len(x & y) >= 75 * len(x | y):
+                    label[a] = label[b] = min(label[a], label[b])
+    got = similar_texts.link_similar(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == sorted((i, label[i]) for i, _ in sets)
+    assert len(set(label.values())) > 5
+
+
 def _without_repeats(rows):
     words = [(-1 if i is None else i, (t or "").split()) for i, t, _ in rows]
     first = {}
