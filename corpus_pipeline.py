@@ -28,11 +28,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of similar ones: the smallest doc_id. Rows without a doc_id stay."""
-    first = link_similar(docs).where("doc_id = component_id").select("doc_id").distinct()
-    one = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    kept = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").withColumn("_n", one).where("_n = 1")
-    return kept.select(*docs.columns).union(docs.where("doc_id is null"))
+    """One document of each group of similar ones: that with the smallest doc_id.
+
+    Different texts that share a doc_id are documents of their own. Of equal rows one stays.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = link_similar(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.join(rows.select("doc_id", "_row"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    one = F.row_number().over(Window.partitionBy("_row").orderBy("doc_id"))
+    return rows.join(first, "_row", "left_semi").withColumn("_n", one).where("_n = 1").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
