@@ -19,6 +19,7 @@ from roleboard.llm.words import slices
 
 ROWS = 2
 _SLICE_BITS = 16
+_FETCHES = 16
 _MULTIPLIERS = (0xA24BAED4963EE407, 0x9FB21C651E98DF25)
 
 
@@ -97,7 +98,8 @@ def count_repeats(
     )
     width = 1 << (_SLICE_BITS - 3)
     maps = [np.zeros((len(thresholds), per_row * width), dtype=np.uint8) for _ in range(ROWS)]
-    for r in merged.toLocalIterator():
+    # The driver fetches one partition after the other, so the merged slices are first put into a few.
+    for r in merged.repartition(_FETCHES).toLocalIterator():
         row, at = divmod(r["slice"], per_row)
         maps[row][:, at * width : (at + 1) * width] = np.frombuffer(r["reached"], np.uint8).reshape(-1, width)
     return Levels(bits, maps)

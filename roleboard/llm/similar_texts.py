@@ -47,7 +47,7 @@ STEP_BYTES = 2 << 20
 #: Sets of a block that are compared in one go; larger blocks are dealt into parts of about this size.
 PART = 512
 #: Hubs are tried again while they link more than one in so many members of the blocks that are left.
-FEW = 100
+FEW = 20
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

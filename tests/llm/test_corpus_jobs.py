@@ -96,6 +96,16 @@ def test_large_blocks_are_compared_in_parts(spark, monkeypatch):
     assert len(set(label.values())) > 5
 
 
+def test_different_texts_with_one_doc_id_both_stay(spark, scratch):
+    first, second, third = (" ".join(f"{c}{k}" for k in range(60)) for c in "abc")
+    rows = [(4, first, "x"), (4, second, "x"), (2, f"{first} more", "x"), (7, f"{second} more", "x"), (None, third, "x"), (None, third, "x"),
+            (5, None, "x"), (5, None, "x"), (6, "", "x")]
+    kept = corpus_pipeline.drop_similar(spark, spark.createDataFrame(rows, SCHEMA), scratch)
+    assert kept.columns == ["doc_id", "text", "size"]
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(2, f"{first} more"), (4, second), (None, third), (5, None), (6, "")}
+    assert kept.count() == 5
+
+
 def _without_repeats(rows):
     words = [(-1 if i is None else i, (t or "").split()) for i, t, _ in rows]
     first = {}
