@@ -7,11 +7,11 @@ where no edge starts: there the piece of text ends, or the next edge is too rare
 matter. Such a place counts for the longest run that does matter. Edges that follow
 one another equally often form an unbranched path, which is sent as one record.
 
-What is too rare is known beforehand from count-min sketches, first of words, then of
-pairs of common words, then of longer runs of common pairs. A sketch never counts too
-low, so no phrase with enough occurrences is lost, and all counts are exact. Sketches
-have a largest size: beyond some 50 GB of text they let more rare runs pass, which
-costs shuffling but changes no result.
+What is too rare is known beforehand from filters of the common runs, first of words,
+then of pairs of common words, then of longer runs of common pairs. A filter misses
+none, so no phrase with enough occurrences is lost, and all counts are exact. Filters
+have a largest size: in very large corpora they let more rare runs pass, which costs
+shuffling but changes no result.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from roleboard.llm.words import bound_batches, column_bytes, find_words, hash_wi
 from roleboard.sources.tables import read_table
 
 LONGEST = 4
-#: Expected words per byte of text, divided by the count that a counter may gather from rare words.
-COUNTERS_PER_BYTE = 0.16 / 16
+#: Expected words per byte of text.
+WORDS_PER_BYTE = 0.16
 
 _PIECE_END = np.zeros(256, dtype=bool)
 _PIECE_END[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -137,7 +137,7 @@ def count_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """Runs of up to four words with at least ``least`` occurrences (lang, phrase, words, f), and words per lang (lang, n)."""
     bound_batches(docs.sparkSession)
     texts = docs.select("text", F.col("lang").cast("string").alias("lang"))
-    bits = sketch_bits(texts, COUNTERS_PER_BYTE)
+    bits = sketch_bits(texts, WORDS_PER_BYTE)
     words = count_repeats(texts, candidates_of([], (1,)), bits, (least,))
     pairs = count_repeats(texts, candidates_of([words], (2,)), bits, (least,))
     longer = count_repeats(texts, candidates_of([words, pairs], (3, 4)), bits, (least,))

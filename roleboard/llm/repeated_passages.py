@@ -4,9 +4,9 @@ A window is 20 neighbouring words of one document. A word goes if a window over
 it has the same words as a window that starts earlier (in a document with a
 smaller doc_id, or earlier in the same one).
 
-Method: a count-min prefilter. Each window is represented by the smallest of its
-8-word hashes, which equal windows share; a merged sketch over all documents
-counts them. It never counts too low, so a window whose representative occurs
+Method: a prefilter. Each window is represented by the smallest of its
+8-word hashes, which equal windows share, and these are counted over all
+documents. No repeated one is missed, so a window whose representative occurs
 once is unique and stays in its task. Only the others are grouped exactly, by
 the hash of all 20 words. Of equal windows in one slice of a task only the first
 is sent, so the rows sent for a passage grow with the number of slices it is in

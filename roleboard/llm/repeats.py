@@ -1,9 +1,11 @@
-"""A count-min sketch over a whole corpus: which hashed keys occur more than once?
-
-Every task counts its own keys, the partial counts are merged by sketch slice
-in one shuffle, and only "at least so many" bits are kept. Estimates are never
-too low: a key reported as single occurs once. A sketch that is too small for
-its corpus reports more keys as repeated, which costs later work but no result.
+"""Which hashed keys occur more than once in a whole corpus?
+
+Every task sends its keys, as 32-bit places in slices of the hash space, to the task
+that counts their slice. What leaves that task is one small bit filter per threshold,
+which holds only the keys that reach it. So the many keys that occur once fill no
+filter, however large the corpus is. No key that reaches a threshold is ever missed: a
+key reported as single occurs once. A filter that is too small for its corpus reports
+more keys as repeated, which costs later work but no result.
 """
 
 from __future__ import annotations
@@ -17,89 +19,111 @@ from pyspark.sql import functions as F
 
 from roleboard.llm.words import slices
 
-ROWS = 2
 _SLICE_BITS = 16
 _FETCHES = 16
-_MULTIPLIERS = (0xA24BAED4963EE407, 0x9FB21C651E98DF25)
+_SPREAD = np.uint64(0xA24BAED4963EE407)
+#: Each key has a place in its slice, and two bits of a filter that follow from the place.
+_PROBES = (np.uint32(0x9E3779B1), np.uint32(0x85EBCA77))
 
 
-def sketch_bits(texts: DataFrame, keys_per_byte: float, most: int = 28) -> int:
-    """Counters per sketch row, as a power of two: two for each expected key, at most 2**most."""
+def sketch_bits(texts: DataFrame, keys_per_byte: float, most: int = 29) -> int:
+    """Size of the filter of repeated keys, as a power of two: a bit or two for each expected key, at most 2**most."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return int(min(most, max(_SLICE_BITS, np.ceil(np.log2(2 * keys_per_byte * size + 1)))))
+    return int(min(most, max(_SLICE_BITS, np.ceil(np.log2(keys_per_byte * size + 1)))))
+
+
+def _places(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slice of each key and its place there."""
+    spread = keys * _SPREAD
+    spread ^= spread >> np.uint64(32)
+    spread *= _SPREAD
+    cut = bits - _SLICE_BITS
+    return (spread >> np.uint64(64 - cut) if cut else np.zeros_like(spread)).astype(np.int64), (spread >> np.uint64(32 - cut)).astype(np.uint32)
 
 
-def _places(keys: np.ndarray, row: int, bits: int) -> np.ndarray:
-    return ((keys * np.uint64(_MULTIPLIERS[row])) >> np.uint64(64 - bits)).astype(np.int64)
+def _filter_bits(threshold: int) -> int:
+    """Bits of a slice's filter, as a power of two: only one in ``threshold`` keys can reach it."""
+    return _SLICE_BITS + 1 - (threshold.bit_length() - 1)
 
 
 class Levels:
-    """Bits that say, per counter, whether it reached each threshold."""
+    """Filters of the keys that reach each threshold."""
 
-    def __init__(self, bits: int, maps: list[np.ndarray]):
-        self.bits, self.maps = bits, maps
+    def __init__(self, bits: int, thresholds: tuple[int, ...], maps: list[np.ndarray]):
+        self.bits, self.thresholds, self.maps = bits, thresholds, maps
 
     def of(self, keys: np.ndarray) -> np.ndarray:
-        """0 for keys that occur once, then how many thresholds the estimate reaches."""
-        out = np.full(len(keys), len(self.maps[0]), dtype=np.uint8)
-        for row in range(ROWS):
-            at = _places(keys, row, self.bits)
-            level = np.zeros(len(keys), dtype=np.uint8)
-            for bitmap in self.maps[row]:
-                level += (bitmap[at >> 3] >> (at & 7).astype(np.uint8)) & 1
-            np.minimum(out, level, out=out)
+        """0 for keys that occur once, then how many thresholds they reach."""
+        part, place = _places(keys, self.bits)
+        out = np.zeros(len(keys), dtype=np.uint8)
+        for threshold, bitmap in zip(self.thresholds, self.maps, strict=True):
+            width = _filter_bits(threshold)
+            reached = np.ones(len(keys), dtype=np.uint8)
+            for probe in _PROBES:
+                at = (part << width) + ((place * probe) >> np.uint32(32 - width))
+                reached &= bitmap[at >> 3] >> (at & 7).astype(np.uint8)
+            out += reached & 1
         return out
 
 
 def count_repeats(
     texts: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], bits: int, thresholds: tuple[int, ...] = (2,)
 ) -> Levels:
-    """Sketch the keys that ``keys_of`` finds in each slice of ``texts``.
+    """Count the keys that ``keys_of`` finds in each slice of ``texts``.
 
-    The result is held by the driver and can be broadcast: it has
-    ``2 * len(thresholds) * 2**bits / 8`` bytes, whatever the corpus size.
+    The result is held by the driver and can be broadcast: it has at most
+    2**bits / 8 bytes for the threshold 2 and fewer for higher ones.
     """
-    per_row = 1 << (bits - _SLICE_BITS)
+    n = 1 << (bits - _SLICE_BITS)
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            keys = keys_of(batch)
-            for row in range(ROWS):
-                at = np.sort(_places(keys, row, bits).astype(np.uint32))
-                first = np.flatnonzero(np.diff(at, prepend=np.uint32(0)) != 0)
-                if len(at) and (not len(first) or first[0] != 0):
-                    first = np.concatenate([[0], first])
-                counts = np.minimum(np.diff(first, append=len(at)), 255).astype(np.uint8)
-                at = at[first]
-                cut = np.searchsorted(at, np.arange(per_row + 1, dtype=np.int64) << _SLICE_BITS)
-                low = at.astype(np.uint16)
-                used = np.flatnonzero(np.diff(cut))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(used + row * per_row, pa.int64()),
-                        pa.array([low[cut[i] : cut[i + 1]].tobytes() for i in used], pa.binary()),
-                        pa.array([counts[cut[i] : cut[i + 1]].tobytes() for i in used], pa.binary()),
-                    ],
-                    names=["slice", "places", "counts"],
-                )
+            part, place = _places(keys_of(batch), bits)
+            at = np.sort((part.astype(np.uint64) << np.uint64(32)) | place)
+            new = np.ones(len(at), dtype=bool)
+            new[1:] = at[1:] != at[:-1]
+            first = np.flatnonzero(new)
+            counts = np.minimum(np.diff(first, append=len(at)), 255).astype(np.uint8)
+            at = at[first]
+            cut = np.searchsorted(at, np.arange(n + 1, dtype=np.uint64) << np.uint64(32))
+            low = at.astype(np.uint32)
+            used = np.flatnonzero(np.diff(cut))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(used, pa.int64()),
+                    pa.array([low[cut[i] : cut[i + 1]].tobytes() for i in used], pa.binary()),
+                    pa.array([counts[cut[i] : cut[i + 1]].tobytes() for i in used], pa.binary()),
+                ],
+                names=["slice", "places", "counts"],
+            )
 
     def merge(table: pa.Table) -> pa.Table:
-        total = np.zeros(1 << _SLICE_BITS, dtype=np.int64)
-        for places, counts in zip(table["places"], table["counts"], strict=True):
-            total[np.frombuffer(places.as_buffer(), np.uint16)] += np.frombuffer(counts.as_buffer(), np.uint8)
-        reached = b"".join(np.packbits(total >= t, bitorder="little").tobytes() for t in thresholds)
-        return pa.table({"slice": table["slice"][:1], "reached": pa.array([reached], pa.binary())})
+        places, counts = (
+            np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (("places", np.uint32), ("counts", np.uint8)))
+        order = np.argsort(places)
+        places = places[order]
+        new = np.ones(len(places), dtype=bool)
+        new[1:] = places[1:] != places[:-1]
+        first = np.flatnonzero(new)
+        total, places = np.add.reduceat(counts[order], first, dtype=np.int64), places[first]
+        reached = []
+        for threshold in thresholds:
+            width = _filter_bits(threshold)
+            bitmap = np.zeros(1 << width, dtype=bool)
+            for probe in _PROBES:
+                bitmap[(places[total >= threshold] * probe) >> np.uint32(32 - width)] = True
+            reached.append(np.packbits(bitmap, bitorder="little").tobytes())
+        return pa.table({"slice": table["slice"][:1], "reached": pa.array([reached], pa.list_(pa.binary()))})
 
     merged = (
         texts.select("text")
         .mapInArrow(partial, "slice long, places binary, counts binary")
         .groupBy("slice")
-        .applyInArrow(merge, "slice long, reached binary")
+        .applyInArrow(merge, "slice long, reached array<binary>")
     )
-    width = 1 << (_SLICE_BITS - 3)
-    maps = [np.zeros((len(thresholds), per_row * width), dtype=np.uint8) for _ in range(ROWS)]
+    maps = [np.zeros((n, 1 << (_filter_bits(t) - 3)), dtype=np.uint8) for t in thresholds]
     # The driver fetches one partition after the other, so the merged slices are first put into a few.
     for r in merged.repartition(_FETCHES).toLocalIterator():
-        row, at = divmod(r["slice"], per_row)
-        maps[row][:, at * width : (at + 1) * width] = np.frombuffer(r["reached"], np.uint8).reshape(-1, width)
-    return Levels(bits, maps)
+        for bitmap, reached in zip(maps, r["reached"], strict=True):
+            bitmap[r["slice"]] = np.frombuffer(reached, np.uint8)
+    return Levels(bits, tuple(thresholds), [bitmap.reshape(-1) for bitmap in maps])

@@ -8,7 +8,7 @@ their sizes bound; so among any D + 1 blocks of one set at least one is equal in
 the other (pigeonhole). Sets are compared per size band, which fixes the blocks.
 
 Which D + 1 blocks a set offers is free as long as all sets use one order. Blocks
-that a count-min sketch has seen once come first, and they can match nothing: a
+that occur once in the corpus come first, and they can match nothing: a
 text with more than D of them has no partner and sends no rows at all. Wording
 that very many texts share comes last and is hardly ever needed.
 
@@ -278,7 +278,7 @@ def link_similar(documents: DataFrame) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): n_shingles and component_id, the smallest linked doc_id."""
     spark = documents.sparkSession
     bound_batches(spark)
-    bits = sketch_bits(documents, 0.13, most=27)
+    bits = sketch_bits(documents, 0.13)
     levels = spark.sparkContext.broadcast(count_repeats(documents, _all_keys, bits, (2, COMMON)))
     described, forget = keep_for_now(_describe(documents, levels), "shingle-sets")
     same = ["n_shingles", "set_xor", "set_sum"]

@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -290,3 +291,21 @@ def test_packing_of_many_short_texts_leaves_little_padding():
             for doc, start, size, _ in sorted(sequence.tolist(), key=lambda p: (p[0], p[1])):
                 seen[doc] += size
         assert seen == sizes
+
+
+def test_words_seen_once_do_not_fill_the_filter_of_repeated_ones(spark):
+    from roleboard.llm.repeats import count_repeats
+    from roleboard.llm.words import column_bytes, find_words, hash_words
+
+    def keys_of(batch):
+        raw, at = column_bytes(batch.column("text"))
+        return hash_words(raw, *find_words(raw, at)[:2], fold_case=False)
+
+    def keys(words):
+        return keys_of(pa.RecordBatch.from_arrays([pa.array([" ".join(words)])], names=["text"]))
+
+    single, twice, often = ([f"{kind}{i}" for i in range(n)] for kind, n in (("s", 300_000), ("t", 500), ("o", 50)))
+    texts = [" ".join(single[i::20] + often * 2 + (twice if i in (3, 11) else [])) for i in range(20)]
+    levels = count_repeats(spark.createDataFrame([(t,) for t in texts], "text string").repartition(4), keys_of, 16, (2, 32))
+    assert (levels.of(keys(twice)) >= 1).all() and (levels.of(keys(often)) == 2).all()
+    assert (levels.of(keys(single)) > 0).mean() < 0.01
