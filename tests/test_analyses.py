@@ -40,6 +40,20 @@ def test_near_duplicate_roles_equal_all_pairs(spark, d):
         assert math.isclose(got[k], want[k])
 
 
+def test_a_word_that_many_roles_use_brings_no_different_ones_together():
+    from roleboard.operators.graphs import word_keys
+
+    roles = [["clerk", f"field{i}"] for i in range(50)] + [["clerk", f"a{i}", f"b{i}"] for i in range(50)]
+    keys = Counter(k for ws in roles for k in word_keys(sorted(ws), 3, 5))
+    assert max(keys.values()) == 1
+    words = "abcdefgh"
+    sets = [c for n in range(1, 9) for c in itertools.combinations(words, n)] + [tuple(f"w{i:02}" for i in range(j, j + 20)) for j in range(9)]
+    found = [set(word_keys(list(c), 3, 5)) for c in sets]
+    for (a, x), (b, y) in itertools.combinations(zip(sets, found, strict=True), 2):
+        both = len(set(a) & set(b))
+        assert x & y or 5 * both < 3 * (len(a) + len(b) - both)
+
+
 def test_role_alias_components_equal_union_find(spark, d):
     from roleboard.functions import titles
 
