@@ -118,7 +118,8 @@ def take_back(master: DataFrame, lost: DataFrame, kept: DataFrame) -> DataFrame:
     disappears if it has none there.
     """
     touched = master.join(lost, "batch_id", "left_semi").select("uuid")
-    older = latest_per_key(kept.join(touched, "uuid", "left_semi").select(*params.MASTER_COLUMNS))
+    # The rows of a popular posting become one before the join, which sends each posting to one task.
+    older = latest_per_key(kept.select(*params.MASTER_COLUMNS)).join(touched, "uuid", "left_semi")
     return master.join(lost, "batch_id", "left_anti").unionByName(older).select(*params.MASTER_COLUMNS)
 
 

@@ -118,13 +118,13 @@ def archive_batches(ws: Workspace, valid_rows: DataFrame) -> str:
 
     Earlier loads of a run stay where they are, and only those that the ledger
     names are read: a failed job leaves nothing behind that counts, and a run
-    that lands again without valid rows is empty from then on. A run's batch is
-    bounded by its page limit times the page size, so each run becomes one file.
+    that lands again without valid rows is empty from then on. A small batch
+    becomes one file; a large one is dealt over several tasks and files.
     """
     load = uuid.uuid4().hex
     (
         valid_rows.select(*params.MASTER_COLUMNS, F.lit(load).alias("load"))
-        .repartition("batch_id")
+        .hint("rebalance", "batch_id")
         .write.mode("append")
         .partitionBy("batch_id", "load")
         .parquet(ws.batches_path)

@@ -236,6 +236,20 @@ def test_csv_round_trip_keeps_odd_text(spark, scratch):
     assert back["a"].skills == "['SQL']" and back["a"].salary_minimum == "1"
 
 
+def test_a_large_batch_is_archived_by_several_tasks(spark, scratch):
+    ws = jobs.Workspace(spark, scratch)
+    small = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(small, "64k")
+    try:
+        rows = spark.range(0, 40000, 1, 8).select(F.sha2(F.col("id").cast("string"), 256).alias("uuid"), "id")
+        row = spark.createDataFrame([_row("a", 1, 2, 5, 1)], schemas.MASTER).drop("uuid", "seq")
+        load = jobs.archive_batches(ws, rows.crossJoin(F.broadcast(row)).withColumnRenamed("id", "seq"))
+    finally:
+        spark.conf.unset(small)
+    files = [f for f in os.listdir(f"{ws.batches_path}/batch_id=5/load={load}") if f.endswith(".parquet")]
+    assert len(files) > 1 and spark.read.parquet(ws.batches_path).count() == 40000
+
+
 def test_csv_of_many_parts_is_one_ordered_file(spark, scratch):
     path = os.path.join(scratch, "m")
     rows = spark.range(1000).select(F.col("id").cast("string").alias("id"), F.lit("a\nb").alias("text")).repartition(7)
