@@ -8,9 +8,8 @@ null, so a value read back equals the value written.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from roleboard.operators.ordering import global_row_number
 from roleboard.sources.storage import write_one_csv
@@ -60,16 +59,43 @@ def write_single_csv(df: DataFrame, path: str, order: list[Column] | None = None
     write_one_csv(df.orderBy(*order) if order else df, f"{path.rstrip('/')}/part-00000.csv", EXACT_OPTIONS)
 
 
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """(file, at, record) of each CSV record but the headers, read in parallel however large a file is.
+
+    A line break belongs to a value if an odd number of quotes stands before it in the
+    file. So the quotes are counted within each block of a file and carried on from
+    block to block, and the lines of each record are put together.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.text(path, lineSep="\n").select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("n"), (quotes % 2).alias("odd"))
+    earlier = (Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "block").agg(F.sum("odd").alias("odd"), F.min_by("value", "n").alias("top"))
+    by_block = Window.partitionBy("file").orderBy("block")
+    blocks = blocks.select(
+        "file", "block", F.coalesce(F.sum("odd").over(by_block.rowsBetween(*earlier)), F.lit(0)).alias("before"),
+        F.first("top").over(by_block).endswith("\r").alias("crlf"))
+    in_block = Window.partitionBy("file", "block").orderBy("n")
+    placed = lines.withColumns({
+        "seen": F.coalesce(F.sum("odd").over(in_block.rowsBetween(*earlier)), F.lit(0)),
+        "header": (F.col("block") == 0) & F.lag("n").over(in_block).isNull(),
+    }).join(F.broadcast(blocks), ["file", "block"]).where("not header")
+    # Each record of several lines has two odd ones, its first and its last.
+    seen = F.col("before") + F.col("seen")
+    whole = (F.col("odd") == 0) & (seen % 2 == 0)
+    at = F.struct("block", "n")
+    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(at.alias("at"), "value"))), lambda x: x["value"]), "\n")
+    return placed.groupBy("file", "crlf", F.when(whole, F.col("n")).alias("line"), F.when(~whole, F.floor(seen / 2)).alias("lines")).agg(
+        F.min(at).alias("at"), text.alias("text")).select(
+        "file", "at", F.when(F.col("crlf"), F.regexp_replace("text", "\r$", "")).otherwise(F.col("text")).alias("record")).where("record <> ''")
+
+
 def read_exact_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a CSV written by :func:`write_single_csv` with every column as text."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    df = (
-        spark.read.options(**EXACT_OPTIONS)
-        .option("multiLine", "true")
-        .option("emptyValue", _EMPTY_MARK)
-        .schema(schema)
-        .csv(path)
-    )
+    """Read a CSV written by :func:`write_single_csv` with every column as text, in the order of the file."""
+    options = {**EXACT_OPTIONS, "header": "false", "multiLine": "true", "emptyValue": _EMPTY_MARK}
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    df = _records(spark, path).orderBy("file", "at").select(F.from_csv("record", schema, options).alias("r")).select("r.*")
     return df.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) for c in columns])
 
 

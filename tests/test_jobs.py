@@ -261,6 +261,28 @@ def test_csv_of_many_parts_is_one_ordered_file(spark, scratch):
     assert open(os.path.join(scratch, "none", "part-00000.csv")).read() == "id,text\n"
 
 
+def test_one_large_csv_is_read_by_several_tasks(spark, scratch):
+    # Texts made up for the test: quotes and line breaks fall on all sides of the places where the file is split.
+    odd = ["plain", 'a "b"\n\n', "\r\nx,y", "", None, '"', ' \n" "\n ']
+    rows = [(str(i), odd[i % len(odd)], "z" * (i % 13)) for i in range(2000)]
+    path = os.path.join(scratch, "m")
+    csv_text.write_single_csv(spark.createDataFrame(rows, "id string, text string, more string"), path, [F.col("id").cast("int")])
+    small = {"spark.sql.files.maxPartitionBytes": "997", "spark.sql.files.openCostInBytes": "0"}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        assert spark.read.text(path).rdd.getNumPartitions() > 10
+        back = csv_text.read_exact_csv(spark, path, ["id", "text", "more"]).collect()
+    finally:
+        for k in small:
+            spark.conf.unset(k)
+    assert [tuple(r) for r in back] == rows
+    with open(os.path.join(scratch, "crlf.csv"), "w", newline="") as f:
+        f.write('id,text\r\n1,a\r\n2,"b\r\nc"\r\n')
+    back = csv_text.read_exact_csv(spark, os.path.join(scratch, "crlf.csv"), ["id", "text"]).collect()
+    assert [tuple(r) for r in back] == [("1", "a"), ("2", "b\r\nc")]
+
+
 def test_report_csv_lines_and_empty_report(spark):
     combined = spark.createDataFrame(
         [("Admin, Clerk", 3000, 2900, 'SQL, "Excel"', 7, "YTD"), ("Nurse", 5000, 5000, None, 5, "YTD")],
