@@ -9,20 +9,19 @@ on postings it never saw.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     CountVectorizer,
-    IDF,
-    IndexToString,
     Normalizer,
     OneHotEncoder,
     RegexTokenizer,
     StringIndexer,
     VectorAssembler,
 )
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegression
@@ -30,6 +29,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roleboard.operators.ordering import global_row_number
 from roleboard.session import shared_dir
 
 
@@ -139,43 +139,110 @@ def role_skill_clusters(freq: DataFrame, k: int = 8, seed: int = 7) -> DataFrame
 
 # ---- roles for titles the rules reject ----------------------------------------------------------
 
+SMOOTHING = 0.5
+#: Roles and titles that are compared in one go.
+ROLE_BLOCK, TITLE_BLOCK = 1024, 50_000
+_STEP = 512
+
+
+def _bags(titles: DataFrame) -> DataFrame:
+    """``titles`` with the lower-cased words of each title."""
+    tokenizer = RegexTokenizer(inputCol="title", outputCol="words", pattern="[^A-Za-z0-9+#&]+", toLowercase=True)
+    return tokenizer.transform(titles.where(F.col("title").isNotNull()))
+
+
+def _score_block(titles: pa.Table, roles: pa.Table) -> pa.Table:
+    """For each title the likeliest role of a block, its log-likelihood, and that of all in the block relative to it."""
+    label, first = np.unique(roles["label"].to_numpy(), return_index=True)
+    prior, spread = (roles[c].to_numpy()[first] for c in ("prior", "spread"))
+    known = roles.filter(pc.is_valid(roles["word"])).sort_by("word")
+    word, gain = known["word"].to_numpy(), known["gain"].to_numpy()
+    role = np.searchsorted(label, known["label"].to_numpy())
+    out = []
+    for i in range(0, titles.num_rows if len(label) else 0, _STEP):
+        part = titles.slice(i, _STEP)
+        n, bags = part.num_rows, part["bag"].combine_chunks()
+        row = np.repeat(np.arange(n), pc.list_value_length(bags).to_numpy(zero_copy_only=False))
+        used, weight = (bags.flatten().field(c).to_numpy(zero_copy_only=False) for c in ("word", "weight"))
+        low = np.searchsorted(word, used)
+        size = np.searchsorted(word, used, side="right") - low
+        at = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
+        cell = np.repeat(row, size) * len(label) + role[at]
+        score = np.bincount(cell, np.repeat(weight, size) * gain[at], n * len(label)).reshape(n, -1)
+        score += prior - np.outer(np.bincount(row, weight, n), spread)
+        top = score.max(axis=1)
+        out.append(pa.table({
+            "title": part["title"],
+            "label": label[score.round(9).argmax(axis=1)],
+            "top": top,
+            "mass": np.exp(score - top[:, None]).sum(axis=1),
+        }))
+    return pa.concat_tables(out) if out else pa.table(
+        {"title": pa.array([], pa.string()), "label": pa.array([], pa.int64()), "top": pa.array([], pa.float64()), "mass": pa.array([], pa.float64())})
+
 
 def title_role_classifier(dictionary: DataFrame, min_titles_per_role: int = 1) -> DataFrame:
     """Learn title -> role on titles the cleaning rules accept, and score all titles.
 
     ``dictionary`` has one row per distinct raw title with its ``roles`` (as
     the rules give them). Accepted titles (at least one role) are labelled
-    with their first role; words of the raw title, lower-cased, are the
-    features of a multinomial naive Bayes model. Output: every title with its
-    rule roles, the predicted role and whether the rules rejected it.
+    with their first role; words of the raw title, lower-cased and weighted by
+    their inverse document frequency, are the features of a multinomial naive
+    Bayes model. Output: every title with its rule roles, the predicted role
+    and whether the rules rejected it.
+
+    The model is a table of the words that each role has. A word that a role
+    lacks has the same small likelihood whatever the word is, so the full table of
+    roles by words is never built. Blocks of titles meet blocks of roles in tasks.
     """
+    shared_dir(dictionary.sparkSession)
     d = dictionary.select("title", "roles", "postings").withColumn("rejected", F.size("roles") == 0)
     d = d.withColumn("label_role", F.when(~F.col("rejected"), F.col("roles")[0])).withColumn(
         "holdout", holdout_flag(F.col("title"))
-    )
+    ).checkpoint()
     train = d.where(~F.col("rejected") & ~F.col("holdout"))
     if min_titles_per_role > 1:
         keep = train.groupBy("label_role").count().where(F.col("count") >= min_titles_per_role).select("label_role")
         train = train.join(keep, "label_role", "left_semi")
-    features = Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="title", outputCol="words", pattern="[^A-Za-z0-9+#&]+", toLowercase=True),
-            CountVectorizer(inputCol="words", outputCol="tf", vocabSize=ALL_TERMS),
-            IDF(inputCol="tf", outputCol="features"),
-        ]
-    ).fit(train)
-    indexer = StringIndexer(inputCol="label_role", outputCol="label").fit(train)
-    nb = NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.5, modelType="multinomial").fit(
-        indexer.transform(features.transform(train))
+    train = _bags(train.where(F.col("label_role").isNotNull()))
+    n = train.count()
+    idf = train.select(F.explode(F.array_distinct("words")).alias("text")).groupBy("text").count().select(
+        "text", F.xxhash64("text").alias("word"), F.log((n + 1) / (F.col("count") + 1)).alias("idf")).checkpoint()
+    counts = train.select("label_role", F.explode("words").alias("text")).groupBy("label_role", "text").count()
+    weights = counts.join(idf, "text").select("label_role", "word", (F.col("count") * F.col("idf")).alias("weight"))
+    sizes = train.groupBy("label_role").agg(F.count("*").alias("titles"))
+    # Roles are numbered from the most frequent on; of equally likely ones the first is predicted.
+    roles = global_row_number(sizes, [F.desc("titles"), F.asc("label_role")], "label").checkpoint()
+    n_roles, n_words = roles.count(), idf.count()
+    total = weights.groupBy("label_role").agg(F.sum("weight").alias("total"))
+    model = (
+        roles.join(total, "label_role", "left").join(weights, "label_role", "left").select(
+            "label", "word",
+            F.log((F.col("titles") + SMOOTHING) / (n + n_roles * SMOOTHING)).alias("prior"),
+            F.log(F.coalesce("total", F.lit(0.0)) / SMOOTHING + n_words).alias("spread"),
+            F.log1p(F.col("weight") / SMOOTHING).alias("gain"),
+            (F.col("label") % (n_roles // ROLE_BLOCK + 1)).alias("block"))
     )
-    scored = nb.transform(features.transform(d))
-    to_role = IndexToString(inputCol="prediction", outputCol="predicted_role", labels=indexer.labels)
-    scored = to_role.transform(scored)
-    return scored.select(
-        "title",
-        "roles",
-        "rejected",
-        "predicted_role",
-        F.array_max(vector_to_array("probability")).alias("confidence"),
-        "holdout",
+    titles = _bags(d.select("title").distinct())
+    bags = titles.select("title", F.explode("words").alias("text")).join(idf, "text").groupBy("title", "word").agg(
+        F.sum("idf").alias("weight")).groupBy("title").agg(F.sort_array(F.collect_list(F.struct("word", "weight"))).alias("bag"))
+    none = F.array().cast("array<struct<word:bigint,weight:double>>")
+    parts = d.count() // TITLE_BLOCK + 1
+    titles = titles.select("title").join(bags, "title", "left").select(
+        "title", F.coalesce("bag", none).alias("bag"), F.pmod(F.xxhash64("title"), F.lit(parts)).alias("part"))
+
+    def each(count: int):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+
+    scored = (
+        titles.withColumn("block", each(n_roles // ROLE_BLOCK + 1)).groupBy("part", "block")
+        .cogroup(model.withColumn("part", each(parts)).groupBy("part", "block"))
+        .applyInArrow(_score_block, "title string, label long, top double, mass double")
     )
+    best = scored.groupBy("title").agg(
+        F.min_by("label", F.struct(-F.round("top", 9), "label")).alias("label"),
+        F.max("top").alias("top"),
+        F.collect_list(F.struct("top", "mass")).alias("blocks"),
+    ).withColumn("confidence", F.expr("1 / aggregate(blocks, 0D, (sum, b) -> sum + b.mass * exp(b.top - top))"))
+    predicted = best.join(roles, "label").select("title", F.col("label_role").alias("predicted_role"), "confidence")
+    return d.join(predicted, "title", "left").select("title", "roles", "rejected", "predicted_role", "confidence", "holdout")

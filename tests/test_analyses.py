@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import re
 import os
 from collections import Counter, defaultdict
 
@@ -269,3 +270,29 @@ def test_role_skill_clusters_separate_distinct_skill_mixes(spark):
     data = {got[f"Data {i}"] for i in range(5)}
     drivers = {got[f"Driver {i}"] for i in range(5)} | {got["Driver 9"]}
     assert len(data) == 1 and len(drivers) == 1 and data != drivers
+
+
+def test_title_classifier_in_blocks_equals_a_full_naive_bayes_table(spark, monkeypatch):
+    from roleboard.operators import learning
+
+    monkeypatch.setattr(learning, "ROLE_BLOCK", 2)
+    monkeypatch.setattr(learning, "TITLE_BLOCK", 7)
+    roles = ["Chef", "Senior Chef", "Data Analyst", "Driver", "Night Driver"]
+    rows = [(f"{role} {tag} {i}", [role], 1) for role in roles for i, tag in enumerate(["urgent", "west", "urgent east", "#A1"])]
+    rows += [("chef wanted", [], 1), ("???", [], 1), ("night chef west west", [], 1)]
+    got = learning.title_role_classifier(spark.createDataFrame(rows, "title string, roles array<string>, postings long")).collect()
+    assert len(got) == len(rows)
+    bags = {r.title: Counter(w for w in re.split("[^a-z0-9+#&]+", r.title.lower()) if w) for r in got}
+    train = [r for r in got if r.roles and not r.holdout]
+    words = {w for r in train for w in bags[r.title]}
+    idf = {w: math.log((len(train) + 1) / (sum(w in bags[r.title] for r in train) + 1)) for w in words}
+    label = Counter(r.roles[0] for r in train)
+    mass = {role: {w: 0.5 + sum(bags[r.title][w] * idf[w] for r in train if r.roles[0] == role) for w in words} for role in label}
+    for r in got:
+        score = {
+            role: math.log(n + 0.5) + sum(k * idf[w] * math.log(mass[role][w] / sum(mass[role].values())) for w, k in bags[r.title].items() if w in words)
+            for role, n in label.items()
+        }
+        best = min(score, key=lambda role: (-round(score[role], 9), -label[role], role))
+        assert r.predicted_role == best
+        assert math.isclose(r.confidence, math.exp(score[best]) / sum(map(math.exp, score.values())), rel_tol=1e-9)
