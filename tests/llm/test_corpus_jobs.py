@@ -309,3 +309,26 @@ def test_words_seen_once_do_not_fill_the_filter_of_repeated_ones(spark):
     levels = count_repeats(spark.createDataFrame([(t,) for t in texts], "text string").repartition(4), keys_of, 16, (2, 32))
     assert (levels.of(keys(twice)) >= 1).all() and (levels.of(keys(often)) == 2).all()
     assert (levels.of(keys(single)) > 0).mean() < 0.01
+
+
+def test_rows_sent_for_counting_do_not_grow_with_the_filter(spark, monkeypatch):
+    from roleboard.llm.repeats import count_repeats
+    from roleboard.llm.words import column_bytes, find_words, hash_words
+
+    def keys_of(batch):
+        raw, at = column_bytes(batch.column("text"))
+        return hash_words(raw, *find_words(raw, at)[:2], fold_case=False)
+
+    texts = spark.createDataFrame([(" ".join(f"w{i}" for i in range(20_000)),)], "text string")
+    sent, frame = [], type(texts)
+    group = frame.groupBy
+
+    def spy(self, *columns):
+        if columns == ("slice",):
+            sent.append(self.count())
+        return group(self, *columns)
+
+    monkeypatch.setattr(frame, "groupBy", spy)
+    for bits in (18, 24):
+        count_repeats(texts, keys_of, bits)
+    assert sent[0] == sent[1] > 0
