@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from roleboard.llm.repeats import count_repeats, sketch_bits
 from roleboard.llm.store import keep
-from roleboard.llm.words import bound_batches, column_bytes, find_words, hash_windows, hash_words, slices
+from roleboard.llm.words import STEP_BYTES, bound_batches, column_bytes, find_words, hash_windows, hash_words, slices
 from roleboard.sources.tables import read_table
 
 WINDOW = 20
@@ -70,10 +70,13 @@ def _representatives(batch: pa.RecordBatch) -> np.ndarray:
     later, as every window between them holds it; so such a gram is counted as
     repeated at once.
     """
-    _, _, window, low, doubled = _windows(batch.column("text"))
-    new = np.ones(len(low), dtype=bool)
-    new[1:] = (low[1:] != low[:-1]) | (np.diff(window) != 1)
-    return np.concatenate([low[new], doubled, doubled])
+    keys = []
+    for part in slices([batch], size=STEP_BYTES):
+        _, _, window, low, doubled = _windows(part.column("text"))
+        new = np.ones(len(low), dtype=bool)
+        new[1:] = (low[1:] != low[:-1]) | (np.diff(window) != 1)
+        keys += [low[new], doubled, doubled]
+    return np.concatenate(keys)
 
 
 def _suspects(documents: DataFrame, levels) -> DataFrame:
@@ -81,15 +84,18 @@ def _suspects(documents: DataFrame, levels) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            words, first, window, low, _ = _windows(batch.column("text"))
-            new = np.ones(len(low), dtype=bool)
-            new[1:] = low[1:] != low[:-1]
-            run_of = np.cumsum(new) - 1
-            window = window[levels.value.of(low[new])[run_of] > 0]
-            whole = hash_windows(words, WINDOW)[window]
-            row = np.searchsorted(first, window, side="right") - 1
+            found, before = [], 0
+            for part in slices([batch], size=STEP_BYTES):
+                words, first, window, low, _ = _windows(part.column("text"))
+                new = np.ones(len(low), dtype=bool)
+                new[1:] = low[1:] != low[:-1]
+                run_of = np.cumsum(new) - 1
+                window = window[levels.value.of(low[new])[run_of] > 0]
+                row = np.searchsorted(first, window, side="right") - 1
+                found.append((hash_windows(words, WINDOW)[window], row + before, window - first[row]))
+                before += part.num_rows
+            whole, row, start = (np.concatenate(x) for x in zip(*found, strict=True))
             ids = batch.column("doc_id").to_numpy()[row]
-            start = window - first[row]
             order = np.lexsort((start, ids, whole))
             whole, row, ids, start = whole[order], row[order], ids[order], start[order]
             head = np.ones(len(whole), dtype=bool)

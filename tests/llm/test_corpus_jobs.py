@@ -332,3 +332,19 @@ def test_rows_sent_for_counting_do_not_grow_with_the_filter(spark, monkeypatch):
     for bits in (18, 24):
         count_repeats(texts, keys_of, bits)
     assert sent[0] == sent[1] > 0
+
+
+def test_long_batches_are_searched_for_repeats_in_steps(spark, monkeypatch):
+    from roleboard.llm import repeated_passages
+
+    sizes, windows = [], repeated_passages._windows
+
+    def spy(texts):
+        sizes.append(sum(len(t) for t in texts.to_pylist()))
+        return windows(texts)
+
+    monkeypatch.setattr(repeated_passages, "_windows", spy)
+    text = " ".join(f"word{i}" for i in range(60_000))
+    keys = repeated_passages._representatives(pa.RecordBatch.from_arrays([pa.array([text] * 10)], names=["text"]))
+    assert sum(sizes) == 10 * len(text) and max(sizes) <= 2 << 20
+    assert len(set(keys.tolist())) * 10 == len(keys)
