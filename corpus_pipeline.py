@@ -13,7 +13,7 @@ from roleboard.llm.benchmark_leaks import find_leaks
 from roleboard.llm.packing import pack, tokenizer_file
 from roleboard.llm.repeated_passages import remove_repeats
 from roleboard.llm.similar_texts import link_similar
-from roleboard.llm.store import keep
+from roleboard.llm.store import keep, keep_for_now
 from roleboard.llm.toxicity import score_toxicity, train
 from roleboard.sources.tables import read_table
 
@@ -36,8 +36,13 @@ def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     groups = link_similar(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id").distinct()
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
     first = groups.join(rows.select("doc_id", "_row"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    # Most rows stay. Tables of the others and of repeated rows are small, so that the texts need no shuffle.
+    rest = rows.groupBy("_row").count().join(first.withColumn("stays", F.lit(True)), "_row", "left").where("stays is null or count > 1")
+    gone = keep(rest.select("_row"), "rows-that-go")
+    repeated = keep(rest.where("stays").select("_row"), "repeated-rows")
     one = F.row_number().over(Window.partitionBy("_row").orderBy("doc_id"))
-    return rows.join(first, "_row", "left_semi").withColumn("_n", one).where("_n = 1").select(*docs.columns)
+    single = rows.join(repeated, "_row", "left_semi").withColumn("_n", one).where("_n = 1").select(*docs.columns)
+    return rows.join(gone, "_row", "left_anti").select(*docs.columns).union(single)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,7 +79,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, forget = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = keep(stage(spark, docs, sf_dir), name.replace("_", "-"))
+        docs, forget_new = keep_for_now(stage(spark, docs, sf_dir), name.replace("_", "-"))
+        if forget:
+            forget()
+        forget = forget_new
     return docs

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from roleboard.llm.repeats import Levels, count_repeats, sketch_bits
 from roleboard.llm.store import components, keep, keep_for_now, look_up
-from roleboard.llm.words import bound_batches, column_bytes, find_words, hash_windows, hash_words, mix, slices
+from roleboard.llm.words import STEP_BYTES, bound_batches, column_bytes, find_words, hash_windows, hash_words, mix, slices
 from roleboard.sources.tables import read_table
 
 SHINGLE = 5
@@ -42,8 +42,6 @@ SIMILAR = 75
 #: A block seen this often is offered last.
 COMMON = 32
 PARITY_BITS = 1024
-#: Text that is worked on at a time: its sets, blocks and keys take many times as much memory.
-STEP_BYTES = 2 << 20
 #: Sets of a block that are compared in one go; larger blocks are dealt into parts of about this size.
 PART = 512
 #: Hubs are tried again while they link more than one in so many members of the blocks that are left.
@@ -290,7 +288,7 @@ def link_similar(documents: DataFrame) -> DataFrame:
     lowest = copies.groupBy("doc_id").agg(F.min("first").alias("low"), F.max("first").alias("high"))
     links = copies.join(lowest.where("low < high"), "doc_id").where("first > low").select(F.col("first").alias("a"), F.col("low").alias("b"))
     firsts = copies.select(F.col("first").alias("doc_id")).distinct()
-    sets = keep(described.where("shingles is not null").join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id", *same]), "distinct-sets")
+    sets, forget_sets = keep_for_now(described.where("shingles is not null").join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id", *same]), "distinct-sets")
     forget()
     brief = sets.select("doc_id", "n_shingles", "parity")
     members = keep(_different_blocks(sets), "shared-blocks").withColumn("component", F.col("doc_id"))
@@ -317,6 +315,7 @@ def link_similar(documents: DataFrame) -> DataFrame:
         members = members.drop("n_members", "hub")
     last = _verify(_across(members.join(brief, "doc_id")), sets)
     groups = components(reduce(DataFrame.union, [links, *turns, last])).withColumnRenamed("id", "low")
+    forget_sets()
     labels = look_up(lowest.select("doc_id", "low"), groups, ["low"]).select("doc_id", F.coalesce("component", "low").alias("component"))
     return rows.select("doc_id", "n_shingles").join(labels, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

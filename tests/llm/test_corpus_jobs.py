@@ -348,3 +348,31 @@ def test_long_batches_are_searched_for_repeats_in_steps(spark, monkeypatch):
     keys = repeated_passages._representatives(pa.RecordBatch.from_arrays([pa.array([text] * 10)], names=["text"]))
     assert sum(sizes) == 10 * len(text) and max(sizes) <= 2 << 20
     assert len(set(keys.tolist())) * 10 == len(keys)
+
+
+def test_shuffled_files_go_once_a_table_is_kept(spark):
+    import time
+    from pathlib import Path
+
+    from roleboard.llm.store import keep
+
+    folders = [Path(str(f)) for f in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()]
+    files = lambda: {f for folder in folders for f in folder.rglob("shuffle_*.data")}
+    before = files()
+    kept = keep(spark.range(10_000).selectExpr("id % 97 as k").groupBy("k").count(), "counts")
+    end = time.time() + 10
+    while files() - before and time.time() < end:
+        time.sleep(0.1)
+    assert not files() - before
+    assert kept.count() == 97
+
+
+def test_of_similar_and_of_equal_documents_one_stays(spark):
+    import corpus_pipeline
+
+    # Texts made up for the test.
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, long), (1, long), (2, long + " more"), (3, "another text altogether here now"), (4, None), (4, None), (None, "x"), (None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_similar(spark, docs, "").collect()
+    assert sorted(map(str, got)) == sorted(map(str, docs.where("doc_id is null or doc_id <> 2").distinct().collect()))
