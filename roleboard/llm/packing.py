@@ -17,7 +17,9 @@ A null text counts as empty; an empty text still has its closing id.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import string
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,7 @@ END_ID = 1
 CACHED_WORDS = 1_000_000
 #: Text that is tokenised at a time: the arrays of its ids take many times as much memory.
 STEP_BYTES = 2 << 20
-_ENDING = ".,;:!?"
+_ENDING = string.punctuation
 
 
 class WordIds:
@@ -57,7 +59,13 @@ class WordIds:
         size = self.tokenizer.get_vocab_size()
         self.last = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.most = CACHED_WORDS
+        a_z = string.ascii_lowercase
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        #: Whether words of a-z reach the model as they are.
+        self.plain = (normal is None or normal.normalize_str(a_z) == a_z) and (
+            split is not None and split.pre_tokenize_str(a_z) == [(a_z, (0, len(a_z)))])
 
     @classmethod
     def open(cls, path: str) -> WordIds:
@@ -69,7 +77,14 @@ class WordIds:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def _learn_letters(self, words: list[str]) -> None:
-        """Words of letters only are one unit each, so many can go as one text and be cut at unit ends."""
+        """Words of letters only are one unit each, so many can go as one text and be cut at unit ends.
+
+        Those of a-z go to the model at once where the steps before it leave them alone.
+        """
+        if self.plain:
+            tokenize = self.tokenizer.model.tokenize
+            self.known.update((w, array("I", [t.id for t in tokenize(w)]).tobytes()) for w in words if w.isascii())
+            words = [w for w in words if not w.isascii()]
         groups = [words[i : i + 256] for i in range(0, len(words), 256)]
         for group, ids in zip(groups, self._encode([" ".join(g) for g in groups]), strict=True):
             cut = np.flatnonzero(self.last[np.frombuffer(ids, "<u4")]) + 1
@@ -78,40 +93,57 @@ class WordIds:
             else:
                 self.known.update(zip(group, self._encode(group), strict=True))
 
+    def _new(self, words: Iterable[str]) -> list[str]:
+        """The words that have to be learned; those of the older table move to the recent one."""
+        known, older, new = self.known, self.older, []
+        for w in words:
+            if w not in known:
+                if w in older:
+                    known[w] = older[w]
+                else:
+                    new.append(w)
+        return new
+
+    def forget(self) -> None:
+        self.known, self.older = {}, {}
+
     def of(self, words: list[str]) -> list[bytes]:
-        if len(self.known) > self.most:
-            self.known = {}
-        new = [w for w in words if w not in self.known]
+        if len(self.known) > self.most // 2:
+            # Words that are still in use come back from the older table, the others go with it.
+            self.known, self.older = {}, self.known
+        known = self.known
+        found = list(map(known.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
         letters, split, other = set(), [], []
-        for w in new:
+        for w in self._new(map(words.__getitem__, missing)):
             stem = w.rstrip(_ENDING)
+            end = w[len(stem) :]
             stem = stem.lower() if stem.isascii() else stem
             if stem.isalpha():
                 letters.add(stem)
-                split.append((w, stem, w[len(stem) :]))
+                split.append((w, stem, end))
             else:
                 other.append(w)
-        endings = {e for _, _, e in split if e}
-        known = self.known
-        self._learn_letters([w for w in letters if w not in known])
-        other += [e for e in endings if e not in known]
+        self._learn_letters(self._new(letters))
+        other += self._new({end for _, _, end in split if end})
         known.update(zip(other, self._encode(other), strict=True))
-        known.update((w, known[stem] + known[e] if e else known[stem]) for w, stem, e in split)
-        return [known[w] for w in words]
+        known.update((w, known[stem] + known[end] if end else known[stem]) for w, stem, end in split)
+        for i in missing:
+            found[i] = known[words[i]]
+        return found
 
     def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each closed by END_ID, and where each text's begin."""
         parts = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         words = parts.flatten().dictionary_encode()
-        ids = self.of(words.dictionary.to_pylist())
-        size = np.array([len(x) // 4 for x in ids], dtype=np.int64)
-        flat = np.frombuffer(b"".join(ids), "<u4")
-        which = words.indices.to_numpy()
-        length = size[which]
-        end = np.cumsum(length)
-        source = np.repeat((np.cumsum(size) - size)[which] - (end - length), length) + np.arange(end[-1] if len(end) else 0)
-        at = np.concatenate([[0], end])[parts.offsets.to_numpy() - parts.offsets[0].as_py()]
-        return np.insert(flat[source], at[1:], END_ID), at + np.arange(len(at))
+        ids = self.of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        first = parts.offsets.to_numpy() - parts.offsets[0].as_py()
+        # The closing id is one more word at the end of each text. Arrow then lays the ids of all words in a row.
+        which = np.insert(words.indices.to_numpy(), first[1:], len(ids))
+        row = pa.array([*ids, np.array([END_ID], "<u4").tobytes()], pa.large_binary()).take(pa.array(which))
+        _, ends, flat = row.buffers()
+        at = np.frombuffer(ends, np.int64)[first + np.arange(len(first))] // 4
+        return np.frombuffer(flat, "<u4", count=at[-1]), at
 
 
 class Packer:
@@ -131,22 +163,24 @@ class Packer:
         return {piece[0] for alike in self.pieces for piece in alike}
 
     def _put(self, pieces: list[list[int]]) -> None:
-        new = []
+        new, put = [], []
         for piece in pieces:
             need = piece[2], max(0, piece[2] - piece[3])
             if need not in self.kinds:
                 self.kinds[need] = len(self.pieces)
                 self.pieces.append([])
                 new.append([need[0], 1, need[1]])
-            self.pieces[self.kinds[need]].append(piece)
+            put.append(self.kinds[need])
+            self.pieces[put[-1]].append(piece)
         if new:
             self.needs = np.concatenate([self.needs, np.array(new, dtype=np.float64)])
-        self.counts = np.array([len(alike) for alike in self.pieces])
+            self.counts = np.concatenate([self.counts, np.zeros(len(new), dtype=np.int64)])
+        np.add.at(self.counts, put, 1)
 
     def add(self, pieces: np.ndarray, last: bool) -> Iterator[np.ndarray]:
         """Sequences of pieces; what cannot fill one stays for the next call unless it is the last."""
         left = [piece for alike in self.pieces for piece in alike]
-        self.needs, self.pieces, self.kinds = np.zeros((0, 3)), [], {}
+        self.needs, self.counts, self.pieces, self.kinds = np.zeros((0, 3)), np.zeros(0, dtype=np.int64), [], {}
         self._put(left + pieces.tolist())
         while self.counts.any() and (last or self.counts @ self.needs[:, 0] >= 2 * self.limit[0]):
             room, chosen = self.limit.copy(), []
@@ -219,7 +253,7 @@ def pack(examples: DataFrame, tokenizer: str, length: int = LENGTH, segments: in
             yield emit(np.stack([doc, np.zeros_like(doc), sizes, np.minimum(prompts, sizes)], axis=1), last=False)
         yield emit(np.zeros((0, 4), dtype=np.int64), last=True)
         if not keep_words:
-            words.known = {}
+            words.forget()
 
     bound_batches(examples.sparkSession)
     return examples.select(F.col("doc_id").cast("long"), "text", F.col("prompt_tokens").cast("long")).mapInArrow(run, _SCHEMA)

@@ -293,6 +293,26 @@ def test_packing_of_many_short_texts_leaves_little_padding():
         assert seen == sizes
 
 
+def test_words_in_use_are_learned_once_though_the_table_fills_up():
+    words, learned = packing.WordIds(packing.tokenizer_file()), []
+    words.most, learn = 40, words._learn_letters
+    words._learn_letters = lambda new: learned.extend(new) or learn(new)
+    for i in range(26):
+        words.of(["often", *(chr(97 + i) + chr(97 + k) * 3 for k in range(15))])
+    assert learned.count("often") == 1
+    assert len(words.known) + len(words.older) <= 80
+
+
+def test_ids_of_odd_words_are_those_of_the_whole_text():
+    # Made up for the test: words with signs, contractions and characters that the tokenizer changes.
+    texts = ["", None, "  a  b ", "don't 's x's' ab's. foo...' it's' I'M' y'll,", "word*** Wort### (x) [abc] abc] `abc`", "É é e\u0301 Ünï!!(x) ŉ İ a\u00a0b c\x1cd",
+             "12ab ab12!? 555-0259 _a_ a_ --", "<|endoftext|> a<|endoftext|>! <|ENDOFTEXT|>"]
+    words = packing.WordIds(packing.tokenizer_file())
+    ids, at = words.of_texts(pa.array(texts))
+    encode = words.tokenizer.encode
+    assert [x.tolist() for x in np.split(ids, at[1:-1])] == [[*encode(t or "", add_special_tokens=False).ids, packing.END_ID] for t in texts]
+
+
 def test_words_seen_once_do_not_fill_the_filter_of_repeated_ones(spark):
     from roleboard.llm.repeats import count_repeats
     from roleboard.llm.words import column_bytes, find_words, hash_words
