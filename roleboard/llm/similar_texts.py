@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from roleboard.llm.repeats import Levels, count_repeats, sketch_bits
 from roleboard.llm.store import components, keep, keep_for_now, look_up
-from roleboard.llm.words import STEP_BYTES, bound_batches, column_bytes, find_words, hash_windows, hash_words, mix, slices
+from roleboard.llm.words import STEP_BYTES, bound_batches, column_bytes, find_words, hash_windows, hash_words, mix, release_memory, slices
 from roleboard.sources.tables import read_table
 
 SHINGLE = 5
@@ -195,6 +195,7 @@ def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             n = b.column("a_n_shingles").to_numpy() + b.column("b_n_shingles").to_numpy()
             near = np.bitwise_count(x ^ y).sum(axis=1) <= _most_different(n, 0)
             yield pa.RecordBatch.from_arrays([b.column("a").filter(pa.array(near)), b.column("b").filter(pa.array(near))], names=["a", "b"])
+        release_memory()
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -205,6 +206,7 @@ def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 good.append(100 * both >= SIMILAR * (len(x) + len(y) - both))
             keep_ = pa.array(good, pa.bool_())
             yield pa.RecordBatch.from_arrays([b.column("a").filter(keep_), b.column("b").filter(keep_)], names=["a", "b"])
+        release_memory()
 
     likely = pairs.join(side(brief, "a"), "a").join(side(brief, "b"), "b").mapInArrow(maybe, "a long, b long")
     full = sets.select("doc_id", "shingles")
@@ -252,6 +254,8 @@ def _across(members: DataFrame) -> DataFrame:
             held.append(batch.slice(cut))
         if held:
             yield compare(pa.Table.from_batches(held))
+        held = []
+        release_memory()
 
     parts = F.ceil(F.col("n_members") / PART)
     cells = members.withColumn("part", F.pmod(F.xxhash64("doc_id"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
