@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roleboard.llm.words import bound_batches, slices
+from roleboard.llm.words import bound_batches, release_memory, slices
 from roleboard.sources.tables import read_table
 
 LENGTH = 2048
@@ -254,6 +254,7 @@ def pack(examples: DataFrame, tokenizer: str, length: int = LENGTH, segments: in
         yield emit(np.zeros((0, 4), dtype=np.int64), last=True)
         if not keep_words:
             words.forget()
+            release_memory()
 
     bound_batches(examples.sparkSession)
     return examples.select(F.col("doc_id").cast("long"), "text", F.col("prompt_tokens").cast("long")).mapInArrow(run, _SCHEMA)

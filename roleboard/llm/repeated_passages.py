@@ -21,7 +21,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +28,7 @@ from pyspark.sql import types as T
 
 from roleboard.llm.repeats import count_repeats, sketch_bits
 from roleboard.llm.store import keep
-from roleboard.llm.words import STEP_BYTES, bound_batches, column_bytes, find_words, hash_windows, hash_words, slices
+from roleboard.llm.words import STEP_BYTES, bound_batches, column_bytes, find_words, hash_windows, hash_words, release_memory, slices
 from roleboard.sources.tables import read_table
 
 WINDOW = 20
@@ -144,19 +143,27 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 _KEPT = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("kept", T.StringType())])
 
 
-@F.pandas_udf(_KEPT)
-def _cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
-    out = []
-    for text, at in zip(texts, starts, strict=True):
-        words = (text or "").encode().split()
-        n = len(words)
-        if at is not None:
-            edge = np.zeros(n + 1, dtype=np.int32)
-            np.add.at(edge, at, 1)
-            np.subtract.at(edge, np.asarray(at) + WINDOW, 1)
-            words = [words[i] for i in np.flatnonzero(np.cumsum(edge[:-1]) == 0)]
-        out.append((n, n - len(words), b" ".join(words).decode()))
-    return pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
+@F.arrow_udf(_KEPT)
+def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for texts, starts in batches:
+        total, removed, kept = [], [], []
+        for text, at in zip(texts, starts, strict=True):
+            words = (text.as_py() or "").encode().split()
+            total.append(len(words))
+            if at.is_valid:
+                at = at.values.to_numpy()
+                edge = np.zeros(len(words) + 1, dtype=np.int32)
+                np.add.at(edge, at, 1)
+                np.subtract.at(edge, at + WINDOW, 1)
+                words = [words[i] for i in np.flatnonzero(np.cumsum(edge[:-1]) == 0)]
+            removed.append(total[-1] - len(words))
+            kept.append(b" ".join(words).decode())
+        yield pa.StructArray.from_arrays([pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], _KEPT.names)
+    release_memory()
+
+
+# Spark would run it once more for a filter on its result, with two more workers' memory on each executor.
+_cut = _cut.asNondeterministic()
 
 
 def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -133,6 +134,13 @@ def test_lines_repeated_within_one_document_are_cut(spark):
     assert {(r.doc_id, r.n_words, r.n_removed, r.kept) for r in got} == _without_repeats(rows)
 
 
+def test_texts_are_cut_once_though_the_result_is_filtered(documents):
+    cut = corpus_pipeline.cut_repeats(documents.sparkSession, documents.withColumn("n_chars", F.length("text").cast("long")), "")
+    assert cut._jdf.queryExecution().executedPlan().toString().count("EvalPython") == 1
+    left = {i for i, n_words, n_removed, _ in _without_repeats(ROWS) if not 0 < n_words == n_removed}
+    assert {-1 if r.doc_id is None else r.doc_id for r in cut.collect()} == left
+
+
 def test_shards_are_even_and_numbered_without_gaps(documents, empty):
     got = shards.shard_documents(documents.drop("size"), 4).collect()
     assert len(got) == len(ROWS)
@@ -146,8 +154,6 @@ def test_shards_are_even_and_numbered_without_gaps(documents, empty):
 
 
 def test_packing_keeps_every_id_once_within_all_limits(spark, documents):
-    from pyspark.sql import functions as F
-
     tokenizer = Tokenizer.from_file(packing.tokenizer_file())
     examples = documents.where("doc_id is not null").dropDuplicates(["doc_id"]).withColumn("prompt_tokens", F.lit(3))
     pieces, sequences = defaultdict(list), defaultdict(list)
